@@ -42,8 +42,9 @@ def json_shaped(body: Column | str) -> Column:
     ``{`` ... ``}`` or ``[`` ... ``]``. Not a parse: ``{oops}`` passes and the
     valid JSON ``42`` fails. Null, empty and blank text give false.
     """
-    trimmed = F.btrim(_col(body), F.lit(CONTROL_AND_SPACE))
-    shaped = (trimmed.startswith("{") & trimmed.endswith("}")) | (
-        trimmed.startswith("[") & trimmed.endswith("]")
-    )
-    return F.coalesce(shaped, F.lit(False))
+    # The trimmed text is bound once; only its first and last characters matter.
+    ends = F.transform(
+        F.array(F.btrim(_col(body), F.lit(CONTROL_AND_SPACE))),
+        lambda t: F.concat(F.substring(t, 1, 1), F.substring(t, -1, 1)),
+    )[0]
+    return F.coalesce(ends.isin("{}", "[]"), F.lit(False))

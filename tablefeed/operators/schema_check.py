@@ -27,8 +27,6 @@ from tablefeed.functions.jsonstrict import StrictJson
 from tablefeed.functions.timestamps import iso_instant
 from tablefeed.sources.tables import TargetSchema
 
-DOC = "_doc"
-
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -112,6 +110,31 @@ class SchemaRules:
         doc = StrictJson(body, parsed)
         return [_typed_value(doc, f.name, f.dataType).alias(f.name) for f in self.target.schema.fields]
 
+    def verdict(self, screen: Column, body: Column, typed: bool = True) -> Column:
+        """A one-element array holding ``struct(reason, <target columns>)``.
+
+        ``screen`` is the screening reason and ``body`` the decoded text.
+        Survivors (screen reason ``ok``) are parsed exactly once: the parsed
+        document is bound to a lambda variable, so every rule and column
+        reads the same value. Feed the array to ``inline`` so the verdict
+        becomes columns of a ``Generate`` node; filters on those columns
+        then cannot be pushed below it, which would re-evaluate the parse.
+        """
+        proj = SchemaRules(self.target, allow_unknown=True)
+        fields = self.target.schema.fields
+
+        def judged(d: Column) -> Column:
+            cols = [self.reason(body, d).alias("reason")]
+            if typed:
+                cols += [c.alias(f.name) for c, f in zip(proj.typed_columns(d, body), fields)]
+            return F.struct(*cols)
+
+        rejected = [screen.alias("reason")]
+        if typed:
+            rejected += [F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
+        parsed = F.transform(F.array(StrictJson.parse(body)), judged)
+        return F.when(screen == Reason.OK, parsed).otherwise(F.array(F.struct(*rejected)))
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -122,33 +145,27 @@ def check_schema(
     target: TargetSchema,
     allow_unknown: bool = False,
     required: list[str] | None = None,
-    keep_doc: bool = False,
+    typed: bool = False,
 ) -> DataFrame:
     """Refine ``reason`` of screened rows with the schema rules.
 
     ``screened`` carries ``reason`` and ``body`` from ``screen_messages``.
     Rows already rejected keep their reason; survivors get a schema reason
-    or ``ok``. The parsed document is kept as ``_doc`` when ``keep_doc`` is
-    set, so ``project_rows`` can reuse it without parsing again.
+    or ``ok``. With ``typed`` the target columns are added too (null unless
+    the reason is ``ok``).
     """
     rules = SchemaRules(target, allow_unknown, required)
-    survivor = F.col("reason") == Reason.OK
-    out = screened.withColumn(DOC, F.when(survivor, StrictJson.parse("body")))
-    out = out.withColumn(
-        "reason", F.when(survivor, rules.reason("body", DOC)).otherwise(F.col("reason"))
-    )
-    return out if keep_doc else out.drop(DOC)
+    rest = [c for c in screened.columns if c != "reason"]
+    return screened.select(*rest, F.inline(rules.verdict(F.col("reason"), F.col("body"), typed)))
 
 
 def project_rows(checked: DataFrame, target: TargetSchema, keep: list[str] | None = None) -> DataFrame:
     """Typed target rows for the ``ok`` messages of ``checked``.
 
-    Uses ``_doc`` when ``check_schema(..., keep_doc=True)`` left it there,
-    and parses ``body`` otherwise. ``keep`` lists columns to carry along
-    before the target columns (ids, positions, arrival times).
+    ``checked`` has ``reason`` and ``body``; ``keep`` lists columns to carry
+    along before the target columns (ids, positions, arrival times).
     """
     rules = SchemaRules(target, allow_unknown=True)
-    src = checked.where(F.col("reason") == Reason.OK)
-    if DOC not in src.columns:
-        src = src.withColumn(DOC, StrictJson.parse("body"))
-    return src.select(*(keep or []), *rules.typed_columns(DOC, "body"))
+    src = checked.where(F.col("reason") == Reason.OK).withColumn("_ok", F.lit(Reason.OK))
+    typed = src.select(*(keep or []), F.inline(rules.verdict(F.col("_ok"), F.col("body"), typed=True)))
+    return typed.drop("reason")

@@ -33,6 +33,15 @@ def json_shape(msgs: DataFrame) -> DataFrame:
     return msgs.withColumn("json_shaped", json_shaped(_decode("content")))
 
 
+def screen_reason_of(size, body, max_bytes: int = MAX_BYTES):
+    """The screening verdict from a size and an already decoded body."""
+    return (
+        F.when(oversized(size, max_bytes), F.lit(Reason.OVERSIZED))
+        .when(~json_shaped(body), F.lit(Reason.NOT_JSON))
+        .otherwise(F.lit(Reason.OK))
+    )
+
+
 def screen_reason(size_col: str = "size", content_col: str = "content", max_bytes: int = MAX_BYTES):
     """The screening verdict as one ``CASE WHEN``: oversized, not_json or ok.
 

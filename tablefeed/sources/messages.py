@@ -19,19 +19,23 @@ def read_messages(
     id_col: str = "record_id",
     content_col: str = "content",
     keep: list[str] | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """Turn any table or stream with a payload column into messages.
 
     Works the same on a batch or streaming DataFrame (a Kafka ``value``, a
     Parquet feed, ...). ``size`` is the byte length of the content, null when
-    the content is null. Columns in ``keep`` are passed through untouched.
+    the content is null; a source that already records it (``size_col``)
+    lets size checks run without reading the payload column at all.
+    Columns in ``keep`` are passed through untouched.
     """
-    keep = [c for c in (keep or []) if c not in (id_col, content_col)]
+    keep = [c for c in (keep or []) if c not in (id_col, content_col, size_col)]
+    size = F.col(size_col).cast("bigint") if size_col else byte_size(content_col)
     return df.select(
         F.col(id_col).alias("record_id"),
         *keep,
         F.col(content_col).alias("content"),
-        byte_size(content_col).alias("size"),
+        size.alias("size"),
     )
 
 
