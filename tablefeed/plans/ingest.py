@@ -104,6 +104,7 @@ def ingest_epoch(
     position: str = "lane_offset",
     batch_key: tuple[str, ...] = ("lane", "batch_no"),
     on_step: Callable[[str, int], None] | None = None,
+    upstream_rejects: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest one epoch of messages and return every message's route.
 
@@ -113,6 +114,10 @@ def ingest_epoch(
     the staged classification: the message columns without ``content``,
     plus ``reason`` and ``route``.
 
+    ``upstream_rejects`` holds messages an earlier step already rejected
+    (with their ``reason``, such as unparsed lines or exhausted retries):
+    they are routed to failure and dead-lettered with the rest.
+
     ``on_step(step, epoch)`` is called after each write (``"target"``,
     ``"dead_letters"``, ``"retries"``, ``"ledger"``); recovery drills use it
     to stop a run midway.
@@ -120,6 +125,9 @@ def ingest_epoch(
     spark = msgs.sparkSession
     target = read_target_schema(spark, tables.target)
     routed = classify_epoch(msgs, target, max_bytes, atomic, allow_unknown, required)
+    if upstream_rejects is not None:
+        rejects = upstream_rejects.withColumn("route", F.lit(Route.FAILURE))
+        routed = routed.unionByName(rejects, allowMissingColumns=True)
 
     # Stage: accepted rows keep their typed row, rejects keep their bytes.
     accepted = F.col("route") == Route.SUCCESS
@@ -163,7 +171,11 @@ def ingest_epoch(
     if on_step:
         on_step("dead_letters", epoch)
 
-    retries = retry.select(*message_cols, "reason", F.lit(1).alias("attempt"))
+    # attempt counts the attempts made so far, this one included.
+    if "attempt" in message_cols:
+        retries = retry.withColumn("attempt", F.greatest(F.col("attempt"), F.lit(1))).select(*message_cols, "reason")
+    else:
+        retries = retry.select(*message_cols, "reason", F.lit(1).alias("attempt"))
     _ensure(spark, tables.retries, retries, _location(tables, "retries"))
     overwrite_partition(retries, tables.retries, epoch)
     if on_step:

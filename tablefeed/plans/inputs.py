@@ -50,5 +50,6 @@ def accepted_rows(spark: SparkSession, folder: str, keep: list[str] | None = Non
     """
     tgt = target(spark, folder)
     keep = ["lane", "lane_offset"] if keep is None else keep
-    routed = feed_routes(spark, folder, typed=True, keep=keep)
+    read = list(dict.fromkeys(["lane", "lane_offset", *keep]))
+    routed = feed_routes(spark, folder, typed=True, keep=read)
     return routed.where(routed.reason == "ok").select("record_id", *keep, *tgt.columns)
