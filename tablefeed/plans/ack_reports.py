@@ -210,3 +210,49 @@ def commit_ledger_with_acks(spark: SparkSession, folder: str) -> DataFrame:
     ledger = per_batch.join(deciding.select("lane", "batch_no", "status", "n_attempts"), ["lane", "batch_no"])
     table = _write_table(ws, "ledger", ledger.select("lane", "batch_no", "n_sent", "n_bytes", "last_seq", "status", "n_attempts"))
     return spark.table(table).drop("epoch")
+
+
+# DuckDB SQL stating what some of these reports return, over the tables as views.
+RECONCILE_ACKS_SQL = """
+WITH j AS (
+  SELECT s.send_id, s.lane, s.batch_no, s.attempt, s.sent_at, s.last_offset, a.acked_at, a.error_kind,
+         CASE WHEN a.error_kind = 'non_retriable' THEN 0 WHEN a.error_kind = 'transient' THEN 1
+              WHEN a.error_kind IS NULL THEN 2 ELSE 3 END AS prio,
+         a.acked_at IS NOT NULL AND a.acked_at <= s.sent_at + INTERVAL 30 SECOND AS inside
+  FROM send_log s LEFT JOIN ack_log a ON a.send_id = s.send_id
+), d AS (
+  SELECT send_id, lane, batch_no, attempt, last_offset,
+         arg_min(prio, (acked_at, prio)) FILTER (WHERE inside) AS prio,
+         min(acked_at) FILTER (WHERE inside) AS first_at,
+         bool_or(acked_at > sent_at + INTERVAL 30 SECOND AND error_kind IS NULL AND acked_at IS NOT NULL) AS late_ack
+  FROM j GROUP BY ALL
+)
+SELECT send_id, lane, batch_no, attempt,
+       CASE WHEN last_offset IS NULL THEN 'acked' WHEN first_at IS NULL THEN 'timeout'
+            WHEN prio = 2 THEN 'acked' WHEN prio = 0 THEN 'rejected' ELSE 'transient' END AS status,
+       coalesce(last_offset IS NOT NULL AND first_at IS NULL AND late_ack, false) AS late,
+       CASE WHEN last_offset IS NOT NULL THEN first_at END AS first_report_at
+FROM d
+"""
+
+ORPHAN_ACKS_SQL = """
+SELECT ack_id, send_id, acked_at, error_kind, error FROM ack_log a
+WHERE NOT EXISTS (SELECT 1 FROM send_log s WHERE s.send_id = a.send_id)
+"""
+
+FAILED_SENDS_BY_ERROR_SQL = """
+SELECT a.error_kind, regexp_replace(a.error, '[0-9]+', '#', 'g') AS pattern, count(*) AS n_errors,
+       count(DISTINCT a.send_id) AS n_sends, min(a.acked_at) AS first_at, max(a.acked_at) AS last_at
+FROM ack_log a WHERE a.error_kind IS NOT NULL AND a.send_id IN (SELECT send_id FROM send_log)
+GROUP BY ALL
+"""
+
+OPEN_ERROR_PER_LANE_SQL = """
+WITH j AS (SELECT a.*, s.lane FROM ack_log a JOIN send_log s USING (send_id)),
+last_error AS (
+  SELECT lane, arg_max(ack_id, (acked_at, ack_id)) AS ack_id FROM j WHERE error_kind IS NOT NULL GROUP BY lane
+)
+SELECT j.lane, j.ack_id, j.error_kind, j.error, j.acked_at AS reported_at
+FROM last_error e JOIN j USING (ack_id)
+WHERE NOT EXISTS (SELECT 1 FROM j c WHERE c.lane = j.lane AND c.error_kind IS NULL AND c.acked_at > j.acked_at)
+"""

@@ -405,3 +405,45 @@ def size_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
         approx_quantile("size", 0.9).alias("p90"),
         approx_quantile("size", 0.99).alias("p99"),
     )
+
+
+# DuckDB SQL stating what some of these reports return, over the tables as views.
+SIZE_GUARD_SQL = """
+SELECT record_id, lane, lane_offset, size, coalesce(size, 0) > 1048576 AS oversized FROM feed_messages
+"""
+
+DEDUP_FEED_SQL = """
+SELECT record_id, r.lane, r.lane_offset, r.arrived_at, r.size, r.content FROM (
+  SELECT record_id,
+         arg_min({'lane': lane, 'lane_offset': lane_offset, 'arrived_at': arrived_at, 'size': size, 'content': content},
+                 (arrived_at, lane, lane_offset)) AS r
+  FROM feed_messages GROUP BY record_id
+)
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT record_id, count(*) AS n_deliveries, count(DISTINCT (lane, lane_offset)) AS n_offsets,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+       (count(content) = 0) OR (count(content) = count(*) AND count(DISTINCT content) = 1) AS same_bytes
+FROM feed_messages GROUP BY record_id HAVING count(*) > 1
+"""
+
+HOT_KEYS_TOP10_SQL = """
+WITH c AS (SELECT msg_key, count(*) AS n_messages FROM feed_messages WHERE msg_key IS NOT NULL GROUP BY msg_key),
+r AS (SELECT *, row_number() OVER (ORDER BY n_messages DESC, msg_key) AS rank FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, msg_key, n_messages,
+       n_messages / (SELECT count(*) FROM feed_messages) AS share
+FROM r WHERE rank <= 10
+"""
+
+LANE_OFFSET_CHECK_SQL = """
+WITH o AS (
+  SELECT lane, lane_offset, count(*) AS n, count(DISTINCT (record_id, msg_key, source, mime_type, attributes,
+         arrived_at, size, content)) AS variants
+  FROM feed_messages GROUP BY lane, lane_offset
+)
+SELECT lane, min(lane_offset) AS min_offset, max(lane_offset) AS max_offset, sum(n) AS n_rows,
+       count(*) AS n_distinct_offsets, max(lane_offset) - min(lane_offset) + 1 - count(*) AS n_missing,
+       count(*) FILTER (WHERE variants > 1) AS n_conflicts
+FROM o GROUP BY lane
+"""

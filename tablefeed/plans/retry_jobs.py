@@ -71,3 +71,37 @@ def ingest_with_redrive(spark: SparkSession, folder: str, max_attempts: int = MA
         feed.unionByName(requeued), tables, 0, upstream_rejects=exhausted, batch_key=("attempt", "lane", "batch_no")
     )
     return routed.select("record_id", F.col("attempt").cast("int"), "route", "reason")
+
+
+# DuckDB SQL stating what some of these jobs return, over the tables as views.
+COMMITTED_DUPLICATES_SQL = """
+SELECT record_id, count(*) AS n_landings, count(DISTINCT epoch) AS n_epochs,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+FROM committed_records GROUP BY record_id HAVING count(*) > 1
+"""
+
+RETRY_BACKLOG_SUMMARY_SQL = """
+WITH latest AS (
+  SELECT r.* FROM (
+    SELECT arg_max({'reason': reason, 'attempt': attempt, 'routed_at': routed_at, 'size': size}, attempt) AS r
+    FROM retry_backlog GROUP BY record_id
+  )
+)
+SELECT reason, attempt, count(*) AS n_records, coalesce(sum(coalesce(size, 0)), 0) AS n_bytes,
+       min(routed_at) AS oldest_routed_at
+FROM latest GROUP BY ALL
+"""
+
+REDRIVE_SQL = """
+WITH latest AS (
+  SELECT record_id, r.* FROM (
+    SELECT record_id, arg_max({'attempt': attempt, 'size': size, 'content': content}, attempt) AS r
+    FROM retry_backlog GROUP BY record_id
+  )
+)
+SELECT record_id, CAST(attempt + 1 AS INTEGER) AS next_attempt,
+       CASE WHEN record_id IN (SELECT record_id FROM committed_records) THEN 'already_committed'
+            WHEN attempt + 1 > 5 THEN 'retries_exhausted' ELSE 'requeued' END AS outcome,
+       size, content
+FROM latest
+"""
