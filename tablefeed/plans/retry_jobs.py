@@ -73,6 +73,55 @@ def ingest_with_redrive(spark: SparkSession, folder: str, max_attempts: int = MA
     return routed.select("record_id", F.col("attempt").cast("int"), "route", "reason")
 
 
+
+def redrive_until_settled(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Feed retry messages back, round after round, until each one settles.
+
+    Each round re-drives the records still waiting: already-landed ones are
+    skipped, exhausted ones fail, the rest are ingested as one epoch. A
+    record lands (success), fails (its reason), or, when the write fails with
+    a retriable error, waits for the next round with its attempt raised.
+    The loop ends when nothing waits or every record has used its attempts.
+    Returns one row per backlog record: ``record_id``, ``attempt`` (the last
+    one made), ``outcome`` (landed, failed, retries_exhausted or
+    already_committed), ``reason`` and ``rounds``.
+    """
+    ws = Workspace(spark, "redrive_until_settled")
+    tables = IngestTables.in_workspace(ws)
+    create_target_table(spark, tables.target, inputs.target(spark, folder), ws.path("security_events"))
+    committed = read_table(spark, folder, "committed_records")
+    waiting = read_table(spark, folder, "retry_backlog")
+    cols = ["record_id", "attempt", "lane", "lane_offset", "batch_no", "content", "size"]
+    settled = []
+    for round_no in range(1, max_attempts + 2):
+        decided = rd.redrive(waiting, committed, max_attempts)
+        decided = with_batch_no(decided.withColumn("lane_offset", F.col("source_offset")), "lane_offset")
+        decided = decided.withColumn("attempt", F.col("next_attempt"))
+        path = ws.path(f"round_{round_no}")
+        decided.select(*cols, "outcome", "source_offset", "reason", "routed_at").write.mode("overwrite").parquet(path)
+        decided = spark.read.parquet(path)
+        skipped = decided.where(F.col("outcome") != rd.REQUEUED).select(
+            "record_id", (F.col("attempt") - 1).alias("attempt"), F.col("outcome"), F.lit(None).cast("string").alias("reason"), F.lit(round_no).alias("rounds")
+        )
+        requeued = decided.where(F.col("outcome") == rd.REQUEUED)
+        routed = ingest_epoch(requeued.select(*cols), tables, round_no, batch_key=("attempt", "lane", "batch_no"))
+        outcome = F.when(F.col("route") == "success", "landed").when(F.col("route") == "failure", "failed")
+        done = routed.where(F.col("route") != "retry").select(
+            "record_id", "attempt", outcome.alias("outcome"), "reason", F.lit(round_no).alias("rounds")
+        )
+        settled += [skipped, done]
+        again = routed.where(F.col("route") == "retry").select("record_id")
+        waiting = requeued.join(again, "record_id", "left_semi").select(
+            "record_id", "lane", "source_offset", "attempt", "reason", "routed_at", "size", "content"
+        )
+        if waiting.isEmpty():
+            break
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("attempt", F.col("attempt").cast("int"))
+
+
 # DuckDB SQL stating what some of these jobs return, over the tables as views.
 COMMITTED_DUPLICATES_SQL = """
 SELECT record_id, count(*) AS n_landings, count(DISTINCT epoch) AS n_epochs,
