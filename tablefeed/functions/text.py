@@ -42,9 +42,8 @@ def json_shaped(body: Column | str) -> Column:
     ``{`` ... ``}`` or ``[`` ... ``]``. Not a parse: ``{oops}`` passes and the
     valid JSON ``42`` fails. Null, empty and blank text give false.
     """
-    # The trimmed text is bound once; only its first and last characters matter.
-    ends = F.transform(
-        F.array(F.btrim(_col(body), F.lit(CONTROL_AND_SPACE))),
-        lambda t: F.concat(F.substring(t, 1, 1), F.substring(t, -1, 1)),
-    )[0]
+    trimmed = F.btrim(_col(body), F.lit(CONTROL_AND_SPACE))
+    # Only the first and last characters matter; the trim is a common
+    # subexpression that generated code evaluates once.
+    ends = F.concat(F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1))
     return F.coalesce(ends.isin("{}", "[]"), F.lit(False))

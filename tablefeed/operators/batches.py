@@ -19,17 +19,23 @@ from tablefeed.workspace import checkpoint_root
 _PARTITION_SHIFT = 33
 
 
-def dense_positions(df: DataFrame, order_by: list[str], lane: str | None = None, out: str = "seq") -> DataFrame:
-    """Add ``out``: the 0-based position of each row in its lane's order.
+def dense_positions(
+    df: DataFrame,
+    order_by: list[str],
+    lane: str | list[str] | None = None,
+    out: str = "seq",
+) -> DataFrame:
+    """Add ``out``: the 0-based position of each row in its group's order.
 
-    ``order_by`` must make the order total (unique within a lane) for the
-    result to be deterministic. The sorted rows are checkpointed to the
-    shared checkpoint folder so that partition ids stay fixed between the
-    counting pass and the numbering pass, and a lost executor recomputes
-    nothing.
+    ``lane`` names the grouping column(s); without it the whole input is one
+    group. ``order_by`` must make the order total within a group for the
+    result to be deterministic (ties get consecutive positions in an
+    arbitrary order). The sorted rows are checkpointed to the shared
+    checkpoint folder so that partition ids stay fixed between the counting
+    pass and the numbering pass, and a lost executor recomputes nothing.
     """
     checkpoint_root(df.sparkSession)
-    lane_cols = [lane] if lane else []
+    lane_cols = [lane] if isinstance(lane, str) else list(lane or [])
     sort_cols = [*lane_cols, *order_by]
     sorted_ = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
     tagged = sorted_.withColumn("_pid", F.spark_partition_id()).withColumn(
@@ -37,13 +43,14 @@ def dense_positions(df: DataFrame, order_by: list[str], lane: str | None = None,
     )
     tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid", *lane_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
-    # One row per (partition, lane): bounded by the number of partitions, not the data.
+    # One row per (partition, group) that holds rows: bounded by partitions x groups, not by rows.
     w = Window.partitionBy(*lane_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    starts = starts.select("_pid", *lane_cols, "_start", "_first")
-    numbered = tagged.join(F.broadcast(starts), ["_pid", *lane_cols])
+    starts = starts.select("_pid", *[F.col(c).alias(f"_g_{c}") for c in lane_cols], "_start", "_first")
+    cond = [tagged["_pid"] == starts["_pid"]] + [tagged[c].eqNullSafe(starts[f"_g_{c}"]) for c in lane_cols]
+    numbered = tagged.join(starts, cond).drop(starts["_pid"])
     return numbered.withColumn(out, F.col("_start") + F.col("_local") - F.col("_first")).drop(
-        "_pid", "_local", "_start", "_first"
+        "_pid", "_local", "_start", "_first", *[f"_g_{c}" for c in lane_cols]
     )
 
 

@@ -1,17 +1,50 @@
-"""Exact and approximate quantiles per group."""
+"""Exact and approximate quantiles per group.
+
+The exact form never gathers a group in one place: values are
+range-partitioned by ``(group, value)``, so a hot group spreads over many
+tasks. Each value's rank comes from a small table of per-partition
+counts, and the value at each wanted rank is picked with a join.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablefeed.operators.batches import dense_positions
+
+
+def exact_quantiles(df: DataFrame, by: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+    """Per group: ``n`` (non-null values) and, for each named q, the exact
+    lower quantile: the smallest value v with at least a fraction q of the
+    group's values <= v, i.e. the value at rank ``ceil(q * n)``.
+
+    Groups with no non-null value are absent. ``by`` may be empty for one
+    overall group.
+    """
+    vals = df.select(*by, value).where(F.col(value).isNotNull())
+    ranked = dense_positions(vals, [value], lane=by or None, out="_rank")
+    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    wanted = F.array(
+        *[
+            F.struct(F.lit(name).alias("q"), (F.greatest(F.ceil(F.lit(q) * F.col("_n")), F.lit(1)) - 1).alias("rank"))
+            for name, q in quantiles.items()
+        ]
+    )
+    targets = sizes.select(*by, "_n", F.explode(wanted).alias("_t")).select(*by, "_n", "_t.q", "_t.rank")
+    t = targets.select(*[F.col(c).alias(f"_t_{c}") for c in by], "_n", "q", "rank")
+    cond = [ranked["_rank"] == t["rank"]] + [ranked[c].eqNullSafe(t[f"_t_{c}"]) for c in by]
+    picked = ranked.join(t, cond).select(*by, "_n", "q", F.col(value).alias("_v"))
+    return picked.groupBy(*by).agg(
+        F.first("_n").alias("n"), *[F.max(F.when(F.col("q") == name, F.col("_v"))).alias(name) for name in quantiles]
+    )
+
 
 def lower_quantile(column: str, q: float) -> Column:
-    """Exact P``q`` of a column: the smallest value v with at least a fraction
-    q of the group's values <= v (``percentile_disc``).
+    """Exact P``q`` as an aggregate (``percentile_disc``) for small groups.
 
-    ``column`` names an existing column; compute expressions into a column
-    first.
+    Its aggregation buffer holds the group's distinct values, so use
+    ``exact_quantiles`` when a group can be large.
     """
     return F.expr(f"percentile_disc({float(q)}) WITHIN GROUP (ORDER BY `{column}`)")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablefeed.config import BATCH_SIZE, MAX_BYTES, AckStatus, Reason, Route
 from tablefeed.functions.text import decode_utf8, oversized
-from tablefeed.operators.schema_check import SchemaRules
+from tablefeed.operators.schema_check import SchemaRules, judge
 from tablefeed.operators.screen import screen_reason_of
 from tablefeed.sources.tables import TargetSchema
 
@@ -35,13 +35,9 @@ def classify(
     """
     rules = SchemaRules(target, allow_unknown, required)
     body = F.when(~oversized("size", max_bytes), decode_utf8("content"))
-
-    def judged(m: Column) -> Column:
-        screen = screen_reason_of(m["size"], m["body"], max_bytes)
-        return rules.verdict(screen, m["body"], typed)
-
-    verdict = F.flatten(F.transform(F.array(F.struct(F.col("size").alias("size"), body.alias("body"))), judged))
-    return msgs.select("*", F.inline(verdict))
+    decoded = msgs.select("*", body.alias("_body"))
+    screened = decoded.select("*", screen_reason_of(F.col("size"), F.col("_body"), max_bytes).alias("_screen"))
+    return judge(screened, rules, "_screen", "_body", typed).drop("_body", "_screen")
 
 
 def with_batch_no(msgs: DataFrame, position: str = "lane_offset", batch_size: int = BATCH_SIZE) -> DataFrame:

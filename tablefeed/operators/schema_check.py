@@ -110,36 +110,42 @@ class SchemaRules:
         doc = StrictJson(body, parsed)
         return [_typed_value(doc, f.name, f.dataType).alias(f.name) for f in self.target.schema.fields]
 
-    def verdict(self, screen: Column, body: Column, typed: bool = True) -> Column:
+    def verdict(self, screen: Column, body: Column, parsed: Column, typed: bool = True) -> Column:
         """A one-element array holding ``struct(reason, <target columns>)``.
 
-        ``screen`` is the screening reason and ``body`` the decoded text.
-        Survivors (screen reason ``ok``) are parsed exactly once: the parsed
-        document is bound to a lambda variable, so every rule and column
-        reads the same value. Feed the array to ``inline`` so the verdict
-        becomes columns of a ``Generate`` node; filters on those columns
-        then cannot be pushed below it, which would re-evaluate the parse.
+        ``screen`` is the screening reason, ``body`` the decoded text and
+        ``parsed`` a column holding ``StrictJson.parse(body)`` for survivors.
+        Compute ``parsed`` in a projection of its own and feed this array to
+        ``inline``: the rules then read the parsed value many times without
+        parsing again, and filters on the verdict's columns stay above the
+        ``Generate`` node instead of being pushed down with the parse
+        copied into them.
         """
         proj = SchemaRules(self.target, allow_unknown=True)
         fields = self.target.schema.fields
-
-        def judged(d: Column) -> Column:
-            cols = [self.reason(body, d).alias("reason")]
-            if typed:
-                cols += [c.alias(f.name) for c, f in zip(proj.typed_columns(d, body), fields)]
-            return F.struct(*cols)
-
-        rejected = [screen.alias("reason")]
+        survivor = screen == Reason.OK
+        cols = [F.when(survivor, self.reason(body, parsed)).otherwise(screen).alias("reason")]
         if typed:
-            rejected += [F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
-        parsed = F.transform(F.array(StrictJson.parse(body)), judged)
-        return F.when(screen == Reason.OK, parsed).otherwise(F.array(F.struct(*rejected)))
+            cols += [F.when(survivor, c).alias(f.name) for c, f in zip(proj.typed_columns(parsed, body), fields)]
+        return F.array(F.struct(*cols))
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+PARSED = "_parsed"
+
+
+def judge(df: DataFrame, rules: "SchemaRules", screen: str, body: str, typed: bool) -> DataFrame:
+    """Add the verdict columns (``reason`` and, with ``typed``, the target
+    columns) from a screening reason and a decoded body, parsing once."""
+    survivor = F.col(screen) == Reason.OK
+    parsed = df.select("*", F.when(survivor, StrictJson.parse(body)).alias(PARSED))
+    verdict = rules.verdict(F.col(screen), F.col(body), F.col(PARSED), typed)
+    return parsed.select(*df.columns, F.inline(verdict))
+
+
 def check_schema(
     screened: DataFrame,
     target: TargetSchema,
@@ -155,8 +161,8 @@ def check_schema(
     the reason is ``ok``).
     """
     rules = SchemaRules(target, allow_unknown, required)
-    rest = [c for c in screened.columns if c != "reason"]
-    return screened.select(*rest, F.inline(rules.verdict(F.col("reason"), F.col("body"), typed)))
+    src = screened.withColumnRenamed("reason", "_screen")
+    return judge(src, rules, "_screen", "body", typed).drop("_screen")
 
 
 def project_rows(checked: DataFrame, target: TargetSchema, keep: list[str] | None = None) -> DataFrame:
@@ -166,6 +172,5 @@ def project_rows(checked: DataFrame, target: TargetSchema, keep: list[str] | Non
     along before the target columns (ids, positions, arrival times).
     """
     rules = SchemaRules(target, allow_unknown=True)
-    src = checked.where(F.col("reason") == Reason.OK).withColumn("_ok", F.lit(Reason.OK))
-    typed = src.select(*(keep or []), F.inline(rules.verdict(F.col("_ok"), F.col("body"), typed=True)))
-    return typed.drop("reason")
+    src = checked.where(F.col("reason") == Reason.OK).select(*(keep or []), "body", F.lit(Reason.OK).alias("_screen"))
+    return judge(src, rules, "_screen", "body", typed=True).drop("reason", "body", "_screen")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablefeed.config import Reason, Route
 from tablefeed.functions.timestamps import millis_between, seconds_between, utc_floor
 from tablefeed.operators import acks as ack_ops
-from tablefeed.operators.quantiles import approx_quantile, lower_quantile
+from tablefeed.operators.quantiles import approx_quantile, exact_quantiles
 from tablefeed.operators.routing import route_by_status, with_batch_no
 from tablefeed.operators.screen import screen_messages
 from tablefeed.plans import inputs
@@ -67,12 +67,9 @@ def _latencies(spark, folder) -> DataFrame:
 def ack_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per lane, exact P50 and P95 of send-to-confirmation time."""
     lat = _latencies(spark, folder)
-    return lat.groupBy("lane").agg(
-        F.count(F.lit(1)).alias("n_sends"),
-        lower_quantile("latency_ms", 0.5).alias("p50_ms"),
-        lower_quantile("latency_ms", 0.95).alias("p95_ms"),
-        F.max("latency_ms").alias("max_ms"),
-    )
+    top = lat.groupBy("lane").agg(F.max("latency_ms").alias("max_ms"))
+    q = exact_quantiles(lat, ["lane"], "latency_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
+    return q.join(top, "lane").select("lane", F.col("n").alias("n_sends"), "p50_ms", "p95_ms", "max_ms")
 
 
 def ack_latency_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,12 +182,12 @@ def time_to_visible(spark: SparkSession, folder: str) -> DataFrame:
         ["lane", "batch_no"],
     )
     vis = ok.withColumn("visible_s", seconds_between("first_report_at", "arrived_at"))
-    return vis.agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        lower_quantile("visible_s", 0.5).alias("p50_s"),
-        lower_quantile("visible_s", 0.95).alias("p95_s"),
-        F.max("visible_s").alias("max_s"),
-    )
+    path = Workspace(spark, "time_to_visible").path("visible")
+    vis.select("visible_s").write.parquet(path)
+    vis = spark.read.parquet(path)
+    top = vis.agg(F.max("visible_s").alias("max_s"))
+    q = exact_quantiles(vis, [], "visible_s", {"p50_s": 0.5, "p95_s": 0.95})
+    return q.crossJoin(top).select(F.col("n").alias("n_messages"), "p50_s", "p95_s", "max_s")
 
 
 def commit_ledger_with_acks(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tablefeed.functions.jsonstrict import StrictJson
 from tablefeed.functions.text import json_shaped
 from tablefeed.functions.timestamps import seconds_between, utc_floor
 from tablefeed.operators import screen as scr
-from tablefeed.operators.quantiles import approx_quantile, lower_quantile
+from tablefeed.operators.quantiles import approx_quantile, exact_quantiles
 from tablefeed.operators.schema_check import check_schema
 from tablefeed.plans import inputs
 from tablefeed.sources.messages import read_messages
@@ -230,14 +230,15 @@ def _lagged(spark, folder, extra=()) -> DataFrame:
 
 def event_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival hour: how far accepted events lag, late and ahead counts."""
-    rows = _lagged(spark, folder)
-    return rows.groupBy(utc_floor("arrived_at", HOUR).alias("hour")).agg(
+    rows = _lagged(spark, folder).withColumn("hour", utc_floor("arrived_at", HOUR))
+    stats = rows.groupBy("hour").agg(
         _count().alias("n_events"),
-        lower_quantile("lag", 0.5).alias("p50_lag"),
         F.max("lag").alias("max_lag"),
         _n(F.col("lag") > 600).alias("n_late"),
         _n(F.col("lag") < 0).alias("n_ahead"),
     )
+    p50 = exact_quantiles(rows, ["hour"], "lag", {"p50_lag": 0.5}).drop("n")
+    return stats.join(p50, "hour").select("hour", "n_events", "p50_lag", "max_lag", "n_late", "n_ahead")
 
 
 def event_lag_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
