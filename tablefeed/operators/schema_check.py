@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from tablefeed.config import Reason
 from tablefeed.functions.jsonstrict import StrictJson
-from tablefeed.functions.timestamps import iso_instant
 from tablefeed.sources.tables import TargetSchema
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")

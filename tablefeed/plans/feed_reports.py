@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tablefeed.config import Reason, Route
 from tablefeed.functions.jsonstrict import StrictJson
-from tablefeed.functions.text import json_shaped
 from tablefeed.functions.timestamps import seconds_between, utc_floor
 from tablefeed.operators import screen as scr
 from tablefeed.operators.quantiles import approx_quantile, exact_quantiles

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tablefeed.operators.acks import open_errors, reconcile_acks
 from tablefeed.plans import ack_reports

@@ -1,7 +1,6 @@
 """Size guard, UTF-8 decoding and the JSON shape check."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablefeed.functions.text import decode_utf8, json_shaped
 from tablefeed.operators.screen import screen_messages, size_guard
