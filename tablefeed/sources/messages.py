@@ -121,5 +121,6 @@ def read_message_files(
             "path", "modificationTime", "length", F.lit(None).cast("binary").alias("content")
         )
         loaded = small.unionByName(big)
+    # The scan yields no zero-byte file and the listing only those: no overlap.
     loaded = loaded.unionByName(_zero_byte_files(spark, folder, glob))
-    return files_as_messages(loaded).dropDuplicates(["record_id"])
+    return files_as_messages(loaded)
