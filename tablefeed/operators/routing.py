@@ -19,6 +19,22 @@ from tablefeed.operators.screen import screen_reason_of
 from tablefeed.sources.tables import TargetSchema
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch DataFrame over at least ``min_partitions`` tasks.
+
+    Parsing JSON is CPU-bound, and a small input (one file, one row group)
+    would otherwise be parsed by one task while the other cores idle. Large
+    inputs already have many more splits than cores and pass through
+    without a shuffle; streams are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def classify(
     msgs: DataFrame,
     target: TargetSchema,
@@ -35,7 +51,7 @@ def classify(
     """
     rules = SchemaRules(target, allow_unknown, required)
     body = F.when(~oversized("size", max_bytes), decode_utf8("content"))
-    decoded = msgs.select("*", body.alias("_body"))
+    decoded = spread(msgs).select("*", body.alias("_body"))
     screened = decoded.select("*", screen_reason_of(F.col("size"), F.col("_body"), max_bytes).alias("_screen"))
     return judge(screened, rules, "_screen", "_body", typed).drop("_body", "_screen")
 

@@ -28,39 +28,36 @@ from tablefeed.sources.tables import TargetSchema
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+PARSED = "_parsed"
 
-def _value_fits(doc: StrictJson, name: str, dt: T.DataType) -> Column:
-    """True when the (present, non-null) value under ``name`` fits ``dt``."""
-    kind = doc.field_type(name)
-    if isinstance(dt, T.StringType):
-        return F.lit(True)
-    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return doc.field_as_instant(name).isNotNull()
-    if isinstance(dt, T.BooleanType):
-        return kind == "BOOLEAN"
-    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        fits = F.try_variant_get(doc.parsed, f"$[0]['{name}']", dt.simpleString()).isNotNull()
-        return kind.isin(*_INTEGRAL) & fits
-    if isinstance(dt, (T.FloatType, T.DoubleType, T.DecimalType)):
-        fits = F.try_variant_get(doc.parsed, f"$[0]['{name}']", dt.simpleString()).isNotNull()
-        return (kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL") | (kind == "DOUBLE")) & fits
-    if isinstance(dt, T.DateType):
-        text = doc.field_as_text(name)
-        return (kind == "STRING") & text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, F.lit("yyyy-MM-dd")).isNotNull()
-    return F.try_variant_get(doc.parsed, f"$[0]['{name}']", dt.simpleString()).isNotNull()
 
+def _fitted_value(doc: StrictJson, name: str, dt: T.DataType) -> Column:
+    """The target value of the JSON value under ``name``, or null when the
+    value is absent, JSON null, or does not fit ``dt``.
 
-def _typed_value(doc: StrictJson, name: str, dt: T.DataType) -> Column:
-    """The column value a fitting JSON value becomes in the target table."""
+    String columns take any JSON value (a string's text, or the JSON text
+    of anything else); timestamp columns take an ISO instant string.
+    """
+    kind = doc.field_type(name)
+    path = f"$[0]['{name}']"
     if isinstance(dt, T.StringType):
         return doc.field_as_text(name)
     if isinstance(dt, T.TimestampType):
         return doc.field_as_instant(name)
     if isinstance(dt, T.TimestampNTZType):
-        return F.convert_timezone(F.lit("UTC"), F.lit("UTC"), doc.field_as_instant(name)).cast("timestamp_ntz")
+        return F.convert_timezone(F.current_timezone(), F.lit("UTC"), doc.field_as_instant(name)).cast("timestamp_ntz")
+    if isinstance(dt, T.BooleanType):
+        return F.when(kind == "BOOLEAN", F.try_variant_get(doc.parsed, path, "boolean"))
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.when(kind.isin(*_INTEGRAL), F.try_variant_get(doc.parsed, path, dt.simpleString()))
+    if isinstance(dt, (T.FloatType, T.DoubleType, T.DecimalType)):
+        numeric = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL") | (kind == "DOUBLE")
+        return F.when(numeric, F.try_variant_get(doc.parsed, path, dt.simpleString()))
     if isinstance(dt, T.DateType):
-        return F.try_to_date(doc.field_as_text(name), F.lit("yyyy-MM-dd"))
-    return F.try_variant_get(doc.parsed, f"$[0]['{name}']", dt.simpleString())
+        text = doc.field_as_text(name)
+        ok = (kind == "STRING") & text.rlike(r"^\d{4}-\d{2}-\d{2}$")
+        return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.try_variant_get(doc.parsed, path, dt.simpleString())
 
 
 class SchemaRules:
@@ -80,69 +77,65 @@ class SchemaRules:
             raise ValueError(f"required columns not in {target.name}: {missing}")
         self.required = list(dict.fromkeys([*target.non_nullable, *(required or [])]))
 
-    def reason(self, body: Column | str, parsed: Column | str) -> Column:
-        """The first rule the body breaks, or ``ok``."""
+    @staticmethod
+    def _value(name: str) -> str:
+        return f"_value_{name}"
+
+    @staticmethod
+    def _present(name: str) -> str:
+        return f"_present_{name}"
+
+    def field_columns(self, parsed: Column, body: Column) -> list[Column]:
+        """Per target column: its fitted value and whether the key holds a
+        non-null value. Computed once per row, in a projection."""
         doc = StrictJson(body, parsed)
-        rules = F.when(~doc.valid, F.lit(Reason.MALFORMED_JSON)).when(
-            ~doc.is_object, F.lit(Reason.NOT_OBJECT)
-        )
+        cols = []
+        for f in self.target.schema.fields:
+            cols.append(_fitted_value(doc, f.name, f.dataType).alias(self._value(f.name)))
+            cols.append((~doc.field_is_null(f.name)).alias(self._present(f.name)))
+        return cols
+
+    def reason(self, body: Column, parsed: Column) -> Column:
+        """The first rule broken, or ``ok``; reads the ``field_columns``."""
+        doc = StrictJson(body, parsed)
+        rules = F.when(~doc.valid, F.lit(Reason.MALFORMED_JSON)).when(~doc.is_object, F.lit(Reason.NOT_OBJECT))
         if not self.allow_unknown:
             known = F.array(*[F.lit(c) for c in self.target.columns])
             unknown = F.size(F.array_except(doc.top_level_keys, known)) > 0
             rules = rules.when(unknown, F.lit(Reason.UNKNOWN_FIELD))
         mismatch = F.lit(False)
         for f in self.target.schema.fields:
-            if isinstance(f.dataType, T.StringType):
-                continue
-            bad = ~doc.field_is_null(f.name) & ~_value_fits(doc, f.name, f.dataType)
-            mismatch = mismatch | bad
+            if not isinstance(f.dataType, T.StringType):
+                mismatch = mismatch | (F.col(self._present(f.name)) & F.col(self._value(f.name)).isNull())
         rules = rules.when(mismatch, F.lit(Reason.TYPE_MISMATCH))
         if self.required:
             absent = F.lit(False)
             for c in self.required:
-                absent = absent | doc.field_is_null(c)
+                absent = absent | ~F.col(self._present(c))
             rules = rules.when(absent, F.lit(Reason.MISSING_REQUIRED))
         return rules.otherwise(F.lit(Reason.OK))
 
-    def typed_columns(self, parsed: Column | str, body: Column | str = "body") -> list[Column]:
-        """The target columns, typed, from the parsed document."""
-        doc = StrictJson(body, parsed)
-        return [_typed_value(doc, f.name, f.dataType).alias(f.name) for f in self.target.schema.fields]
-
-    def verdict(self, screen: Column, body: Column, parsed: Column, typed: bool = True) -> Column:
-        """A one-element array holding ``struct(reason, <target columns>)``.
 
-        ``screen`` is the screening reason, ``body`` the decoded text and
-        ``parsed`` a column holding ``StrictJson.parse(body)`` for survivors.
-        Compute ``parsed`` in a projection of its own and feed this array to
-        ``inline``: the rules then read the parsed value many times without
-        parsing again, and filters on the verdict's columns stay above the
-        ``Generate`` node instead of being pushed down with the parse
-        copied into them.
-        """
-        proj = SchemaRules(self.target, allow_unknown=True)
-        fields = self.target.schema.fields
-        survivor = screen == Reason.OK
-        cols = [F.when(survivor, self.reason(body, parsed)).otherwise(screen).alias("reason")]
-        if typed:
-            cols += [F.when(survivor, c).alias(f.name) for c, f in zip(proj.typed_columns(parsed, body), fields)]
-        return F.array(F.struct(*cols))
+def judge(df: DataFrame, rules: SchemaRules, screen: str, body: str, typed: bool) -> DataFrame:
+    """Add ``reason`` and, with ``typed``, the target columns (null unless
+    the reason is ``ok``) from a screening reason and a decoded body.
 
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-PARSED = "_parsed"
-
-
-def judge(df: DataFrame, rules: "SchemaRules", screen: str, body: str, typed: bool) -> DataFrame:
-    """Add the verdict columns (``reason`` and, with ``typed``, the target
-    columns) from a screening reason and a decoded body, parsing once."""
+    Three steps keep every expensive expression to one evaluation per row:
+    a projection parses the survivor's text; a second reads each target
+    field once from the parsed value; the rules then only compare those
+    columns. They run inside ``inline`` of a one-element array, a
+    ``Generate`` node: filters on the reason stay above it instead of being
+    pushed down with the parse copied into them.
+    """
     survivor = F.col(screen) == Reason.OK
     parsed = df.select("*", F.when(survivor, StrictJson.parse(body)).alias(PARSED))
-    verdict = rules.verdict(F.col(screen), F.col(body), F.col(PARSED), typed)
-    return parsed.select(*df.columns, F.inline(verdict))
+    fields = parsed.select("*", *rules.field_columns(F.col(PARSED), F.col(body)))
+    reason = F.when(survivor, rules.reason(F.col(body), F.col(PARSED))).otherwise(F.col(screen))
+    values = [rules._value(f.name) for f in rules.target.schema.fields]
+    judged = fields.select(*df.columns, *values, F.inline(F.array(F.struct(reason.alias("reason")))))
+    ok = F.col("reason") == Reason.OK
+    out = [F.when(ok, F.col(rules._value(f.name))).alias(f.name) for f in rules.target.schema.fields] if typed else []
+    return judged.select(*df.columns, "reason", *out)
 
 
 def check_schema(

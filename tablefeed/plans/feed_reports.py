@@ -15,6 +15,7 @@ from tablefeed.functions.jsonstrict import StrictJson
 from tablefeed.functions.timestamps import seconds_between, utc_floor
 from tablefeed.operators import screen as scr
 from tablefeed.operators.quantiles import approx_quantile, exact_quantiles
+from tablefeed.operators.routing import spread
 from tablefeed.operators.schema_check import check_schema
 from tablefeed.plans import inputs
 from tablefeed.sources.messages import read_messages
@@ -71,7 +72,7 @@ def screen_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _checked(spark, folder, allow_unknown=False, required=None) -> DataFrame:
-    msgs = inputs.feed(spark, folder, keep=["lane", "lane_offset"])
+    msgs = spread(inputs.feed(spark, folder, keep=["lane", "lane_offset"]))
     screened = scr.screen_messages(msgs).where(F.col("reason") == Reason.OK)
     checked = check_schema(screened, inputs.target(spark, folder), allow_unknown, required)
     return checked.select(*POSITION, "reason")
