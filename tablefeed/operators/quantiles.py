@@ -14,30 +14,40 @@ from pyspark.sql import functions as F
 from tablefeed.operators.batches import dense_positions
 
 
-def exact_quantiles(df: DataFrame, by: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame,
+    by: list[str],
+    value: str,
+    quantiles: dict[str, float],
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
     """Per group: ``n`` (non-null values) and, for each named q, the exact
     lower quantile: the smallest value v with at least a fraction q of the
     group's values <= v, i.e. the value at rank ``ceil(q * n)``.
 
-    Groups with no non-null value are absent. ``by`` may be empty for one
-    overall group.
+    ``extra`` names further aggregates over the group's values (``max``,
+    conditional counts, ...); they are computed from the same sorted copy,
+    so the input is read once. Groups with no non-null value are absent.
+    ``by`` may be empty for one overall group.
     """
     vals = df.select(*by, value).where(F.col(value).isNotNull())
     ranked = dense_positions(vals, [value], lane=by or None, out="_rank")
-    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    aggs = [F.count(F.lit(1)).alias("n"), *[c.alias(name) for name, c in (extra or {}).items()]]
+    sizes = ranked.groupBy(*by).agg(*aggs)
     wanted = F.array(
         *[
-            F.struct(F.lit(name).alias("q"), (F.greatest(F.ceil(F.lit(q) * F.col("_n")), F.lit(1)) - 1).alias("rank"))
+            F.struct(F.lit(name).alias("q"), (F.greatest(F.ceil(F.lit(q) * F.col("n")), F.lit(1)) - 1).alias("rank"))
             for name, q in quantiles.items()
         ]
     )
-    targets = sizes.select(*by, "_n", F.explode(wanted).alias("_t")).select(*by, "_n", "_t.q", "_t.rank")
-    t = targets.select(*[F.col(c).alias(f"_t_{c}") for c in by], "_n", "q", "rank")
-    cond = [ranked["_rank"] == t["rank"]] + [ranked[c].eqNullSafe(t[f"_t_{c}"]) for c in by]
-    picked = ranked.join(t, cond).select(*by, "_n", "q", F.col(value).alias("_v"))
-    return picked.groupBy(*by).agg(
-        F.first("_n").alias("n"), *[F.max(F.when(F.col("q") == name, F.col("_v"))).alias(name) for name in quantiles]
-    )
+    targets = sizes.select(*[F.col(c).alias(f"_t_{c}") for c in by], F.explode(wanted).alias("_t"))
+    cond = [ranked["_rank"] == targets["_t.rank"]] + [ranked[c].eqNullSafe(targets[f"_t_{c}"]) for c in by]
+    picked = ranked.join(targets, cond).select(*by, F.col("_t.q").alias("q"), F.col(value).alias("_v"))
+    per_group = picked.groupBy(*by).agg(*[F.max(F.when(F.col("q") == name, F.col("_v"))).alias(name) for name in quantiles])
+    if not by:
+        return sizes.crossJoin(per_group)
+    on = [sizes[c].eqNullSafe(per_group[c]) for c in by]
+    return sizes.join(per_group, on).select(*[sizes[c] for c in by], *[c for c in sizes.columns if c not in by], *quantiles)
 
 
 def lower_quantile(column: str, q: float) -> Column:

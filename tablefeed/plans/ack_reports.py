@@ -67,9 +67,9 @@ def _latencies(spark, folder) -> DataFrame:
 def ack_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per lane, exact P50 and P95 of send-to-confirmation time."""
     lat = _latencies(spark, folder)
-    top = lat.groupBy("lane").agg(F.max("latency_ms").alias("max_ms"))
-    q = exact_quantiles(lat, ["lane"], "latency_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
-    return q.join(top, "lane").select("lane", F.col("n").alias("n_sends"), "p50_ms", "p95_ms", "max_ms")
+    extra = {"max_ms": F.max("latency_ms")}
+    q = exact_quantiles(lat, ["lane"], "latency_ms", {"p50_ms": 0.5, "p95_ms": 0.95}, extra)
+    return q.select("lane", F.col("n").alias("n_sends"), "p50_ms", "p95_ms", "max_ms")
 
 
 def ack_latency_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,12 +182,8 @@ def time_to_visible(spark: SparkSession, folder: str) -> DataFrame:
         ["lane", "batch_no"],
     )
     vis = ok.withColumn("visible_s", seconds_between("first_report_at", "arrived_at"))
-    path = Workspace(spark, "time_to_visible").path("visible")
-    vis.select("visible_s").write.parquet(path)
-    vis = spark.read.parquet(path)
-    top = vis.agg(F.max("visible_s").alias("max_s"))
-    q = exact_quantiles(vis, [], "visible_s", {"p50_s": 0.5, "p95_s": 0.95})
-    return q.crossJoin(top).select(F.col("n").alias("n_messages"), "p50_s", "p95_s", "max_s")
+    q = exact_quantiles(vis, [], "visible_s", {"p50_s": 0.5, "p95_s": 0.95}, {"max_s": F.max("visible_s")})
+    return q.select(F.col("n").alias("n_messages"), "p50_s", "p95_s", "max_s")
 
 
 def commit_ledger_with_acks(spark: SparkSession, folder: str) -> DataFrame:

@@ -231,14 +231,10 @@ def _lagged(spark, folder, extra=()) -> DataFrame:
 def event_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival hour: how far accepted events lag, late and ahead counts."""
     rows = _lagged(spark, folder).withColumn("hour", utc_floor("arrived_at", HOUR))
-    stats = rows.groupBy("hour").agg(
-        _count().alias("n_events"),
-        F.max("lag").alias("max_lag"),
-        _n(F.col("lag") > 600).alias("n_late"),
-        _n(F.col("lag") < 0).alias("n_ahead"),
-    )
-    p50 = exact_quantiles(rows, ["hour"], "lag", {"p50_lag": 0.5}).drop("n")
-    return stats.join(p50, "hour").select("hour", "n_events", "p50_lag", "max_lag", "n_late", "n_ahead")
+    lag = F.col("lag")
+    extra = {"max_lag": F.max(lag), "n_late": _n(lag > 600), "n_ahead": _n(lag < 0)}
+    q = exact_quantiles(rows, ["hour"], "lag", {"p50_lag": 0.5}, extra)
+    return q.select("hour", F.col("n").alias("n_events"), "p50_lag", "max_lag", "n_late", "n_ahead")
 
 
 def event_lag_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
