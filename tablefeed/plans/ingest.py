@@ -19,6 +19,7 @@ own earlier rows and nothing else.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,14 @@ def _location(tables: IngestTables, name: str) -> str:
     return f"{tables.staging.rsplit('/', 1)[0]}/{name}"
 
 
+def _has_partition(spark: SparkSession, table: str, epoch: int) -> bool:
+    """Whether the catalog lists partition ``epoch`` of ``table`` (no Spark job)."""
+    try:
+        return bool(spark.sql(f"SHOW PARTITIONS {table} PARTITION (epoch = {int(epoch)})").collect())
+    except Exception:
+        return True
+
+
 def classify_epoch(
     msgs: DataFrame,
     target: TargetSchema,
@@ -140,44 +149,48 @@ def ingest_epoch(
     routed.select(*staged_cols, F.when(accepted, F.col(ROW)).alias(ROW)).write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
 
+    message_cols = [c for c in staged.columns if c not in (ROW, "route", "reason")]
+    failures = staged.where(F.col("route") == Route.FAILURE).select(*message_cols, "reason")
+    _ensure(spark, tables.dead_letters, failures, _location(tables, "dead_letters"))
+
+    # The target and the dead letters are independent outputs: write both at
+    # once. A failed target write either stops the job or, when a retry can
+    # fix it, sends the survivors to retry.
     write_failed = False
-    try:
-        overwrite_partition(staged.where(accepted).select(f"{ROW}.*"), tables.target, epoch)
-    except Exception as e:
-        # A failed write either stops the job or sends the survivors to retry.
-        if not is_retriable(e):
-            raise
-        write_failed = True
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        target_job = pool.submit(overwrite_partition, staged.where(accepted).select(f"{ROW}.*"), tables.target, epoch)
+        dead_job = pool.submit(overwrite_partition, failures, tables.dead_letters, epoch)
+        try:
+            target_job.result()
+        except Exception as e:
+            if not is_retriable(e):
+                raise
+            write_failed = True
+        dead_job.result()
     if on_step:
         on_step("target", epoch)
+        on_step("dead_letters", epoch)
 
-    message_cols = [c for c in staged.columns if c not in (ROW, "route", "reason")]
     if write_failed:
         # The accepted rows go to retry with their original bytes, taken
         # again from the source (classification is deterministic).
         retry = routed.where(accepted).select(
             *message_cols, F.lit(Reason.TRANSIENT).alias("reason"), F.lit(Route.RETRY).alias("route")
         )
-        final = staged.where(~accepted).drop(ROW).unionByName(
-            retry.withColumn("content", F.lit(None).cast("binary"))
-        )
+        final = staged.where(~accepted).drop(ROW).unionByName(retry.withColumn("content", F.lit(None).cast("binary")))
     else:
         retry = staged.limit(0).select(*message_cols, "reason", "route")
         final = staged.drop(ROW)
 
-    failures = staged.where(F.col("route") == Route.FAILURE).select(*message_cols, "reason")
-    _ensure(spark, tables.dead_letters, failures, _location(tables, "dead_letters"))
-    overwrite_partition(failures, tables.dead_letters, epoch)
-    if on_step:
-        on_step("dead_letters", epoch)
-
     # attempt counts the attempts made so far, this one included.
     if "attempt" in message_cols:
         retries = retry.withColumn("attempt", F.greatest(F.col("attempt"), F.lit(1))).select(*message_cols, "reason")
     else:
         retries = retry.select(*message_cols, "reason", F.lit(1).alias("attempt"))
     _ensure(spark, tables.retries, retries, _location(tables, "retries"))
-    overwrite_partition(retries, tables.retries, epoch)
+    if write_failed or _has_partition(spark, tables.retries, epoch):
+        # Written, or emptied when an earlier run of this epoch left retries.
+        overwrite_partition(retries, tables.retries, epoch)
     if on_step:
         on_step("retries", epoch)
 

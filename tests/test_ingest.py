@@ -101,3 +101,45 @@ def test_append_table_replaces_only_its_epoch(spark, small):
     accepted = feed_reports.project_rows(spark, small).count()
     assert len(rows) == accepted
     assert {r.epoch for r in rows} <= {0, 1}
+
+
+def test_transient_write_failure_routes_to_retry(spark, small, monkeypatch):
+    import tablefeed.plans.ingest as ingest_module
+
+    ws = Workspace(spark, "test_transient")
+    tables = IngestTables.in_workspace(ws)
+    create_target_table(spark, tables.target, inputs.target(spark, small), ws.path("security_events"))
+    msgs = with_batch_no(inputs.feed(spark, small), "lane_offset")
+    real = ingest_module.overwrite_partition
+
+    def flaky(df, table, epoch):
+        if table == tables.target:
+            raise RuntimeError("connection reset while writing")
+        return real(df, table, epoch)
+
+    monkeypatch.setattr(ingest_module, "overwrite_partition", flaky)
+    routed = ingest_epoch(msgs, tables, 0).collect()
+    monkeypatch.setattr(ingest_module, "overwrite_partition", real)
+
+    feed = spark.read.parquet(f"{small}/feed_messages.parquet").collect()
+    ok = sum(1 for r in feed if bf.reason(r.size, r.content) == "ok")
+    assert Counter((r.route, r.reason) for r in routed if r.route == "retry") == {("retry", "transient"): ok}
+    retries = spark.table(tables.retries).collect()
+    assert len(retries) == ok and all(r.content is not None and r.attempt == 1 for r in retries)
+    assert spark.table(tables.ledger).count() == 0
+
+    again = ingest_epoch(msgs, tables, 0).collect()
+    assert sum(1 for r in again if r.route == "success") == ok
+    assert spark.table(tables.retries).count() == 0
+    assert spark.table(tables.target).count() == ok
+
+
+def test_missing_target_stops_the_job(spark, small):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    ws = Workspace(spark, "test_missing")
+    tables = IngestTables.in_workspace(ws)
+    msgs = with_batch_no(inputs.feed(spark, small), "lane_offset")
+    with pytest.raises(AnalysisException):
+        ingest_epoch(msgs, tables, 0)
