@@ -317,18 +317,24 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lane_offset_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Per lane: offset range, gaps, and offsets carried by differing rows."""
+    """Per lane: offset range, gaps, and offsets carried by differing rows.
+
+    Rows at one offset are compared through two independent 64- and 32-bit
+    hashes of all their columns, so only 12 bytes per row are shuffled
+    instead of the payload.
+    """
     df = read_table(spark, folder, "feed_messages")
-    whole = F.struct(*[F.col(c) for c in df.columns])
+    cols = [F.col(c) for c in df.columns]
+    digest = F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
     per_offset = df.groupBy("lane", "lane_offset").agg(
-        _count().alias("_n"), F.min(whole).alias("_lo"), F.max(whole).alias("_hi")
+        _count().alias("_n"), F.min(digest).alias("_lo"), F.max(digest).alias("_hi")
     )
     out = per_offset.groupBy("lane").agg(
         F.min("lane_offset").alias("min_offset"),
         F.max("lane_offset").alias("max_offset"),
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count("lane_offset").alias("n_distinct_offsets"),
-        _n(~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("n_conflicts"),
+        _n(F.col("_lo") != F.col("_hi")).alias("n_conflicts"),
     )
     missing = F.col("max_offset") - F.col("min_offset") + 1 - F.col("n_distinct_offsets")
     return out.select("lane", "min_offset", "max_offset", "n_rows", "n_distinct_offsets", missing.alias("n_missing"), "n_conflicts")

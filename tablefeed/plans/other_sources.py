@@ -69,8 +69,11 @@ def syslog_to_messages(spark: SparkSession, folder: str) -> DataFrame:
 def syslog_parse_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per relay: lines parsed, not parsed, and lines repeating another's text."""
     rows = syslog_to_rows(read_table(spark, folder, "syslog_lines"))
-    text_counts = rows.where(F.col("line").isNotNull()).groupBy("line").agg(F.count(F.lit(1)).alias("_copies"))
-    j = rows.join(text_counts, "line", "left")
+    # Texts are compared through their SHA-256 and length: the shuffle moves
+    # 40 bytes per line, not lines that may be very long.
+    rows = rows.withColumn("_text", F.when(F.col("line").isNotNull(), F.struct(F.sha2("line", 256).alias("h"), F.octet_length("line").alias("n"))))
+    text_counts = rows.where(F.col("_text").isNotNull()).groupBy("_text").agg(F.count(F.lit(1)).alias("_copies"))
+    j = rows.join(text_counts, "_text", "left")
     return j.groupBy("relay").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("parsed"), 1)).alias("n_parsed"),
