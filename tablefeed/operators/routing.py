@@ -9,7 +9,7 @@ batch key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablefeed.config import BATCH_SIZE, MAX_BYTES, AckStatus, Reason, Route
@@ -68,15 +68,31 @@ def route_outcomes(classified: DataFrame, atomic: str = "record", batch_key: tup
     survivor of a batch has a schema reason, every survivor of that batch is
     a failure; the culprits keep their reason and the others get
     ``batch_rejected``. Screening rejects always keep their own reason.
+
+    The tainted batches come from a map-side partial aggregate (one small
+    row per batch and task), joined back on the batch key, so a batch that
+    holds a great many repeated deliveries is split across tasks by the
+    adaptive skew-join handling instead of landing in one window partition.
     """
-    reason = F.col("reason")
-    if atomic == "batch":
-        schema_bad = reason.isin(*Reason.SCHEMA).cast("int")
-        tainted = F.max(schema_bad).over(Window.partitionBy(*batch_key)) == 1
-        reason = F.when((reason == Reason.OK) & tainted, F.lit(Reason.BATCH_REJECTED)).otherwise(reason)
-    elif atomic != "record":
+    if atomic == "record":
+        out = classified
+    elif atomic == "batch":
+        key = list(batch_key)
+        schema_bad = F.col("reason").isin(*Reason.SCHEMA)
+        tainted = (
+            classified.groupBy(*key)
+            .agg(F.max(schema_bad.cast("int")).alias("_bad"))
+            .where(F.col("_bad") == 1)
+            .select(*[F.col(c).alias(f"_b_{c}") for c in key], F.lit(True).alias("_tainted"))
+        )
+        on = [classified[c].eqNullSafe(tainted[f"_b_{c}"]) for c in key]
+        joined = classified.join(tainted, on, "left")
+        reason = F.when((F.col("reason") == Reason.OK) & F.col("_tainted"), F.lit(Reason.BATCH_REJECTED)).otherwise(
+            F.col("reason")
+        )
+        out = joined.withColumn("reason", reason).drop("_tainted", *[f"_b_{c}" for c in key])
+    else:
         raise ValueError("atomic must be 'record' or 'batch'")
-    out = classified.withColumn("reason", reason)
     route = F.when(F.col("reason") == Reason.OK, F.lit(Route.SUCCESS)).otherwise(F.lit(Route.FAILURE))
     return out.withColumn("route", route)
 
@@ -91,12 +107,18 @@ def route_by_status(screened: DataFrame, batch_status: DataFrame, batch_key: tup
     Otherwise rejects fail with their screening reason and survivors
     follow the status. ``landed_late`` marks survivors of a timed-out batch
     whose confirmation came after the bound.
+
+    Whether a batch has survivors is a partial aggregate per batch; the
+    per-batch facts are joined to the messages once.
     """
-    has_survivor = F.max((F.col("reason") == Reason.OK).cast("int")).over(Window.partitionBy(*batch_key)) == 1
-    j = screened.join(batch_status.select(*batch_key, "status", "late"), list(batch_key), "left")
-    j = j.withColumn("_has_survivor", has_survivor)
+    key = list(batch_key)
+    per_batch = screened.groupBy(*key).agg(F.max((F.col("reason") == Reason.OK).cast("int")).alias("_has_survivor"))
+    facts = per_batch.join(batch_status.select(*key, "status", "late"), key, "left")
+    facts = facts.select(*[F.col(c).alias(f"_b_{c}") for c in key], "_has_survivor", "status", "late")
+    on = [screened[c].eqNullSafe(facts[f"_b_{c}"]) for c in key]
+    j = screened.join(facts, on, "left").drop(*[f"_b_{c}" for c in key])
     survivor = F.col("reason") == Reason.OK
-    unsent = F.col("status").isNull() & F.col("_has_survivor")
+    unsent = F.col("status").isNull() & (F.col("_has_survivor") == 1)
     status = F.col("status")
     route = (
         F.when(unsent, F.lit(Route.RETRY))

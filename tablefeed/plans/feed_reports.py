@@ -184,22 +184,26 @@ def route_accounting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def atomic_mode_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Good records the all-or-nothing batch fate throws away."""
-    routed = inputs.feed_routes(spark, folder, atomic="batch", keep=["lane", "lane_offset"])
+    """Good records the all-or-nothing batch fate throws away.
+
+    One per-record classification and one aggregate per batch: a batch with
+    a schema reject would lose all its ``ok`` rows under the batch fate.
+    """
+    routed = inputs.feed_routes(spark, folder, keep=["lane", "lane_offset"])
     r = F.col("reason")
     per_batch = routed.groupBy("lane", "batch_no").agg(
         _n(r.isin(*Reason.SCHEMA)).alias("culprits"),
-        _n(r == Reason.BATCH_REJECTED).alias("collateral"),
-        _n(r == Reason.OK).alias("atomic_ok"),
+        _n(r == Reason.OK).alias("good"),
     )
+    tainted = F.col("culprits") > 0
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
     return per_batch.agg(
         _count().alias("n_batches"),
-        _n(F.col("culprits") > 0).alias("n_batches_rejected"),
-        F.coalesce(F.sum("culprits"), F.lit(0)).cast("bigint").alias("n_culprits"),
-        F.coalesce(F.sum("collateral"), F.lit(0)).cast("bigint").alias("n_collateral"),
-        # In per-record mode every batch_rejected row would have been ok.
-        F.coalesce(F.sum(F.col("atomic_ok") + F.col("collateral")), F.lit(0)).cast("bigint").alias("n_success_per_record"),
-        F.coalesce(F.sum("atomic_ok"), F.lit(0)).cast("bigint").alias("n_success_atomic"),
+        _n(tainted).alias("n_batches_rejected"),
+        total("culprits").alias("n_culprits"),
+        total(F.when(tainted, F.col("good")).otherwise(0)).alias("n_collateral"),
+        total("good").alias("n_success_per_record"),
+        total(F.when(~tainted, F.col("good")).otherwise(0)).alias("n_success_atomic"),
     )
 
 

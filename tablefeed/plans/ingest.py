@@ -133,21 +133,27 @@ def ingest_epoch(
     """
     spark = msgs.sparkSession
     target = read_target_schema(spark, tables.target)
-    routed = classify_epoch(msgs, target, max_bytes, atomic, allow_unknown, required)
+    routed = classify_epoch(msgs, target, max_bytes, "record", allow_unknown, required)
     if upstream_rejects is not None:
         rejects = upstream_rejects.withColumn("route", F.lit(Route.FAILURE))
         routed = routed.unionByName(rejects, allowMissingColumns=True)
 
-    # Stage: accepted rows keep their typed row, rejects keep their bytes.
+    # Stage: accepted rows keep their typed row, rejects keep their bytes
+    # (in atomic mode every row keeps them: a batch may still fail).
     accepted = F.col("route") == Route.SUCCESS
+    keep_bytes = F.lit(True) if atomic == "batch" else ~accepted
     staged_cols = [
-        F.when(~accepted, F.col("content")).alias("content") if c == "content" else F.col(c)
+        F.when(keep_bytes, F.col("content")).alias("content") if c == "content" else F.col(c)
         for c in routed.columns
         if c != ROW
     ]
     stage_path = f"{tables.staging}/epoch={int(epoch)}"
     routed.select(*staged_cols, F.when(accepted, F.col(ROW)).alias(ROW)).write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
+    if atomic == "batch":
+        # The batch fate reads only the staged reasons, never parses again.
+        staged = route_outcomes(staged.drop("route"), atomic="batch", batch_key=batch_key)
+        staged = staged.withColumn(ROW, F.when(F.col("route") == Route.SUCCESS, F.col(ROW)))
 
     message_cols = [c for c in staged.columns if c not in (ROW, "route", "reason")]
     failures = staged.where(F.col("route") == Route.FAILURE).select(*message_cols, "reason")

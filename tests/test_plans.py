@@ -48,12 +48,14 @@ def test_per_record_routing_adds_no_shuffle(spark, medium):
     assert plan.count("parseJson") == 1
 
 
-def test_atomic_routing_shuffles_once(spark, medium):
+def test_atomic_routing_has_no_window(spark, medium):
     folder = tempfile.mkdtemp(prefix="feed-")
     spark.read.parquet(f"{medium}/feed_messages.parquet").repartition(16).write.mode("overwrite").parquet(folder)
     msgs = with_batch_no(read_messages(spark.read.parquet(folder), keep=["lane", "lane_offset"], size_col="size"))
     plan = _plan(route_outcomes(classify(msgs, inputs.target(spark, medium)), atomic="batch"))
-    assert plan.count("Exchange hashpartitioning") == 1
+    # One shuffle of partial per-batch aggregates; the join back either
+    # broadcasts them or shuffles both sides on the batch key.
+    assert "Window" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, medium):
