@@ -45,3 +45,14 @@ def test_stream_dedup_keeps_earliest(spark, small):
         seen.setdefault(r.record_id, set()).add((r.lane, r.lane_offset))
     assert set(seen) == set(earliest)
     assert all(earliest[k] in v for k, v in seen.items())
+
+
+def test_stream_dedup_window(spark, small):
+    got = stream_jobs.stream_dedup_messages(spark, small).collect()
+    deliveries = {}
+    for r in spark.read.parquet(f"{small}/feed_messages.parquet").collect():
+        deliveries.setdefault(r.record_id, []).append(r)
+    first = {k: min(v, key=lambda r: (r.arrived_at, r.lane, r.lane_offset)) for k, v in deliveries.items()}
+    for r in got:
+        gap = (r.arrived_at - first[r.record_id].arrived_at).total_seconds()
+        assert gap == 0 or gap > 15 * 60
