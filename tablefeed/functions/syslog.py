@@ -45,7 +45,7 @@ def parse_syslog(line: Column | str) -> Column:
         ok = (
             (F.size(parts) == 7)
             & p[0].rlike(HEADER)
-            & (pri.cast("int") <= 191)
+            & (pri.try_cast("int") <= 191)
             & ((ts_text == "-") | instant.isNotNull())
             & p[2].rlike(TOKEN)
             & p[3].rlike(TOKEN)
@@ -55,7 +55,7 @@ def parse_syslog(line: Column | str) -> Column:
         )
         ok = F.coalesce(ok, F.lit(False))
         # Severity from PRI mod 8: 0-3 high, 4-5 medium, 6-7 low.
-        level = F.pmod(pri.cast("int"), F.lit(8))
+        level = F.pmod(pri.try_cast("int"), F.lit(8))
         severity = F.when(level <= 3, "high").when(level <= 5, "medium").otherwise("low")
         return F.struct(
             ok.alias("parsed"),

@@ -62,3 +62,18 @@ def test_filters_and_columns_reach_the_scan(spark, medium):
     plan = _plan(feed_reports.size_guard(spark, medium))
     scan = [line for line in plan.split("\n") if "ReadSchema" in line or "FileScan" in line]
     assert scan and all("content" not in line for line in scan)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small):
+    from collections import Counter
+
+    queries = [feed_reports.rejects_by_source_hour, feed_reports.distinct_assets_per_day_approx, other_sources.syslog_to_messages]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ("UTC", "America/St_Johns"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([Counter(tuple(r) for r in q(spark, small).collect()) for q in queries])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
