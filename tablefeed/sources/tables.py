@@ -1,4 +1,4 @@
-"""Named input tables and the target table's column contract."""
+"""Named input tables and the target table's columns."""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ def _t(seconds):
 
 
 def test_status_rules(spark):
+    # A made-up send log and confirmation log covering each rule.
     sends = spark.createDataFrame(
         [
             (1, 0, 1, 1, T0, 10),  # no report

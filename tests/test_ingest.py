@@ -31,6 +31,7 @@ def test_assign_batches_keeps_short_last_batch(spark):
 
 
 def test_atomic_batches(spark, small):
+    # Made-up bodies: two batches, the first holding a schema reject.
     bodies = ['{"asset_id":"a"}', '{"asset_id":"b"}', "[1]", "<x/>", '{"asset_id":"c"}']
     rows = [(i, i // 3, bytearray(b.encode()), len(b)) for i, b in enumerate(bodies)]
     msgs = spark.createDataFrame(rows, "record_id long, batch_no long, content binary, size long").withColumn("lane", F.lit(0))

@@ -9,6 +9,7 @@ from tablefeed.plans import retry_jobs
 
 
 def test_redrive_rules(spark):
+    # A made-up retry backlog and set of landed ids.
     backlog = spark.createDataFrame(
         [
             (1, 0, 10, 1, "transient", None, 2, bytearray(b"{}")),

@@ -5,7 +5,7 @@ import pytest
 from tablefeed.functions.text import decode_utf8, json_shaped
 from tablefeed.operators.screen import screen_messages, size_guard
 
-# Cases of the shape check: text and whether it looks like JSON.
+# Cases of the shape check, made up for the test: text and whether it looks like JSON.
 SHAPE_CASES = [
     ('{"key": "value"}', True),
     ("[1, 2, 3]", True),
@@ -54,6 +54,7 @@ def test_invalid_utf8_is_replaced_not_rejected(spark):
 
 def test_size_guard_boundary_and_order(spark):
     limit = 1024
+    # Made-up messages around the size limit.
     rows = [
         (1, bytearray(b"{" + b" " * 1022 + b"}"), 1024),
         (2, bytearray(b"{" + b" " * 1023 + b"}"), 1025),
