@@ -249,3 +249,30 @@ SELECT j.lane, j.ack_id, j.error_kind, j.error, j.acked_at AS reported_at
 FROM last_error e JOIN j USING (ack_id)
 WHERE NOT EXISTS (SELECT 1 FROM j c WHERE c.lane = j.lane AND c.error_kind IS NULL AND c.acked_at > j.acked_at)
 """
+
+RESEND_OUTCOMES_SQL = """
+WITH r AS (""" + RECONCILE_ACKS_SQL + """)
+SELECT lane, batch_no, count(*) AS n_sends,
+       arg_min(status, (attempt, send_id)) AS first_status,
+       arg_max(status, (attempt, send_id)) AS final_status,
+       bool_or(late) AS any_late
+FROM r GROUP BY lane, batch_no HAVING count(*) > 1
+"""
+
+ACK_LATENCY_PERCENTILES_SQL = """
+WITH r AS (""" + RECONCILE_ACKS_SQL + """),
+l AS (
+  SELECT r.lane, (epoch_us(r.first_report_at) - epoch_us(s.sent_at)) / 1000.0 AS latency_ms
+  FROM r JOIN send_log s USING (send_id)
+  WHERE r.status = 'acked' AND r.first_report_at IS NOT NULL
+), o AS (
+  SELECT lane, latency_ms, row_number() OVER (PARTITION BY lane ORDER BY latency_ms) AS pos,
+         count(*) OVER (PARTITION BY lane) AS n
+  FROM l
+)
+SELECT lane, max(n) AS n_sends,
+       max(latency_ms) FILTER (WHERE pos = greatest(ceil(0.5 * n), 1)) AS p50_ms,
+       max(latency_ms) FILTER (WHERE pos = greatest(ceil(0.95 * n), 1)) AS p95_ms,
+       max(latency_ms) AS max_ms
+FROM o GROUP BY lane
+"""

@@ -454,3 +454,20 @@ SELECT lane, min(lane_offset) AS min_offset, max(lane_offset) AS max_offset, sum
        count(*) FILTER (WHERE variants > 1) AS n_conflicts
 FROM o GROUP BY lane
 """
+
+READ_MESSAGES_SQL = """
+SELECT record_id, lane, lane_offset, content, CAST(octet_length(content) AS BIGINT) AS size FROM feed_messages
+"""
+
+LANE_SKEW_SQL = """
+WITH k AS (
+  SELECT lane, msg_key, count(*) AS n, sum(coalesce(size, 0)) AS b FROM feed_messages GROUP BY lane, msg_key
+), l AS (
+  SELECT lane, sum(n) AS n_messages, sum(b) AS n_bytes,
+         arg_min(msg_key, (-n, msg_key)) FILTER (WHERE msg_key IS NOT NULL) AS top_key
+  FROM k GROUP BY lane
+), t AS (SELECT sum(n_messages) AS total, count(*) AS lanes FROM l)
+SELECT lane, CAST(n_messages AS BIGINT) AS n_messages, CAST(n_bytes AS BIGINT) AS n_bytes,
+       n_messages / total AS row_share, n_messages / (total / lanes) AS ratio_to_mean, top_key
+FROM l, t
+"""

@@ -131,3 +131,15 @@ def ingest_all_sources(spark: SparkSession, folder: str) -> DataFrame:
 def events_to_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One JSON message with exactly defined bytes per ``events`` row."""
     return _events_to_messages(read_table(spark, folder, "events"))
+
+
+# DuckDB SQL stating what some of these jobs return, over the tables as views.
+READ_MESSAGE_FILES_SQL = """
+SELECT path AS record_id, modification_time, content, length AS size FROM message_files
+"""
+
+ASSIGN_BATCHES_SQL = """
+SELECT path, 0 AS lane, row_number() OVER (ORDER BY path) - 1 AS seq,
+       (row_number() OVER (ORDER BY path) - 1) // 100 AS batch_no
+FROM message_files
+"""

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tablefeed.plans import ack_reports, feed_reports, retry_jobs
+from tablefeed.plans import ack_reports, feed_reports, other_sources, retry_jobs
 
 PAIRS = {
     "reconcile_acks": (ack_reports.reconcile_acks, ack_reports.RECONCILE_ACKS_SQL),
@@ -22,6 +22,12 @@ PAIRS = {
     "duplicate_deliveries": (feed_reports.duplicate_deliveries, feed_reports.DUPLICATE_DELIVERIES_SQL),
     "hot_keys_top10": (feed_reports.hot_keys_top10, feed_reports.HOT_KEYS_TOP10_SQL),
     "lane_offset_check": (feed_reports.lane_offset_check, feed_reports.LANE_OFFSET_CHECK_SQL),
+    "read_messages": (feed_reports.read_feed_messages, feed_reports.READ_MESSAGES_SQL),
+    "lane_skew": (feed_reports.lane_skew, feed_reports.LANE_SKEW_SQL),
+    "resend_outcomes": (ack_reports.resend_outcomes, ack_reports.RESEND_OUTCOMES_SQL),
+    "ack_latency_percentiles": (ack_reports.ack_latency_percentiles, ack_reports.ACK_LATENCY_PERCENTILES_SQL),
+    "read_message_files": (other_sources.read_message_files, other_sources.READ_MESSAGE_FILES_SQL),
+    "assign_batches": (other_sources.assign_batches, other_sources.ASSIGN_BATCHES_SQL),
 }
 
 
