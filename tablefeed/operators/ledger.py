@@ -1,4 +1,4 @@
-"""The commit ledger: what each batch committed, written after the data."""
+"""The commit ledger and the ingest report: what was committed, rejected, retried."""
 
 from __future__ import annotations
 
@@ -29,3 +29,14 @@ def commit_ledger(
         F.max(position).cast("bigint").alias("last_seq"),
         F.lit(COMMITTED).alias("status"),
     )
+
+
+def ingest_report(routed: DataFrame) -> DataFrame:
+    """Messages and bytes per ``(route, reason)``; a null size counts as 0.
+
+    A partial aggregate: one small row per pair and task is shuffled.
+    """
+    return routed.groupBy("route", "reason").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.coalesce(F.sum(F.coalesce(F.col("size"), F.lit(0))), F.lit(0)).cast("bigint").alias("n_bytes"),
+    )

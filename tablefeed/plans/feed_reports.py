@@ -14,6 +14,7 @@ from tablefeed.config import Reason, Route
 from tablefeed.functions.jsonstrict import StrictJson
 from tablefeed.functions.timestamps import seconds_between, utc_floor
 from tablefeed.operators import screen as scr
+from tablefeed.operators.ledger import ingest_report as report_routes
 from tablefeed.operators.quantiles import approx_quantile, exact_quantiles
 from tablefeed.operators.routing import spread
 from tablefeed.operators.schema_check import check_schema
@@ -109,8 +110,7 @@ def route_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and bytes by route and reason."""
-    routed = inputs.feed_routes(spark, folder, keep=["lane", "lane_offset"])
-    return routed.groupBy("route", "reason").agg(_count().alias("n_messages"), _bytes().alias("n_bytes"))
+    return report_routes(inputs.feed_routes(spark, folder, keep=["lane", "lane_offset"]))
 
 
 def batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Writers: the target table, dead letters, retries and the commit ledger."""
 
 from tablefeed.sinks.tables import (
+    append_table,
     create_table,
+    dead_letter,
     create_target_table,
     overwrite_partition,
     read_target_schema,
@@ -9,7 +11,9 @@ from tablefeed.sinks.tables import (
 )
 
 __all__ = [
+    "append_table",
     "create_table",
+    "dead_letter",
     "create_target_table",
     "is_retriable",
     "overwrite_partition",

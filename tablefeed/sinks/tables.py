@@ -82,6 +82,38 @@ def overwrite_partition(df: DataFrame, table: str, epoch: int) -> None:
         spark.catalog.dropTempView(view)
 
 
+def append_table(rows: DataFrame, table: str, epoch: int | None = None) -> None:
+    """Append typed rows to an existing table; never creates, updates or deletes.
+
+    With ``epoch`` the rows replace partition ``epoch`` (a replay-safe
+    append: writing an epoch again replaces only its own rows). Without it
+    the rows are appended by column name, at-least-once.
+    """
+    spark = rows.sparkSession
+    if epoch is not None:
+        overwrite_partition(rows, table, epoch)
+        return
+    cols = [f.name for f in spark.table(table).schema.fields]
+    rows.select(*cols).write.insertInto(table)
+
+
+def dead_letter(routed: DataFrame, table: str, epoch: int, location: str | None = None) -> DataFrame:
+    """Write every ``failure`` message, bytes untouched, with its ``reason``.
+
+    ``routed`` carries the message columns, ``route`` and ``reason``. The
+    table is created on first use (at ``location``) with the columns of what
+    is written. Returns the rows written.
+    """
+    spark = routed.sparkSession
+    failures = routed.where(routed["route"] == "failure").drop("route")
+    if not spark.catalog.tableExists(table.replace("`", "")):
+        if location is None:
+            raise ValueError(f"{table} does not exist; give a location to create it")
+        create_table(spark, table, failures.drop(EPOCH).schema, location)
+    overwrite_partition(failures, table, epoch)
+    return failures
+
+
 def is_retriable(error: BaseException) -> bool:
     """Whether a failed write may succeed when tried again.
 

@@ -144,3 +144,21 @@ def test_missing_target_stops_the_job(spark, small):
     msgs = with_batch_no(inputs.feed(spark, small), "lane_offset")
     with pytest.raises(AnalysisException):
         ingest_epoch(msgs, tables, 0)
+
+
+def test_append_and_dead_letter_sinks(spark, small):
+    from tablefeed.operators.routing import classify, route_outcomes
+    from tablefeed.sinks import append_table, dead_letter
+
+    ws = Workspace(spark, "test_sinks")
+    tgt = inputs.target(spark, small)
+    table = ws.table("security_events")
+    create_target_table(spark, table, tgt, ws.path("security_events"))
+    routed = route_outcomes(classify(with_batch_no(inputs.feed(spark, small)), tgt))
+    ok = routed.where("route = 'success'").select(*tgt.columns)
+    append_table(ok, table, epoch=3)
+    append_table(ok, table, epoch=3)
+    n_ok = ok.count()
+    assert spark.table(table).count() == n_ok
+    written = dead_letter(routed.drop(*tgt.columns), ws.table("dead"), 3, ws.path("dead")).count()
+    assert spark.table(ws.table("dead")).count() == written == routed.count() - n_ok
