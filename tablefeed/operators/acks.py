@@ -42,10 +42,24 @@ def reconcile_acks(sends: DataFrame, acks: DataFrame, ack_timeout: int = ACK_TIM
     j = s.join(a, "send_id", "left")
     bound = F.col("sent_at") + F.make_dt_interval(secs=F.lit(ack_timeout))
     in_window = F.col("acked_at").isNotNull() & (F.col("acked_at") <= bound)
-    decider = F.min(F.when(in_window, F.struct(F.col("acked_at"), F.col("_prio"))))
+    # The deciding report is the earliest, then the most severe: one BIGINT,
+    # time in microseconds times four plus the priority, so the aggregate
+    # stays a hash aggregate (a struct minimum would need a sort).
+    code = F.unix_micros("acked_at") * F.lit(4) + F.col("_prio")
+    decider = F.min(F.when(in_window, code))
     late_ack = F.max((F.col("acked_at").isNotNull() & (F.col("acked_at") > bound) & F.col("error_kind").isNull()).cast("int"))
     per_send = j.groupBy("send_id", "lane", "batch_no", "attempt", "sent_at", "last_offset").agg(
-        decider.alias("_d"), late_ack.alias("_late")
+        decider.alias("_code"), late_ack.alias("_late")
+    )
+    per_send = per_send.withColumn(
+        "_d",
+        F.when(
+            F.col("_code").isNotNull(),
+            F.struct(
+                F.timestamp_micros(F.shiftright(F.col("_code"), 2)).alias("acked_at"),
+                F.col("_code").bitwiseAND(F.lit(3)).alias("_prio"),
+            ),
+        ),
     )
     prio = F.col("_d._prio")
     status = (
