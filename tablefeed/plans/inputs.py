@@ -18,6 +18,7 @@ FEED_COLUMNS = ["lane", "lane_offset", "msg_key", "source", "mime_type", "attrib
 
 
 def target(spark: SparkSession, folder: str, table: str = "security_events") -> TargetSchema:
+    """The target table's columns as listed in the folder's column catalog."""
     return target_schema(read_table(spark, folder, "target_columns"), table)
 
 
