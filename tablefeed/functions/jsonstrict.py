@@ -81,5 +81,10 @@ class StrictJson:
         return F.schema_of_variant(self.field(key))
 
     def field_as_instant(self, key: str) -> Column:
-        """A JSON string holding an ISO instant with offset, as a timestamp."""
-        return F.when(self.field_type(key) == "STRING", iso_instant(self.field_as_text(key)))
+        """A JSON string holding an ISO instant with offset, as a timestamp.
+
+        No type lookup is needed: only a string's text can match the instant
+        pattern (a number has no ``T`` or ``:``, an object or array starts
+        with a bracket, and true, false and null are words).
+        """
+        return iso_instant(self.field_as_text(key))
