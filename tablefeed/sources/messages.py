@@ -45,19 +45,25 @@ def files_as_messages(files: DataFrame, max_bytes: int | None = None) -> DataFra
     ``files`` has the columns Spark's ``binaryFile`` source gives
     (``path, modificationTime, length, content``) or their snake-case form
     (``modification_time``). The record id is the path, the size is the file
-    length. With ``max_bytes`` set, files above it keep a null content, so a
-    caller can dead-letter them without carrying their bytes along.
+    length. With ``max_bytes`` set, files above it come from a second scan
+    that never selects ``content`` (the length filter reaches the scan), so
+    a caller can dead-letter them without their bytes being read.
     """
     mtime = "modificationTime" if "modificationTime" in files.columns else "modification_time"
-    content = F.col("content")
-    if max_bytes is not None:
-        content = F.when(F.col("length") <= F.lit(max_bytes), content)
-    return files.select(
-        F.col("path").alias("record_id"),
-        F.col(mtime).alias("modification_time"),
-        content.alias("content"),
-        F.col("length").cast("bigint").alias("size"),
-    )
+
+    def shape(df: DataFrame, content) -> DataFrame:
+        return df.select(
+            F.col("path").alias("record_id"),
+            F.col(mtime).alias("modification_time"),
+            content.alias("content"),
+            F.col("length").cast("bigint").alias("size"),
+        )
+
+    if max_bytes is None:
+        return shape(files, F.col("content"))
+    small = shape(files.where(F.col("length") <= F.lit(max_bytes)), F.col("content"))
+    big = shape(files.where(F.col("length") > F.lit(max_bytes)), F.lit(None).cast("binary"))
+    return small.unionByName(big)
 
 
 def _zero_byte_files(spark: SparkSession, folder: str, glob: str | None) -> DataFrame:

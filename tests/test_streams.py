@@ -56,3 +56,26 @@ def test_stream_dedup_window(spark, small):
     for r in got:
         gap = (r.arrived_at - first[r.record_id].arrived_at).total_seconds()
         assert gap == 0 or gap > 15 * 60
+
+
+def test_event_time_windows_are_five_minutes_of_accepted_events(spark, small):
+    from tablefeed.plans import inputs
+
+    rows = stream_jobs.stream_event_time_windows(spark, small).collect()
+    accepted = inputs.accepted_rows(spark, small).where("event_time is not null").count()
+    assert rows and sum(r.n_events for r in rows) <= accepted
+    assert all((r.window_end - r.window_start).total_seconds() == 300 for r in rows)
+    assert len({(r.window_start, r.severity) for r in rows}) == len(rows)
+
+
+def test_oversized_files_never_select_content(spark, small):
+    from tablefeed.sources.messages import files_as_messages
+
+    files = spark.read.parquet(f"{small}/message_files.parquet")
+    msgs = files_as_messages(files, max_bytes=1024)
+    plan = msgs._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan" in line or "Scan parquet" in line]
+    assert any("content" not in s.split("ReadSchema")[-1] for s in scans)
+    got = {r.record_id: (r.size, r.content) for r in msgs.collect()}
+    assert all(c is None for size, c in got.values() if size > 1024)
+    assert all(c is not None for size, c in got.values() if size <= 1024)
