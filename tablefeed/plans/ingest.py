@@ -185,7 +185,7 @@ def ingest_epoch(
         )
         final = staged.where(~accepted).drop(ROW).unionByName(retry.withColumn("content", F.lit(None).cast("binary")))
     else:
-        retry = staged.limit(0).select(*message_cols, "reason", "route")
+        retry = staged.where(F.lit(False)).select(*message_cols, "reason", "route")
         final = staged.drop(ROW)
 
     # attempt counts the attempts made so far, this one included.

@@ -52,7 +52,7 @@ class StreamingReconciler:
         self.folder = folder
         create_table(spark, self.sends, like_sends.select(*SEND_COLUMNS).schema, f"{folder}/send_state")
         create_table(spark, self.reports, like_reports.select(*REPORT_COLUMNS).schema, f"{folder}/report_state")
-        sample = reconcile_acks(like_sends.limit(0), like_reports.limit(0), ack_timeout).select(*DECISION_COLUMNS)
+        sample = reconcile_acks(like_sends.where(F.lit(False)), like_reports.where(F.lit(False)), ack_timeout).select(*DECISION_COLUMNS)
         create_table(spark, self.decisions, sample.schema, f"{folder}/send_decisions")
 
     def run(self, batch: DataFrame, epoch: int) -> None:
@@ -62,7 +62,7 @@ class StreamingReconciler:
         overwrite_partition(new_reports, self.reports, epoch)
         earliest = batch.agg(F.min(F.coalesce("sent_at", "acked_at"))).first()[0]
         if earliest is None:
-            overwrite_partition(self.spark.table(self.decisions).limit(0).drop("epoch"), self.decisions, epoch)
+            overwrite_partition(self.spark.table(self.decisions).where(F.lit(False)).drop("epoch"), self.decisions, epoch)
             return
         since = F.lit(earliest) - F.make_dt_interval(mins=F.lit(self.horizon_minutes))
         touched = batch.select("send_id").where(F.col("send_id").isNotNull()).distinct()
