@@ -294,3 +294,44 @@ def test_file_reasons(spark, medium):
     order = sorted(f.path for f in files)
     for f in files:
         assert got[f.path] == (order.index(f.path) // 100, bf.reason(f.length, f.content))
+
+
+def test_shape_and_decode_queries(spark, medium, feed_rows):
+    import re as _re
+
+    shaped = Counter((r.lane, r.lane_offset, r.json_shaped) for r in feed_reports.json_shape(spark, medium).collect())
+    want = Counter((r.lane, r.lane_offset, bf.json_shaped(bf.decode(r.content))) for r, _ in feed_rows[medium])
+    assert shaped == want
+    collapse = lambda t: None if t is None else _re.sub("�+", "�", t)
+    bodies = Counter((r.lane, r.lane_offset, collapse(r.body)) for r in feed_reports.decode_utf8(spark, medium).collect())
+    want = Counter((r.lane, r.lane_offset, collapse(bf.decode(r.content))) for r, _ in feed_rows[medium])
+    assert bodies == want
+
+
+def test_approximate_lag_and_latency(spark, medium, feed_rows):
+    lags = defaultdict(list)
+    for r, p in _accepted(feed_rows, medium):
+        if p["event_time"] is not None:
+            lags[r.source].append((r.arrived_at - p["event_time"]).total_seconds())
+    for r in feed_reports.event_lag_quantiles_approx(spark, medium).collect():
+        assert r.n_events == len(lags[r.source])
+        assert _within_rank(lags[r.source], 0.5, r.p50_lag) and _within_rank(lags[r.source], 0.99, r.p99_lag)
+    exact = ack_reports._latencies(spark, medium).select("latency_ms").collect()
+    values = [x.latency_ms for x in exact]
+    row = ack_reports.ack_latency_approx(spark, medium).first()
+    assert row.n_sends == len(values)
+    assert _within_rank(values, 0.5, row.p50_ms) and _within_rank(values, 0.95, row.p95_ms)
+
+
+def test_stream_throughput_per_minute(spark, small):
+    from tablefeed.plans import stream_jobs
+
+    want = defaultdict(lambda: [0, 0, 0])
+    for r in spark.read.parquet(f"{small}/feed_messages.parquet").collect():
+        start = r.arrived_at.replace(second=0, microsecond=0)
+        w = want[start]
+        w[0] += 1
+        w[1] += r.size or 0
+        w[2] += bf.reason(r.size, r.content) != "ok"
+    got = {r.window_start: [r.n_messages, r.n_bytes, r.n_failure] for r in stream_jobs.stream_throughput_per_minute(spark, small).collect()}
+    assert got == dict(want)
