@@ -178,9 +178,11 @@ def ingest_epoch(
         on_step("dead_letters", epoch)
 
     if write_failed:
-        # The accepted rows go to retry with their original bytes, taken
-        # again from the source (classification is deterministic).
-        retry = routed.where(accepted).select(
+        # The accepted rows go to retry with their original bytes: staged in
+        # atomic mode, else taken again from the source (classification is
+        # deterministic).
+        source = staged.drop(ROW) if atomic == "batch" else routed
+        retry = source.where(accepted).select(
             *message_cols, F.lit(Reason.TRANSIENT).alias("reason"), F.lit(Route.RETRY).alias("route")
         )
         final = staged.where(~accepted).drop(ROW).unionByName(retry.withColumn("content", F.lit(None).cast("binary")))

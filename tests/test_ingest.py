@@ -162,3 +162,25 @@ def test_append_and_dead_letter_sinks(spark, small):
     assert spark.table(table).count() == n_ok
     written = dead_letter(routed.drop(*tgt.columns), ws.table("dead"), 3, ws.path("dead")).count()
     assert spark.table(ws.table("dead")).count() == written == routed.count() - n_ok
+
+
+def test_transient_failure_in_atomic_mode(spark, small, monkeypatch):
+    import tablefeed.plans.ingest as ingest_module
+
+    ws = Workspace(spark, "test_transient_atomic")
+    tables = IngestTables.in_workspace(ws)
+    create_target_table(spark, tables.target, inputs.target(spark, small), ws.path("security_events"))
+    msgs = with_batch_no(inputs.feed(spark, small), "lane_offset")
+    real = ingest_module.overwrite_partition
+
+    def flaky(df, table, epoch):
+        if table == tables.target:
+            raise RuntimeError("connection reset while writing")
+        return real(df, table, epoch)
+
+    monkeypatch.setattr(ingest_module, "overwrite_partition", flaky)
+    routed = Counter((r.route, r.reason) for r in ingest_epoch(msgs, tables, 0, atomic="batch").collect())
+    clean = Counter((r.route, r.reason) for r in feed_ingest.ingest_feed_atomic(spark, small).collect())
+    assert routed[("retry", "transient")] == clean[("success", "ok")]
+    assert routed[("failure", "batch_rejected")] == clean[("failure", "batch_rejected")]
+    assert spark.table(tables.retries).count() == clean[("success", "ok")]
