@@ -1 +1,19 @@
 """Structured Streaming: the same per-epoch ingest and reports on streams."""
+
+from tablefeed.streaming.dedup import dedup_stream
+from tablefeed.streaming.ingest_stream import ingest_stream, resume_ingest
+from tablefeed.streaming.reconcile import StreamingReconciler, reconcile_stream, send_events
+from tablefeed.streaming.sources import bounded_intake, land_as_files, message_file_stream, parquet_stream
+
+__all__ = [
+    "StreamingReconciler",
+    "bounded_intake",
+    "dedup_stream",
+    "ingest_stream",
+    "land_as_files",
+    "message_file_stream",
+    "parquet_stream",
+    "reconcile_stream",
+    "resume_ingest",
+    "send_events",
+]
