@@ -1,7 +1,11 @@
-"""Structured Streaming: the same per-epoch ingest and reports on streams."""
+"""Structured Streaming: the same per-epoch ingest and reports on streams.
+
+The streaming ingest itself is ``tablefeed.streaming.ingest_stream.ingest_stream``;
+it is not re-exported here, where it would hide its module.
+"""
 
 from tablefeed.streaming.dedup import dedup_stream
-from tablefeed.streaming.ingest_stream import ingest_stream, resume_ingest
+from tablefeed.streaming.ingest_stream import resume_ingest
 from tablefeed.streaming.reconcile import StreamingReconciler, reconcile_stream, send_events
 from tablefeed.streaming.sources import bounded_intake, land_as_files, message_file_stream, parquet_stream
 
@@ -9,7 +13,6 @@ __all__ = [
     "StreamingReconciler",
     "bounded_intake",
     "dedup_stream",
-    "ingest_stream",
     "land_as_files",
     "message_file_stream",
     "parquet_stream",
