@@ -39,3 +39,29 @@ def test_ingest_with_redrive_skips_landed(spark, small):
     assert redriven.join(committed, "record_id", "left_semi").count() == 0
     feed = spark.read.parquet(f"{small}/feed_messages.parquet").count()
     assert out.where(F.col("attempt") == 0).count() == feed
+
+
+def test_ingest_with_redrive_matches_bruteforce(spark, medium):
+    import bruteforce as bf
+
+    backlog = spark.read.parquet(f"{medium}/retry_backlog.parquet").collect()
+    landed = {r.record_id for r in spark.read.parquet(f"{medium}/committed_records.parquet").collect()}
+    latest = {}
+    for r in backlog:
+        if r.record_id not in latest or r.attempt > latest[r.record_id].attempt:
+            latest[r.record_id] = r
+    want = Counter()
+    for rid, r in latest.items():
+        if rid in landed:
+            continue
+        nxt = r.attempt + 1
+        if nxt > 5:
+            want[(rid, nxt, "failure", "retries_exhausted")] += 1
+        else:
+            reason = bf.reason(r.size, r.content)
+            want[(rid, nxt, "success" if reason == "ok" else "failure", reason)] += 1
+    for r in spark.read.parquet(f"{medium}/feed_messages.parquet").collect():
+        reason = bf.reason(r.size, r.content)
+        want[(r.record_id, 0, "success" if reason == "ok" else "failure", reason)] += 1
+    got = Counter(tuple(r) for r in retry_jobs.ingest_with_redrive(spark, medium).collect())
+    assert got == want
