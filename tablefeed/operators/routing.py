@@ -51,8 +51,9 @@ def classify(
     """
     rules = SchemaRules(target, allow_unknown, required)
     body = F.when(~oversized("size", max_bytes), decode_utf8("content"))
-    decoded = spread(msgs).select("*", body.alias("_body"))
-    screened = decoded.select("*", screen_reason_of(F.col("size"), F.col("_body"), max_bytes).alias("_screen"))
+    # One projection: generated code evaluates the shared decode once.
+    screen = screen_reason_of(F.col("size"), body, max_bytes)
+    screened = spread(msgs).select("*", body.alias("_body"), screen.alias("_screen"))
     return judge(screened, rules, "_screen", "_body", typed).drop("_body", "_screen")
 
 
