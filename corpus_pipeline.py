@@ -37,8 +37,9 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its target size."""
     mixed = mix(docs, text_size(), steady_chance("doc_id", "text"))
-    copies = mixed.columns[len(docs.columns) + 3]
-    return mixed.where(F.col(copies) > 0).select(*docs.columns, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
+    copies = F.col(mixed.columns[-1])
+    repeated = mixed.withColumn(mixed.columns[-1], F.explode(F.array_repeat(F.lit(1), copies)))
+    return repeated.select(*docs.columns)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ EPOCHS = 6
 BATCH = 32
 RATE = 0.05
 SAMPLE_PER_LANGUAGE = 1500
+MOST_LANGUAGES = 256
 TARGET_PRECISION = 0.99
 BLOCK = 1 << 20
 
@@ -118,12 +119,14 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed: int = 7)
     """Train on the rows of ``docs`` (``lang, text``) whose language is known.
 
     At most about ``per_language`` rows of each language are used, chosen by a
-    hash of the text, so frequent languages don't drown rare ones. Whole texts
+    hash of the text, so frequent languages don't drown rare ones. The model
+    learns the ``MOST_LANGUAGES`` most frequent ones. Whole texts
     are read; a text reaches the driver as at most ``2 ** BUCKET_BITS`` counts. One
     example in five is held back to set the temperature and the threshold.
     """
     rows = docs.where("lang is not null and text is not null").select("lang", "text")
-    totals = rows.groupBy("lang").agg(F.count("*").alias("rows")).withColumnRenamed("lang", "known")
+    totals = rows.groupBy(F.col("lang").alias("known")).agg(F.count("*").alias("rows"))
+    totals = F.broadcast(totals.orderBy(F.desc("rows"), "known").limit(MOST_LANGUAGES))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     chosen = rows.join(totals, F.col("lang") == F.col("known")).where(draw * F.col("rows") < per_language)
     schema = "lang string, found array<int>, counts array<int>"

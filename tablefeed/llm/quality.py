@@ -158,7 +158,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, seed
 
     parts = rows.select("text").coalesce(FIT_TASKS).mapInArrow(_context_sums, "sums binary")
     vectors = np.zeros((ROWS, DIMENSIONS), np.float32)
-    for part in parts.toLocalIterator():
+    for part in parts.collect():  # at most FIT_TASKS rows of about 8 MB
         vectors += np.frombuffer(part[0], np.float32).reshape(vectors.shape)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
 

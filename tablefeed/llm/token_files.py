@@ -38,6 +38,7 @@ HAS_CHECKSUMS = 0x80
 FOOTER = struct.Struct("<IBI")
 HEADER = struct.Struct("<II")
 LEVEL = 1
+MOST_READERS = 20_000
 
 MANIFEST = "file string, first_doc_id bigint, documents bigint, tokens bigint, bytes bigint"
 
@@ -180,7 +181,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    return files.repartition("file").mapInArrow(read, schema)
+    # A given number of partitions keeps small rows that stand for large files apart.
+    return files.repartition(min(max(manifest.count(), 1), MOST_READERS), "file").mapInArrow(read, schema)
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:

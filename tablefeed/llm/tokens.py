@@ -18,10 +18,10 @@ from tokenizers import Tokenizer
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 WORD_END = "</w>"
-CACHED_CHUNKS = 450_000  # in each of two generations, about 80 MB
+CACHED_CHUNKS = 700_000  # in each of two generations, about 120 MB
 LONGEST_CACHED = 48
 GROUP_BYTES = 1 << 20
-RUNS = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+RUNS = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+")
 # Takes ASCII letters, digits and most marks out of a text, to see whether letters are all that is left.
 PLAIN = dict.fromkeys(map(ord, "0123456789!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"))
 

@@ -90,10 +90,14 @@ class SortedLists:
 
 
 def _best(k: int):
+    nothing = pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_row", "query_id", "vec_id", "score")})
+
     def best(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         parts = []
-        for size, same in queries.groupby(queries["whole"].str.len()):
-            rows = block[block["whole"].str.len() == size]
+        if queries.empty or block.empty:
+            return nothing
+        for size, same in queries.groupby(queries["whole"].map(len)):
+            rows = block[block["whole"].map(len) == size]
             if not len(rows) or not size:
                 continue
             wanted, vectors = np.stack(same["whole"].to_numpy()), np.stack(rows["whole"].to_numpy())
@@ -107,8 +111,7 @@ def _best(k: int):
                 left, scores = left[other], scores[other]
                 top = np.lexsort((ids[left], -scores))[:k]
                 parts.append(pd.DataFrame({"query_row": row, "query_id": query_id, "vec_id": ids[left[top]], "score": scores[top].astype(np.int64)}))
-        empty = pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_row", "query_id", "vec_id", "score")})
-        return pd.concat(parts) if parts else empty
+        return pd.concat(parts) if parts else nothing
 
     return best
 
