@@ -77,10 +77,13 @@ def balance(sizes: DataFrame, targets: DataFrame, folder: str, most: float = MOS
         folder,
         "masses",
     )
-    bounds = masses.groupBy(F.col("source").alias("s")).agg(F.min("prior").alias("least"))
-    start = F.when((F.col("target") > 0) & F.col("least").isNotNull(), 0.0)
+    bounds = masses.groupBy(F.col("source").alias("s")).agg(
+        F.min("prior").alias("least"), F.sum(F.col("prior") * F.col("mass")).alias("untilted")
+    )
     # Past this tilt every document is at its most copies.
     highest = F.greatest(F.log(F.lit(float(most)) / F.col("least")), F.lit(0.0))
+    # Without a limit on copies, this tilt would be the solution.
+    start = F.when(F.col("target") > 0, F.least(F.log(F.col("target") / F.col("untilted")), highest))
     state = targets.join(bounds, F.col("source").eqNullSafe(F.col("s")), "left").select(
         "source", "source_size", "target", start.alias("tilt"), F.lit(-60.0).alias("low"), highest.alias("high")
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tablefeed.llm.common import fold, run_folder, staged, unused
 from tablefeed.sources.tables import read_table
 
-WORD_BITS = 15
+WORD_BITS = 14
 DIMENSIONS = 64
 NONZERO = 4
 REACH = 2
@@ -158,7 +158,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, seed
 
     parts = rows.select("text").coalesce(FIT_TASKS).mapInArrow(_context_sums, "sums binary")
     vectors = np.zeros((ROWS, DIMENSIONS), np.float32)
-    for part in parts.collect():  # at most FIT_TASKS rows of about 8 MB
+    for part in parts.toLocalIterator():  # one task's sums at a time keep the driver small
         vectors += np.frombuffer(part[0], np.float32).reshape(vectors.shape)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
 

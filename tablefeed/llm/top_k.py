@@ -92,8 +92,8 @@ class SortedLists:
 def _best(k: int):
     nothing = pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_row", "query_id", "vec_id", "score")})
 
-    def best(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        parts = []
+    def best(rows: pd.DataFrame) -> pd.DataFrame:
+        queries, block, parts = rows[rows["asks"]], rows[~rows["asks"]], []
         if queries.empty or block.empty:
             return nothing
         for size, same in queries.groupby(queries["whole"].map(len)):
@@ -139,12 +139,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K, block_rows: int = BL
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, groups = total // block_rows + 1, asking // query_rows + 1
     dealt = F.xxhash64("row")
-    block = rows.select("vec_id", "row", "whole", F.pmod(dealt, F.lit(blocks)).alias("block"))
-    block = block.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    asks = rows.where("asks").select("vec_id", "row", "whole", F.pmod(dealt, F.lit(groups)).alias("group"))
-    asks = asks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    keys = [F.col("group").cast("bigint"), F.col("block").cast("bigint")]
-    found = asks.groupBy(*keys).cogroup(block.groupBy(*keys)).applyInPandas(_best(k), RESULT)
+    every_group, every_block = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (groups, blocks))
+    columns = ["vec_id", "row", "whole"]
+    block = rows.select(
+        *columns, F.lit(False).alias("asks"), F.pmod(dealt, F.lit(blocks)).cast("int").alias("block"), every_group.alias("group")
+    )
+    asks = rows.where("asks").select(
+        *columns, "asks", every_block.alias("block"), F.pmod(dealt, F.lit(groups)).cast("int").alias("group")
+    )
+    found = block.unionByName(asks).groupBy("block", "group").applyInPandas(_best(k), RESULT)
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
