@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.workspace import checkpoint_root
 
+T = TypeVar("T")
+
 # Bytes of a word stay, A-Z become a-z, and everything else becomes a space.
 # Every byte of a character beyond ASCII belongs to a word.
 WORD_BYTES = bytes(
@@ -21,6 +25,21 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(WORD_BYTES).split() if text else []
 
 
+_held: dict = {}
+
+
+def held(key: tuple, make: Callable[[], T]) -> T:
+    """What ``make`` returned, kept by this worker process until another key is asked for.
+
+    Worker processes outlive their tasks. Keeping one operator's state at a time
+    lets the next one have the memory.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder name for this run's tables, on the shared checkpoint storage."""
     return f"{checkpoint_root(spark)}/corpus/{label}-{uuid.uuid4().hex[:12]}"

@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.llm.common import run_folder, staged, unused, words_of
+from tablefeed.llm.common import held, run_folder, staged, unused, words_of
 from tablefeed.sources.tables import read_table
 
 WINDOW = 10
@@ -149,11 +149,6 @@ def benchmark_parts(benchmark: DataFrame, part_bytes: int = PART_BYTES) -> Itera
         yield [(r[0], r[1]) for r in chosen.distinct().collect()]
 
 
-@lru_cache(maxsize=2)
-def _automaton(shared, window: int) -> SuffixAutomaton:
-    return SuffixAutomaton(shared.value, window)
-
-
 HITS = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
 
 
@@ -167,11 +162,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
     """
 
     def finder(items: list[tuple[int | None, str]]):
-        shared = docs.sparkSession.sparkContext.broadcast(items)
+        shared, key = docs.sparkSession.sparkContext.broadcast(items), uuid.uuid4().hex
 
         @F.arrow_udf(HITS)
         def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            automaton = _automaton(shared, window)
+            automaton = held(("automaton", key), lambda: SuffixAutomaton(shared.value, window))
             kind = pa.struct([
                 ("n_words", pa.int64()),
                 ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),

@@ -6,7 +6,7 @@ bags of five-word shingles reaches the threshold. Linked texts form a class.
 
 No bucket is expanded into all its pairs. Its texts are compared with one
 leader first, which settles buckets of copies. Only buckets that still hold
-texts of different classes go on, each time with four times as many leaders,
+texts of different classes go on, each time with sixteen times as many leaders,
 until none is left. Leaders are minima, so even the largest bucket is summed up
 where its rows lie.
 """
@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablefeed.llm.bag_minhash import bag, band_keys, overlap
-from tablefeed.llm.common import run_folder, staged, unused
+from tablefeed.llm.common import held, run_folder, staged, unused
 from tablefeed.sources.tables import read_table
 
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-MORE_LEADERS = 4
+MORE_LEADERS = 16
 
 
 def text_node(text: str = "text") -> Column:
@@ -35,12 +35,14 @@ def text_node(text: str = "text") -> Column:
 
 
 def _keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    held(("near duplicates",), dict)
     for texts in batches:
         yield pa.array(band_keys((t.as_py() for t in texts), BANDS, ROWS), pa.list_(pa.int64()))
 
 
 def _similarities(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    known = lru_cache(maxsize=256)(bag)
+    held(("near duplicates",), dict)
+    known = lru_cache(maxsize=64)(bag)
     for left, right in batches:
         pairs = zip(left, right, strict=True)
         yield pa.array([overlap(known(a.as_py()), known(b.as_py())) for a, b in pairs], pa.float64())

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.llm.common import fold, run_folder, staged, unused
+from tablefeed.llm.common import fold, held, run_folder, staged, unused
 from tablefeed.sources.tables import read_table
 
 WORD_BITS = 14
@@ -68,6 +68,7 @@ def index_vectors(seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per task: for every word row, the sum of its neighbours' random vectors."""
+    held(("quality",), dict)
     places, signs = index_vectors()
     sums = np.zeros(ROWS * DIMENSIONS)
     for batch in batches:
@@ -202,6 +203,7 @@ def quality_score(spark: SparkSession, text: str, model: QualityModel) -> Column
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held(("quality",), dict)
         for texts in batches:
             yield pa.array(shared.value.scores(texts.to_pylist()).astype(float), pa.float64())
 

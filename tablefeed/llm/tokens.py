@@ -10,15 +10,16 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from tablefeed.llm.common import held
+
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 WORD_END = "</w>"
-CACHED_CHUNKS = 700_000  # in each of two generations, about 120 MB
+CACHED_CHUNKS = 500_000  # in each of two generations, about 100 MB
 LONGEST_CACHED = 48
 GROUP_BYTES = 1 << 20
 RUNS = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+")
@@ -111,8 +112,7 @@ class ChunkEncoder:
                 yield b"".join(map(self.known.__getitem__, chunks))
 
 
-@lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> ChunkEncoder:
-    """One encoder per worker process and vocabulary."""
+    """The worker process's encoder for this vocabulary."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return ChunkEncoder(vocabulary)
+    return held(("encoder", hash(vocabulary)), lambda: ChunkEncoder(vocabulary))
