@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tablefeed.functions.timestamps import iso_instant
 
-HEADER = r"^<(0|[1-9][0-9]{0,2})>1$"
-TOKEN = r"^[!-~]+$"
-# Structured data: '-' or bracketed elements (a backslash escapes ']').
-SD = r"^(-|(?:\[(?:[^\]\\]|\\.)*\])+)"
-REST = r"(?s)^(-|(?:\[(?:[^\]\\]|\\.)*\])+)( .*)?$"
+HEADER = r"\A<(0|[1-9][0-9]{0,2})>1\z"
+TOKEN = r"\A[!-~]+\z"
+# Structured data: '-' or bracketed elements (a backslash escapes ']'). The loops
+# never give back what they matched, so long data needs no deep recursion.
+SD = r"(?s)\A(-|(?:\[(?:[^\]\\]|\\.)*+\])++)"
+REST = SD + r"( .*)?\z"
 TRAILING = " \r\n"
 
 

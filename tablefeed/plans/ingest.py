@@ -12,8 +12,9 @@ repaired by running the epoch again:
 4. Replace the epoch's partitions of the dead-letter and retry tables.
 5. Write the epoch's ledger rows last.
 
-Each write names its epoch partition, so a replayed epoch overwrites its
-own earlier rows and nothing else.
+Each write names its pipeline and epoch, so a replayed epoch overwrites its
+own earlier rows and nothing else. Only a target without these partitions is
+appended to.
 """
 
 from __future__ import annotations
@@ -29,10 +30,15 @@ from tablefeed.config import MAX_BYTES, Reason, Route
 from tablefeed.operators.ledger import commit_ledger
 from tablefeed.operators.routing import classify, route_outcomes
 from tablefeed.sinks.tables import (
+    EPOCH,
+    PIPELINE,
+    RUN_KEYS,
     create_table,
     is_retriable,
     overwrite_partition,
+    partition_clause,
     read_target_schema,
+    write_epoch,
 )
 from tablefeed.sources.tables import TargetSchema
 from tablefeed.workspace import Workspace
@@ -44,7 +50,10 @@ ROW = "row"
 class IngestTables:
     """Where one ingest pipeline writes.
 
-    ``target`` must exist before the first run. The dead-letter, retry and
+    ``target`` must exist before the first run, with or without the partitions
+    ``pipeline_id, epoch``. ``pipeline_id`` names this stream or batch run among
+    all that write to the same tables: runs with different ids never replace
+    each other's rows. The dead-letter, retry and
     ledger tables are created on first use with the columns of what is
     written; ``staging`` is a folder holding each epoch's classification.
     """
@@ -54,6 +63,7 @@ class IngestTables:
     retries: str
     ledger: str
     staging: str
+    pipeline_id: str
 
     @classmethod
     def in_workspace(cls, ws: Workspace, prefix: str = "") -> "IngestTables":
@@ -63,22 +73,23 @@ class IngestTables:
             retries=ws.table(f"{prefix}retries"),
             ledger=ws.table(f"{prefix}ledger"),
             staging=ws.path(f"{prefix}staging"),
+            pipeline_id=ws.run_id,
         )
 
 
 def _ensure(spark: SparkSession, table: str, df: DataFrame, location: str) -> None:
     if not spark.catalog.tableExists(table.replace("`", "")):
-        create_table(spark, table, df.drop("epoch").schema, location)
+        create_table(spark, table, df.drop(*RUN_KEYS).schema, location, RUN_KEYS)
 
 
 def _location(tables: IngestTables, name: str) -> str:
     return f"{tables.staging.rsplit('/', 1)[0]}/{name}"
 
 
-def _has_partition(spark: SparkSession, table: str, epoch: int) -> bool:
-    """Whether the catalog lists partition ``epoch`` of ``table`` (no Spark job)."""
+def _has_partition(spark: SparkSession, table: str, epoch: int, pipeline: str) -> bool:
+    """Whether the catalog lists the pipeline's ``epoch`` in ``table`` (no Spark job)."""
     try:
-        return bool(spark.sql(f"SHOW PARTITIONS {table} PARTITION (epoch = {int(epoch)})").collect())
+        return bool(spark.sql(f"SHOW PARTITIONS {table} {partition_clause(list(RUN_KEYS), epoch, pipeline)}").collect())
     except Exception:
         return True
 
@@ -147,7 +158,8 @@ def ingest_epoch(
         for c in routed.columns
         if c != ROW
     ]
-    stage_path = f"{tables.staging}/epoch={int(epoch)}"
+    pipeline = tables.pipeline_id
+    stage_path = f"{tables.staging}/{PIPELINE}={pipeline}/{EPOCH}={int(epoch)}"
     routed.select(*staged_cols, F.when(accepted, F.col(ROW)).alias(ROW)).write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     if atomic == "batch":
@@ -164,8 +176,8 @@ def ingest_epoch(
     # fix it, sends the survivors to retry.
     write_failed = False
     with ThreadPoolExecutor(max_workers=2) as pool:
-        target_job = pool.submit(overwrite_partition, staged.where(accepted).select(f"{ROW}.*"), tables.target, epoch)
-        dead_job = pool.submit(overwrite_partition, failures, tables.dead_letters, epoch)
+        target_job = pool.submit(write_epoch, staged.where(accepted).select(f"{ROW}.*"), tables.target, epoch, pipeline)
+        dead_job = pool.submit(overwrite_partition, failures, tables.dead_letters, epoch, pipeline)
         try:
             target_job.result()
         except Exception as e:
@@ -196,15 +208,39 @@ def ingest_epoch(
     else:
         retries = retry.select(*message_cols, "reason", F.lit(1).alias("attempt"))
     _ensure(spark, tables.retries, retries, _location(tables, "retries"))
-    if write_failed or _has_partition(spark, tables.retries, epoch):
+    if write_failed or _has_partition(spark, tables.retries, epoch, pipeline):
         # Written, or emptied when an earlier run of this epoch left retries.
-        overwrite_partition(retries, tables.retries, epoch)
+        overwrite_partition(retries, tables.retries, epoch, pipeline)
     if on_step:
         on_step("retries", epoch)
 
     ledger = commit_ledger(final, batch_key=batch_key, position=position)
     _ensure(spark, tables.ledger, ledger, _location(tables, "ledger"))
-    overwrite_partition(ledger, tables.ledger, epoch)
+    overwrite_partition(ledger, tables.ledger, epoch, pipeline)
     if on_step:
         on_step("ledger", epoch)
     return final.drop("content")
+
+
+def final_routes(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """Every message of all epochs ingested so far, with the route it took in the end.
+
+    Messages are staged before the target is written. Where that write failed,
+    the accepted messages of the epoch went to retry instead. Holds for
+    per-record routing; has the columns of the staged messages, ``pipeline_id``
+    and ``epoch``.
+    """
+    staged = spark.read.parquet(tables.staging)
+    failed = spark.table(tables.retries).where(F.col("reason") == Reason.TRANSIENT)
+    failed = failed.select(*RUN_KEYS).distinct().withColumn("_failed", F.lit(True))
+    retried = (F.col("route") == Route.SUCCESS) & F.coalesce("_failed", F.lit(False))
+    return (
+        staged.join(failed, list(RUN_KEYS), "left")
+        .withColumns(
+            {
+                "reason": F.when(retried, Reason.TRANSIENT).otherwise(F.col("reason")),
+                "route": F.when(retried, Route.RETRY).otherwise(F.col("route")),
+            }
+        )
+        .drop("_failed")
+    )

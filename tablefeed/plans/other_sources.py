@@ -11,7 +11,7 @@ from tablefeed.operators.convert import events_to_messages as _events_to_message
 from tablefeed.operators.routing import with_batch_no
 from tablefeed.operators.syslog import syslog_messages, syslog_to_rows
 from tablefeed.plans import inputs
-from tablefeed.plans.ingest import IngestTables, ingest_epoch
+from tablefeed.plans.ingest import IngestTables, final_routes, ingest_epoch
 from tablefeed.sinks.tables import create_target_table
 from tablefeed.sources.messages import files_as_messages
 from tablefeed.sources.tables import read_table
@@ -102,8 +102,7 @@ def syslog_ingest(spark: SparkSession, folder: str) -> DataFrame:
     tables = _prepare(spark, folder, "syslog_ingest")
     msgs, unparsed = syslog_inputs(spark, folder)
     ingest_epoch(msgs, tables, 0, upstream_rejects=unparsed)
-    staged = spark.read.parquet(f"{tables.staging}/epoch=0")
-    ok = staged.where(F.col("route") == Route.SUCCESS)
+    ok = final_routes(spark, tables).where(F.col("route") == Route.SUCCESS)
     return ok.select(F.col("record_id").alias("line_id"), "row.*")
 
 

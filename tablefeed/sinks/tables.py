@@ -1,6 +1,8 @@
 """Catalog tables written per epoch, so that replaying an epoch is harmless.
 
-Every output is partitioned by ``epoch``. A write names its partition in
+Every output is partitioned by ``epoch``, and those that several pipelines
+share by ``pipeline_id`` first, since each pipeline counts its own epochs. A
+write names its partition in
 ``INSERT OVERWRITE ... PARTITION (epoch = n)``: writing an epoch again
 replaces only that epoch's rows and never touches the others (a plain
 ``insertInto(overwrite=True)`` on a catalog table would drop every other
@@ -9,6 +11,7 @@ epoch).
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -18,6 +21,10 @@ from pyspark.sql import types as T
 from tablefeed.sources.tables import TargetSchema
 
 EPOCH = "epoch"
+PIPELINE = "pipeline_id"
+RUN_KEYS = (PIPELINE, EPOCH)
+# Starts with a letter, so that no reader takes it for a number or a date.
+PIPELINE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_.-]*")
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -36,7 +43,7 @@ def create_table(
     names = {f.name for f in fields}
     for p in partition_by:
         if p not in names:
-            fields.append(T.StructField(p, T.LongType()))
+            fields.append(T.StructField(p, T.StringType() if p == PIPELINE else T.LongType()))
     parts = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(T.StructType(fields))}) "
@@ -46,8 +53,8 @@ def create_table(
 
 
 def create_target_table(spark: SparkSession, name: str, target: TargetSchema, location: str) -> str:
-    """Create the target table with its columns plus the ``epoch`` partition."""
-    return create_table(spark, name, target.schema, location)
+    """Create the target table with its columns plus the partitions of ``RUN_KEYS``."""
+    return create_table(spark, name, target.schema, location, RUN_KEYS)
 
 
 def read_target_schema(spark: SparkSession, table: str) -> TargetSchema:
@@ -56,26 +63,57 @@ def read_target_schema(spark: SparkSession, table: str) -> TargetSchema:
     Raises ``AnalysisException`` when the table does not exist: that stops
     the job, since retrying cannot create it.
     """
-    schema = spark.table(table).schema
-    fields = [f for f in schema.fields if f.name != EPOCH]
+    runs = partition_keys(spark, table)
+    fields = [f for f in spark.table(table).schema.fields if f.name not in runs]
     return TargetSchema(table, T.StructType(fields))
 
 
-def overwrite_partition(df: DataFrame, table: str, epoch: int) -> None:
-    """Replace partition ``epoch`` of ``table`` with the rows of ``df``.
+def partition_keys(spark: SparkSession, table: str) -> list[str]:
+    """Which of ``RUN_KEYS`` the table is partitioned by."""
+    columns = spark.catalog.listColumns(table)
+    return [c.name for c in columns if c.isPartition and c.name in RUN_KEYS]
+
+
+def partition_clause(keys: list[str], epoch: int, pipeline: str) -> str:
+    """``PARTITION (...)`` naming one epoch of one pipeline."""
+    if not PIPELINE_NAME.fullmatch(pipeline):
+        raise ValueError(f"a pipeline id needs a letter, then letters, digits, '_', '.' or '-': {pipeline!r}")
+    values = {PIPELINE: f"'{pipeline}'", EPOCH: str(int(epoch))}
+    return f"PARTITION ({', '.join(f'`{k}` = {values[k]}' for k in keys)})"
+
+
+def write_epoch(df: DataFrame, table: str, epoch: int, pipeline: str) -> None:
+    """Write one epoch's rows to a target of either kind.
+
+    A table partitioned by ``epoch`` has that epoch replaced, so a replay leaves
+    no duplicates. Any other table is appended to, at-least-once: a replayed
+    epoch adds its rows again.
+    """
+    if EPOCH in partition_keys(df.sparkSession, table):
+        overwrite_partition(df, table, epoch, pipeline)
+    else:
+        append_table(df, table)
+
+
+def overwrite_partition(df: DataFrame, table: str, epoch: int, pipeline: str = "default") -> None:
+    """Replace one epoch of ``table`` with the rows of ``df``.
+
+    Where the table is partitioned by ``pipeline_id`` too, only that pipeline's
+    epoch is replaced.
 
     Columns are matched by name against the table's non-partition columns.
     An empty ``df`` still clears the partition, so a replay never leaves
     stale rows behind.
     """
     spark = df.sparkSession
-    cols = [f.name for f in spark.table(table).schema.fields if f.name != EPOCH]
+    keys = partition_keys(spark, table)
+    cols = [c for c in spark.table(table).columns if c not in keys]
     view = f"tf_epoch_{uuid.uuid4().hex}"
     df.select(*cols).createOrReplaceTempView(view)
     try:
         select = ", ".join(f"`{c}`" for c in cols)
         spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{EPOCH}` = {int(epoch)}) "
+            f"INSERT OVERWRITE TABLE {table} {partition_clause(keys, epoch, pipeline)} "
             f"SELECT {select} FROM `{view}`"
         )
     finally:

@@ -3,10 +3,10 @@
 Both logs arrive as one stream of events. Each micro-batch appends its new
 sends and reports to two state tables (partitioned by epoch) and decides
 again only the sends it touched: those it brought, and those its reports
-refer to. Their state is read back with a time bound, since a report comes
-within ``horizon_minutes`` of its send, so each micro-batch reads recent
-state, not the whole history. Every decision is written to a decisions
-table under the micro-batch's epoch, and the latest decision per send is
+refer to. A report may come at any time after its send, so their state is
+read back without a time bound; only the touched ids leave the state tables.
+Every decision is written to a decisions table under the micro-batch's
+epoch, and the latest decision per send is
 the current status. Every write replaces its own epoch partition, so a
 replayed micro-batch changes nothing.
 """
@@ -42,10 +42,9 @@ def send_events(sends: DataFrame, reports: DataFrame) -> DataFrame:
 class StreamingReconciler:
     """State tables and the per-micro-batch decision step."""
 
-    def __init__(self, spark: SparkSession, folder: str, database: str, like_sends: DataFrame, like_reports: DataFrame, ack_timeout: int = ACK_TIMEOUT_SECONDS, horizon_minutes: int = 60):
+    def __init__(self, spark: SparkSession, folder: str, database: str, like_sends: DataFrame, like_reports: DataFrame, ack_timeout: int = ACK_TIMEOUT_SECONDS):
         self.spark = spark
         self.ack_timeout = ack_timeout
-        self.horizon_minutes = horizon_minutes
         self.sends = f"`{database}`.`send_state`"
         self.reports = f"`{database}`.`report_state`"
         self.decisions = f"`{database}`.`send_decisions`"
@@ -60,14 +59,9 @@ class StreamingReconciler:
         new_reports = batch.where(~F.col("_is_send")).select(*REPORT_COLUMNS)
         overwrite_partition(new_sends, self.sends, epoch)
         overwrite_partition(new_reports, self.reports, epoch)
-        earliest = batch.agg(F.min(F.coalesce("sent_at", "acked_at"))).first()[0]
-        if earliest is None:
-            overwrite_partition(self.spark.table(self.decisions).where(F.lit(False)).drop("epoch"), self.decisions, epoch)
-            return
-        since = F.lit(earliest) - F.make_dt_interval(mins=F.lit(self.horizon_minutes))
         touched = batch.select("send_id").where(F.col("send_id").isNotNull()).distinct()
-        sends = self.spark.table(self.sends).where((F.col("epoch") <= epoch) & (F.col("sent_at") >= since))
-        reports = self.spark.table(self.reports).where((F.col("epoch") <= epoch) & (F.col("acked_at") >= since))
+        sends = self.spark.table(self.sends).where(F.col("epoch") <= epoch)
+        reports = self.spark.table(self.reports).where(F.col("epoch") <= epoch)
         sends = sends.join(touched, "send_id", "left_semi")
         reports = reports.join(touched, "send_id", "left_semi")
         decided = reconcile_acks(sends, reports, self.ack_timeout).select(*DECISION_COLUMNS)

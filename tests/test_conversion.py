@@ -119,3 +119,17 @@ def test_landing_folder_keeps_zero_byte_files(spark):
     assert got["b.txt"] == (0, bytearray())
     assert got["c.json"] == (50, None)
     assert got["a.json"] == (16, bytearray(files["a.json"]))
+
+
+def test_syslog_takes_long_structured_data_and_whole_tokens_only(spark):
+    from tablefeed.functions.syslog import parse_syslog
+
+    head = "<13>1 2026-03-01T00:00:00Z {} app 1 LOGIN "
+    data = '[id value="' + "x" * 500_000 + "\\]" * 150_000 + '"][b c="d"]'
+    # Made-up lines: very long data with many escapes, and a line break inside the host.
+    lines = [head.format("host") + data + " done", head.format("host\n") + "- done", head.format("host") + "-"]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string")
+    long, broken, short = [r.p for r in rows.select("n", parse_syslog("line").alias("p")).orderBy("n").collect()]
+    assert long.parsed and long.payload == "done"
+    assert not broken.parsed
+    assert short.parsed and short.payload is None

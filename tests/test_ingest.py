@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
@@ -10,6 +11,7 @@ from tablefeed.operators.routing import with_batch_no
 from tablefeed.plans import feed_ingest, feed_reports, inputs
 from tablefeed.plans.ingest import IngestTables, ingest_epoch
 from tablefeed.sinks.tables import create_target_table
+from tablefeed.sources.messages import read_messages
 from tablefeed.workspace import Workspace
 
 
@@ -111,16 +113,16 @@ def test_transient_write_failure_routes_to_retry(spark, small, monkeypatch):
     tables = IngestTables.in_workspace(ws)
     create_target_table(spark, tables.target, inputs.target(spark, small), ws.path("security_events"))
     msgs = with_batch_no(inputs.feed(spark, small), "lane_offset")
-    real = ingest_module.overwrite_partition
+    real = ingest_module.write_epoch
 
-    def flaky(df, table, epoch):
+    def flaky(df, table, *run):
         if table == tables.target:
             raise RuntimeError("connection reset while writing")
-        return real(df, table, epoch)
+        return real(df, table, *run)
 
-    monkeypatch.setattr(ingest_module, "overwrite_partition", flaky)
+    monkeypatch.setattr(ingest_module, "write_epoch", flaky)
     routed = ingest_epoch(msgs, tables, 0).collect()
-    monkeypatch.setattr(ingest_module, "overwrite_partition", real)
+    monkeypatch.setattr(ingest_module, "write_epoch", real)
 
     feed = spark.read.parquet(f"{small}/feed_messages.parquet").collect()
     ok = sum(1 for r in feed if bf.reason(r.size, r.content) == "ok")
@@ -171,16 +173,78 @@ def test_transient_failure_in_atomic_mode(spark, small, monkeypatch):
     tables = IngestTables.in_workspace(ws)
     create_target_table(spark, tables.target, inputs.target(spark, small), ws.path("security_events"))
     msgs = with_batch_no(inputs.feed(spark, small), "lane_offset")
-    real = ingest_module.overwrite_partition
+    real = ingest_module.write_epoch
 
-    def flaky(df, table, epoch):
+    def flaky(df, table, *run):
         if table == tables.target:
             raise RuntimeError("connection reset while writing")
-        return real(df, table, epoch)
+        return real(df, table, *run)
 
-    monkeypatch.setattr(ingest_module, "overwrite_partition", flaky)
+    monkeypatch.setattr(ingest_module, "write_epoch", flaky)
     routed = Counter((r.route, r.reason) for r in ingest_epoch(msgs, tables, 0, atomic="batch").collect())
     clean = Counter((r.route, r.reason) for r in feed_ingest.ingest_feed_atomic(spark, small).collect())
     assert routed[("retry", "transient")] == clean[("success", "ok")]
     assert routed[("failure", "batch_rejected")] == clean[("failure", "batch_rejected")]
     assert spark.table(tables.retries).count() == clean[("success", "ok")]
+
+
+def _feed_run(spark, small, label):
+    ws = Workspace(spark, label)
+    tables = IngestTables.in_workspace(ws)
+    return ws, tables, with_batch_no(inputs.feed(spark, small), "lane_offset")
+
+
+def test_runs_with_their_own_ids_keep_each_others_rows(spark, small):
+    from dataclasses import replace
+
+    ws, tables, msgs = _feed_run(spark, small, "test_pipelines")
+    create_target_table(spark, tables.target, inputs.target(spark, small), ws.path("security_events"))
+    first, second = (replace(tables, pipeline_id=f"day-{n}") for n in (1, 2))
+    ok = sum(r.route == "success" for r in ingest_epoch(msgs, first, 0).collect())
+    ingest_epoch(msgs, second, 0)
+    assert spark.table(tables.target).count() == spark.table(tables.ledger).agg(F.sum("n_sent")).first()[0] == 2 * ok
+    ingest_epoch(msgs, second, 0)
+    held = {r.pipeline_id: r["count"] for r in spark.table(tables.target).groupBy("pipeline_id").count().collect()}
+    assert held == {"day-1": ok, "day-2": ok}
+    with pytest.raises(ValueError):
+        ingest_epoch(msgs, replace(tables, pipeline_id="2026-03-01"), 0)
+
+
+def test_target_without_partitions_is_appended_to(spark, small):
+    ws, tables, msgs = _feed_run(spark, small, "test_plain_target")
+    spark.sql(
+        f"CREATE TABLE {tables.target} (asset_id STRING, event_type STRING, severity STRING, payload STRING, "
+        f"event_time TIMESTAMP) USING parquet LOCATION '{ws.path('plain')}'"
+    )
+    ok = sum(r.route == "success" for r in ingest_epoch(msgs, tables, 0).collect())
+    ingest_epoch(msgs, tables, 1)
+    assert ok > 0 and spark.table(tables.target).count() == 2 * ok
+
+
+def test_streams_with_their_own_checkpoints_share_a_target(spark, small, monkeypatch):
+    import tablefeed.plans.ingest as ingest_module
+    from tablefeed.plans.ingest import final_routes
+    from tablefeed.streaming.ingest_stream import ingest_stream
+    from tablefeed.streaming.sources import land_as_files, parquet_stream
+
+    ws, tables, _ = _feed_run(spark, small, "test_two_streams")
+    create_target_table(spark, tables.target, inputs.target(spark, small), ws.path("security_events"))
+    feed = spark.read.parquet(f"{small}/feed_messages.parquet")
+    landing = land_as_files(feed, ws.path("landing"), 500, order_by=["arrived_at", "lane", "lane_offset"])
+    real, writes = ingest_module.write_epoch, []
+
+    def fails_once(df, table, *run):
+        writes.append(run)
+        if len(writes) == 1:
+            raise RuntimeError("connection reset while writing")
+        return real(df, table, *run)
+
+    monkeypatch.setattr(ingest_module, "write_epoch", fails_once)
+    for name in ("one", "two"):
+        msgs = with_batch_no(read_messages(parquet_stream(spark, landing, feed, 500, 500), keep=inputs.FEED_COLUMNS, size_col="size"), "lane_offset")
+        ingest_stream(msgs, tables, ws.path(f"checkpoint-{name}")).awaitTermination()
+    ok = sum(bf.reason(r.size, r.content) == "ok" for r in feed.collect())
+    routes = Counter(r.route for r in final_routes(spark, tables).collect())
+    retried = spark.table(tables.retries).count()
+    assert 0 < retried <= ok and routes["retry"] == retried
+    assert spark.table(tables.target).count() == routes["success"] == 2 * ok - retried

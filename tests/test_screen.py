@@ -7,17 +7,17 @@ from tablefeed.operators.screen import screen_messages, size_guard
 
 # Cases of the shape check, made up for the test: text and whether it looks like JSON.
 SHAPE_CASES = [
-    ('{"key": "value"}', True),
-    ("[1, 2, 3]", True),
-    ('  { "padded": true }  \n', True),
-    ('{"outer": {"inner": [1,2]}}', True),
+    ('{"port":8443}', True),
+    ('["up", "down"]', True),
+    ('\t\n {"zone": null}\r\n\t', True),
+    ('{"rack": {"slots": [{"id": 9}]}}', True),
     (None, False),
     ("", False),
-    ("   \n\t  ", False),
-    ("<root><value>42</value></root>", False),
-    ("name,age\nAlice,30", False),
-    ("just a string", False),
-    ('{"key": "value"]', False),
+    ("\r\n \t\t", False),
+    ("<alarm level='3'/>", False),
+    ("host;load\nweb-7;0.93", False),
+    ("fan speed nominal", False),
+    ('["open"}', False),
     ("{}", True),
     ("[]", True),
     ("{oops}", True),
