@@ -10,12 +10,10 @@ into parts of bounded size, and documents pass through one automaton per part.
 
 from __future__ import annotations
 
-import hashlib
 import re
 import uuid
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,16 +190,6 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
     return docs, names
 
 
-def _merged(spans: list) -> list[tuple[int, int]]:
-    joined: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if joined and joined[-1][1] >= start:
-            joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
-        else:
-            joined.append((start, end))
-    return joined
-
-
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
@@ -223,25 +211,36 @@ def remove_benchmark(
     All columns stay as they are, except ``text`` and, where present, ``n_chars``
     of the documents that lose a passage. Null and empty texts are kept.
     """
-    found, names = benchmark_hits(docs, benchmark, window=window)
-    spans = F.flatten(F.array(*[F.col(f"{n}.spans") for n in names]))
-
-    @F.arrow_udf("struct<text:string,coverage:double>")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept, coverage = [], []
-        for text, ranges in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            ranges = _merged([(r["start"], r["end"]) for r in ranges or []])
-            hit = sum(end - start for start, end in ranges)
-            coverage.append(hit / len(words_of(text)) if hit else 0.0)
-            kept.append(without_words(text, ranges) if hit else text)
-        return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(coverage, pa.float64())], ["text", "coverage"])
-
-    result = unused(found, "cut")[0]
-    kept = found.withColumn(result, cut("text", spans)).where(F.col(f"{result}.coverage") <= most_coverage)
-    changes = {"text": F.col(f"{result}.text")}
+
+    def cutter(items: list[tuple[int | None, str]]):
+        shared, key = docs.sparkSession.sparkContext.broadcast(items), uuid.uuid4().hex
+
+        def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            automaton = held(("automaton", key), lambda: SuffixAutomaton(shared.value, window))
+            for texts in batches:
+                kept, coverage = [], []
+                for text in texts:
+                    text = text.as_py()
+                    words = words_of(text)
+                    spans, _ = automaton.find(words)
+                    coverage.append(sum(end - start for start, end in spans) / max(len(words), 1))
+                    kept.append(without_words(text, spans) if spans else text)
+                columns = [pa.array(kept, pa.string()), pa.array(coverage, pa.float64())]
+                yield pa.StructArray.from_arrays(columns, ["text", "coverage"])
+
+        return F.arrow_udf(cut, "struct<text:string,coverage:double>")
+
+    result, text, coverage = unused(docs, "cut", "cut_text", "coverage")
+    kept = docs.withColumns({text: F.col("text"), coverage: F.lit(0.0)})
+    for part in benchmark_parts(benchmark):
+        kept = kept.withColumn(result, cutter(part)(text)).withColumns(
+            {text: F.col(f"{result}.text"), coverage: F.col(coverage) + F.col(f"{result}.coverage")}
+        )
+    kept = kept.where(F.col(coverage) <= most_coverage)
+    changes = {"text": F.col(text)}
     if "n_chars" in docs.columns:
-        changed = F.col(f"{result}.coverage") > 0
-        changes["n_chars"] = F.when(changed, F.length(f"{result}.text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+        length = F.when(F.col(coverage) > 0, F.length(text)).otherwise(F.col("n_chars"))
+        changes["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
     return kept.withColumns(changes).select(*docs.columns)
 
 
@@ -250,21 +249,23 @@ def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found, names = benchmark_hits(docs, read_table(spark, folder, "benchmark"))
 
-    @F.arrow_udf("struct<n_hit:bigint,n_items:bigint,items_sha256:string>")
-    def digest(spans: pa.Array, items: pa.Array) -> pa.Array:
-        hit = [sum(b - a for a, b in _merged([(r["start"], r["end"]) for r in row])) for row in spans.to_pylist()]
-        ids = [sorted(set(row)) for row in items.to_pylist()]
-        sums = [hashlib.sha256(",".join(row).encode()).hexdigest() for row in ids]
-        arrays = [pa.array(hit, pa.int64()), pa.array(np.array(list(map(len, ids)), np.int64)), pa.array(sums, pa.string())]
-        return pa.StructArray.from_arrays(arrays, ["n_hit", "n_items", "items_sha256"])
-
-    every = [F.flatten(F.array(*[F.col(f"{n}.{part}") for n in names])) for part in ("spans", "items")]
-    found = found.withColumn("found", digest(*every))
+    spans, items = (F.flatten(F.array(*[F.col(f"{n}.{part}") for n in names])) for part in ("spans", "items"))
+    # Parts of the benchmark can hit the same words; those count once.
+    start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("bigint").alias("hit"))
+    counted = F.aggregate(
+        F.array_sort(spans),
+        start,
+        lambda done, span: F.struct(
+            F.greatest(done["end"], span["end"]).alias("end"),
+            (done["hit"] + F.greatest(span["end"] - F.greatest(done["end"], span["start"]), F.lit(0))).alias("hit"),
+        ),
+    )
+    found = found.withColumns({"hit": counted["hit"], "items": F.array_sort(F.array_distinct(items))})
     return found.select(
         "doc_id",
         F.col(f"{names[0]}.n_words").alias("n_words"),
-        "found.n_hit",
-        "found.n_items",
-        "found.items_sha256",
-        (F.col("found.n_hit") > 0).alias("contaminated"),
+        F.col("hit").alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("hit") > 0).alias("contaminated"),
     )
