@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tablefeed.functions.timestamps import iso_instant
 
 JSON_WHITESPACE = " \t\n\r"
+# How Spark writes a double.
+ROUNDED_NUMBER = r"\A-?(\d+\.\d+(E-?\d+)?|Infinity)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -73,8 +75,18 @@ class StrictJson:
         return v.isNull() | F.is_variant_null(v)
 
     def field_as_text(self, key: str) -> Column:
-        """A string's unescaped text, or the JSON text of any other value."""
-        return F.variant_get(self.parsed, _path(key), "string")
+        """A string's unescaped text, or the JSON text of any other value.
+
+        Numbers of more than 38 digits pass through a double in the parsed
+        value; their text is read again from the body. Numbers beyond the range
+        of a double, such as ``1e400``, have no exact form in Spark and give
+        ``Infinity``.
+        """
+        text = F.variant_get(self.parsed, _path(key), "string")
+        rounded = text.rlike(ROUNDED_NUMBER) & (self.field_type(key) == "DOUBLE")
+        name = key.replace("`", "``")
+        exact = F.from_json(self.body, f"`{name}` string").getField(key)
+        return F.when(rounded, exact).otherwise(text)
 
     def field_type(self, key: str) -> Column:
         """Spark's name for the JSON type under a key (STRING, BIGINT, OBJECT<...>)."""

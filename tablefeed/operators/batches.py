@@ -74,4 +74,4 @@ def assign_batches(
     elif lane != "lane":
         msgs = msgs.withColumn("lane", F.col(lane))
     numbered = dense_positions(msgs, order_by, lane="lane")
-    return numbered.withColumn("batch_no", F.floor(F.col("seq") / F.lit(batch_size)).cast("bigint"))
+    return numbered.withColumn("batch_no", F.expr(f"seq div {int(batch_size)}"))

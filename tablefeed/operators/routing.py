@@ -19,20 +19,19 @@ from tablefeed.operators.screen import screen_reason_of
 from tablefeed.sources.tables import TargetSchema
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch DataFrame over at least ``min_partitions`` tasks.
+PARSE_PARTITIONS = "spark.tablefeed.parsePartitions"
 
-    Parsing JSON is CPU-bound, and a small input (one file, one row group)
-    would otherwise be parsed by one task while the other cores idle. Large
-    inputs already have many more splits than cores and pass through
-    without a shuffle; streams are left alone.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a batch DataFrame out to ``spark.tablefeed.parsePartitions`` tasks, if that is set.
+
+    Parsing JSON is CPU-bound, and a file with a single row group is parsed by
+    one task while the other cores idle. The setting helps such inputs, at the
+    price of shuffling the messages. It is off by default: tables of many files
+    have splits enough.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df if df.isStreaming or not partitions else df.repartition(int(partitions))
 
 
 def classify(
@@ -59,7 +58,7 @@ def classify(
 
 def with_batch_no(msgs: DataFrame, position: str = "lane_offset", batch_size: int = BATCH_SIZE) -> DataFrame:
     """``batch_no = position div batch_size`` for sources with dense positions."""
-    return msgs.withColumn("batch_no", F.floor(F.col(position) / F.lit(batch_size)).cast("bigint"))
+    return msgs.withColumn("batch_no", F.expr(f"`{position}` div {int(batch_size)}"))
 
 
 def route_outcomes(classified: DataFrame, atomic: str = "record", batch_key: tuple[str, ...] = ("lane", "batch_no")) -> DataFrame:
@@ -98,7 +97,7 @@ def route_outcomes(classified: DataFrame, atomic: str = "record", batch_key: tup
     return out.withColumn("route", route)
 
 
-def route_by_status(screened: DataFrame, batch_status: DataFrame, batch_key: tuple[str, ...] = ("lane", "batch_no")) -> DataFrame:
+def route_by_status(screened: DataFrame, batch_status: DataFrame, batch_key: tuple[str, ...] = ("lane", "batch_no"), carry: tuple[str, ...] = ()) -> DataFrame:
     """Route screened messages by their batch's send status.
 
     ``batch_status`` has the batch key, ``status`` (acked, rejected,
@@ -110,12 +109,13 @@ def route_by_status(screened: DataFrame, batch_status: DataFrame, batch_key: tup
     whose confirmation came after the bound.
 
     Whether a batch has survivors is a partial aggregate per batch; the
-    per-batch facts are joined to the messages once.
+    per-batch facts are joined to the messages once. Columns of
+    ``batch_status`` named in ``carry`` come along.
     """
     key = list(batch_key)
     per_batch = screened.groupBy(*key).agg(F.max((F.col("reason") == Reason.OK).cast("int")).alias("_has_survivor"))
-    facts = per_batch.join(batch_status.select(*key, "status", "late"), key, "left")
-    facts = facts.select(*[F.col(c).alias(f"_b_{c}") for c in key], "_has_survivor", "status", "late")
+    facts = per_batch.join(batch_status.select(*key, "status", "late", *carry), key, "left")
+    facts = facts.select(*[F.col(c).alias(f"_b_{c}") for c in key], "_has_survivor", "status", "late", *carry)
     on = [screened[c].eqNullSafe(facts[f"_b_{c}"]) for c in key]
     j = screened.join(facts, on, "left").drop(*[f"_b_{c}" for c in key])
     survivor = F.col("reason") == Reason.OK

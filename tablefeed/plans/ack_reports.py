@@ -140,7 +140,9 @@ def _write_table(ws: Workspace, name: str, df: DataFrame, epoch: int = 0) -> str
 def ingest_routed_by_acks(spark: SparkSession, folder: str) -> DataFrame:
     """Route by confirmations; write retries and dead letters as tables."""
     ws = Workspace(spark, "routed_by_acks")
-    routed = _stage(feed_routed_by_acks(spark, folder), ws, "routed")
+    routed = feed_routed_by_acks(spark, folder)
+    kept_bytes = F.when(F.col("route") != Route.SUCCESS, F.col("content"))
+    routed = _stage(routed.withColumn("content", kept_bytes), ws, "routed")
     keep = ["record_id", "lane", "lane_offset", "batch_no", "reason", "size", "content", "attributes"]
     _write_table(ws, "dead_letters", routed.where(F.col("route") == Route.FAILURE).select(*keep))
     _write_table(
@@ -176,11 +178,8 @@ def time_to_visible(spark: SparkSession, folder: str) -> DataFrame:
     """P50 and P95 of arrival-to-confirmation time of accepted messages."""
     sends, acks = _logs(spark, folder)
     deciding = ack_ops.deciding_sends(ack_ops.reconcile_acks(sends, acks))
-    routed = route_by_status(_screened_feed(spark, folder), deciding)
-    ok = routed.where(F.col("route") == Route.SUCCESS).join(
-        deciding.where(F.col("first_report_at").isNotNull()).select("lane", "batch_no", "first_report_at"),
-        ["lane", "batch_no"],
-    )
+    routed = route_by_status(_screened_feed(spark, folder), deciding, carry=("first_report_at",))
+    ok = routed.where((F.col("route") == Route.SUCCESS) & F.col("first_report_at").isNotNull())
     vis = ok.withColumn("visible_s", seconds_between("first_report_at", "arrived_at"))
     q = exact_quantiles(vis, [], "visible_s", {"p50_s": 0.5, "p95_s": 0.95}, {"max_s": F.max("visible_s")})
     return q.select(F.col("n").alias("n_messages"), "p50_s", "p95_s", "max_s")

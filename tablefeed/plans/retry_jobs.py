@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.config import Reason
+from tablefeed.config import ACK_TIMEOUT_SECONDS, Reason
 from tablefeed.operators import redrive as rd
-from tablefeed.operators.routing import with_batch_no
+from tablefeed.operators.routing import classify, with_batch_no
 from tablefeed.plans import inputs
 from tablefeed.plans.ingest import IngestTables, ingest_epoch
-from tablefeed.sinks.tables import create_target_table
+from tablefeed.sinks.tables import RUN_KEYS, create_table, create_target_table, write_epoch
 from tablefeed.sources.tables import read_table
 from tablefeed.workspace import Workspace
 
 MAX_ATTEMPTS = 5
+# States of a record that is fed back, besides the outcomes of a re-drive.
+OPEN, LANDED, FAILED = "open", "landed", "failed"
 
 
 def redrive(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -27,7 +29,8 @@ def redrive(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPTS)
 
 def retry_backlog_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Backlog size and age per reason and current attempt."""
-    latest = rd.latest_attempts(read_table(spark, folder, "retry_backlog"))
+    backlog = read_table(spark, folder, "retry_backlog").select("record_id", "attempt", "reason", "routed_at", "size")
+    latest = rd.latest_attempts(backlog)
     return latest.groupBy("reason", "attempt").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.coalesce(F.sum(F.coalesce(F.col("size"), F.lit(0))), F.lit(0)).cast("bigint").alias("n_bytes"),
@@ -73,53 +76,94 @@ def ingest_with_redrive(spark: SparkSession, folder: str, max_attempts: int = MA
     return routed.select("record_id", F.col("attempt").cast("int"), "route", "reason")
 
 
+def sink_answers(sends: DataFrame, timeout_seconds: int = ACK_TIMEOUT_SECONDS) -> DataFrame:
+    """``record_id, attempt, state, reason``: what each logged send of a single message came to.
+
+    An answer counts until ``timeout_seconds`` after the send. Later, or
+    without one, the message stays ``open`` for a retry, except that a late
+    confirmation shows it to be in the target already. Repeated rows count once.
+    """
+    in_time = F.coalesce(F.col("answered_at") <= F.col("sent_at") + F.make_dt_interval(secs=F.lit(timeout_seconds)), F.lit(False))
+    confirmed = F.col("error_kind").isNull() & F.col("answered_at").isNotNull()
+    rejected = F.col("error_kind") == "non_retriable"
+    state = (
+        F.when(in_time & confirmed, LANDED)
+        .when(in_time & rejected, FAILED)
+        .when(confirmed, rd.ALREADY_COMMITTED)
+        .otherwise(OPEN)
+    )
+    reason = (
+        F.when(~in_time, Reason.ACK_TIMEOUT)
+        .when(confirmed, Reason.OK)
+        .when(rejected, Reason.BATCH_REJECTED)
+        .otherwise(Reason.TRANSIENT)
+    )
+    return sends.select("record_id", "attempt", state.alias("state"), reason.alias("reason")).distinct()
+
 
 def redrive_until_settled(spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Feed retry messages back, round after round, until each one settles.
 
-    Each round re-drives the records still waiting: already-landed ones are
-    skipped, exhausted ones fail, the rest are ingested as one epoch. A
-    record lands (success), fails (its reason), or, when the write fails with
-    a retriable error, waits for the next round with its attempt raised.
-    The loop ends when nothing waits or every record has used its attempts.
-    Returns one row per backlog record: ``record_id``, ``attempt`` (the last
-    one made), ``outcome`` (landed, failed, retries_exhausted or
-    already_committed), ``reason`` and ``rounds``.
+    Records that already landed or have used up their attempts are settled at
+    once. Every round then tries each open record at its next attempt: a body
+    that fails the ingest's checks fails for good, and the sink's answer in
+    ``redrive_sends`` decides on the others. A record that is to be retried
+    after ``max_attempts`` is exhausted.
+
+    Landed records are appended to the target. Failed and exhausted ones go to
+    the dead letters with their bytes. Returns one row per record: ``record_id,
+    state, reason, last_attempt, rounds``.
+
+    Bodies are checked once, before the first round; the rounds only carry ids.
     """
     ws = Workspace(spark, "redrive_until_settled")
-    tables = IngestTables.in_workspace(ws)
-    create_target_table(spark, tables.target, inputs.target(spark, folder), ws.path("security_events"))
-    committed = read_table(spark, folder, "committed_records")
-    waiting = read_table(spark, folder, "retry_backlog")
-    cols = ["record_id", "attempt", "lane", "lane_offset", "batch_no", "content", "size"]
-    settled = []
-    for round_no in range(1, max_attempts + 2):
-        decided = rd.redrive(waiting, committed, max_attempts)
-        decided = with_batch_no(decided.withColumn("lane_offset", F.col("source_offset")), "lane_offset")
-        decided = decided.withColumn("attempt", F.col("next_attempt"))
-        path = ws.path(f"round_{round_no}")
-        decided.select(*cols, "outcome", "source_offset", "reason", "routed_at").write.mode("overwrite").parquet(path)
-        decided = spark.read.parquet(path)
-        skipped = decided.where(F.col("outcome") != rd.REQUEUED).select(
-            "record_id", (F.col("attempt") - 1).alias("attempt"), F.col("outcome"), F.lit(None).cast("string").alias("reason"), F.lit(round_no).alias("rounds")
-        )
-        requeued = decided.where(F.col("outcome") == rd.REQUEUED)
-        routed = ingest_epoch(requeued.select(*cols), tables, round_no, batch_key=("attempt", "lane", "batch_no"))
-        outcome = F.when(F.col("route") == "success", "landed").when(F.col("route") == "failure", "failed")
-        done = routed.where(F.col("route") != "retry").select(
-            "record_id", "attempt", outcome.alias("outcome"), "reason", F.lit(round_no).alias("rounds")
+    target = inputs.target(spark, folder)
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(ws.path(name))
+        return spark.read.schema(df.schema).parquet(ws.path(name))
+
+    backlog, committed = read_table(spark, folder, "retry_backlog"), read_table(spark, folder, "committed_records")
+    decided = rd.redrive(backlog, committed, max_attempts).withColumnRenamed("reason", "backlog_reason")
+    columns = ["record_id", "attempt", "next_attempt", "outcome", "backlog_reason", "size", "content"]
+    records = staged(classify(decided.select(*columns), target), "records")
+    answers = staged(sink_answers(read_table(spark, folder, "redrive_sends")), "answers")
+
+    held_out = records.where(F.col("outcome") != rd.REQUEUED)
+    settled = held_out.select(
+        "record_id", F.col("outcome").alias("state"), F.col("backlog_reason").alias("reason"), "attempt", F.lit(0).alias("rounds")
+    )
+    waiting = records.where(F.col("outcome") == rd.REQUEUED).select(
+        "record_id", F.col("next_attempt").alias("attempt"), F.col("reason").alias("checked")
+    )
+    rounds = 0
+    while not waiting.isEmpty():
+        rounds += 1
+        passed = F.col("checked") == Reason.OK
+        answered = F.coalesce("state", F.lit(OPEN))
+        exhausted = (answered == OPEN) & (F.col("attempt") >= max_attempts)
+        tried = waiting.join(answers, ["record_id", "attempt"], "left").select(
+            "record_id",
+            F.when(~passed, FAILED).when(exhausted, rd.RETRIES_EXHAUSTED).otherwise(answered).alias("state"),
+            F.when(~passed, F.col("checked")).otherwise(F.coalesce("reason", F.lit(Reason.ACK_TIMEOUT))).alias("reason"),
+            "attempt",
+            F.lit(rounds).alias("rounds"),
         )
-        settled += [skipped, done]
-        again = routed.where(F.col("route") == "retry").select("record_id")
-        waiting = requeued.join(again, "record_id", "left_semi").select(
-            "record_id", "lane", "source_offset", "attempt", "reason", "routed_at", "size", "content"
+        tried = staged(tried, f"round_{rounds}")
+        settled = settled.unionByName(tried.where(F.col("state") != OPEN))
+        waiting = tried.where(F.col("state") == OPEN).select(
+            "record_id", (F.col("attempt") + 1).alias("attempt"), F.lit(Reason.OK).alias("checked")
         )
-        if waiting.isEmpty():
-            break
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out.withColumn("attempt", F.col("attempt").cast("int"))
+
+    settled = staged(settled.withColumn("attempt", F.col("attempt").cast("int")), "settled")
+    events = create_target_table(spark, ws.table("security_events"), target, ws.path("security_events"))
+    landed = records.join(settled.where(F.col("state") == LANDED), "record_id", "left_semi")
+    write_epoch(landed.select(*target.columns), events, 0, ws.run_id)
+    lost = settled.where(F.col("state").isin(FAILED, rd.RETRIES_EXHAUSTED)).select("record_id", "state", "reason", "attempt")
+    letters = records.select("record_id", "size", "content").join(lost, "record_id")
+    dead_letters = create_table(spark, ws.table("dead_letters"), letters.schema, ws.path("dead_letters"), RUN_KEYS)
+    write_epoch(letters, dead_letters, 0, ws.run_id)
+    return settled.select("record_id", "state", "reason", F.col("attempt").alias("last_attempt"), "rounds")
 
 
 # DuckDB SQL stating what some of these jobs return, over the tables as views.

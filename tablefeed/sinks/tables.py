@@ -23,6 +23,7 @@ from tablefeed.sources.tables import TargetSchema
 EPOCH = "epoch"
 PIPELINE = "pipeline_id"
 RUN_KEYS = (PIPELINE, EPOCH)
+REQUIRED = "tablefeed.required"
 # Starts with a letter, so that no reader takes it for a number or a date.
 PIPELINE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_.-]*")
 
@@ -37,8 +38,13 @@ def create_table(
     schema: T.StructType,
     location: str,
     partition_by: tuple[str, ...] = (EPOCH,),
+    required: tuple[str, ...] = (),
 ) -> str:
-    """Create a Parquet table at ``location`` if it does not exist yet."""
+    """Create a Parquet table at ``location`` if it does not exist yet.
+
+    Spark's catalog does not keep NOT NULL for Parquet tables, so ``required``
+    columns are listed in a table property, which ``read_target_schema`` reads.
+    """
     fields = list(schema.fields)
     names = {f.name for f in fields}
     for p in partition_by:
@@ -47,14 +53,14 @@ def create_table(
     parts = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(T.StructType(fields))}) "
-        f"USING parquet {parts} LOCATION '{location}'"
+        f"USING parquet {parts} LOCATION '{location}' TBLPROPERTIES ('{REQUIRED}' = '{','.join(required)}')"
     )
     return name
 
 
 def create_target_table(spark: SparkSession, name: str, target: TargetSchema, location: str) -> str:
     """Create the target table with its columns plus the partitions of ``RUN_KEYS``."""
-    return create_table(spark, name, target.schema, location, RUN_KEYS)
+    return create_table(spark, name, target.schema, location, RUN_KEYS, tuple(target.non_nullable))
 
 
 def read_target_schema(spark: SparkSession, table: str) -> TargetSchema:
@@ -64,7 +70,13 @@ def read_target_schema(spark: SparkSession, table: str) -> TargetSchema:
     the job, since retrying cannot create it.
     """
     runs = partition_keys(spark, table)
-    fields = [f for f in spark.table(table).schema.fields if f.name not in runs]
+    properties = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    required = properties.get(REQUIRED, "").split(",")
+    fields = [
+        T.StructField(f.name, f.dataType, f.nullable and f.name not in required)
+        for f in spark.table(table).schema.fields
+        if f.name not in runs
+    ]
     return TargetSchema(table, T.StructType(fields))
 
 
@@ -161,5 +173,7 @@ def is_retriable(error: BaseException) -> bool:
     """
     if isinstance(error, AnalysisException):
         return False
+    # A stopped stream reports the error of its micro-batch as text.
     text = str(error)
-    return not any(s in text for s in ("AccessControlException", "Permission denied", "PERMISSION_DENIED"))
+    lasting = ("AnalysisException", "AccessControlException", "Permission denied", "PERMISSION_DENIED")
+    return not any(s in text for s in lasting)

@@ -111,8 +111,8 @@ def test_stream_reconcile_equals_batch(spark, medium):
     from tablefeed.plans import stream_jobs
 
     batch = sorted(ack_reports.reconcile_acks(spark, medium).collect())
-    stream = sorted(stream_jobs.stream_reconcile_acks(spark, medium).collect())
+    stream = sorted(stream_jobs.stream_reconcile_acks(spark, medium, 50).collect())
     assert batch == stream
     assert sorted(ack_reports.open_error_per_lane(spark, medium).collect()) == sorted(
-        stream_jobs.stream_open_error(spark, medium).collect()
+        stream_jobs.stream_open_error(spark, medium, 50).collect()
     )

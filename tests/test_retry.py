@@ -26,10 +26,40 @@ def test_redrive_rules(spark):
 
 
 def test_redrive_until_settled_accounts_for_every_record(spark, small):
-    out = retry_jobs.redrive_until_settled(spark, small).collect()
-    ids = spark.read.parquet(f"{small}/retry_backlog.parquet").select("record_id").distinct().count()
-    assert len(out) == ids == len({r.record_id for r in out})
-    assert set(Counter(r.outcome for r in out)) <= {"landed", "failed", "retries_exhausted", "already_committed"}
+    import bruteforce as bf
+
+    read = lambda name: spark.read.parquet(f"{small}/{name}.parquet").collect()
+    landed = {r.record_id for r in read("committed_records")}
+    sends = {(r.record_id, r.attempt): r for r in read("redrive_sends")}
+    latest = {}
+    for r in read("retry_backlog"):
+        if r.record_id not in latest or r.attempt > latest[r.record_id].attempt:
+            latest[r.record_id] = r
+    want = set()
+    for rid, r in latest.items():
+        attempt, rounds, reason = r.attempt, 0, r.reason
+        state = "already_committed" if rid in landed else "retries_exhausted" if attempt >= 5 else None
+        while state is None:
+            attempt, rounds, reason = attempt + 1, rounds + 1, bf.reason(r.size, r.content)
+            if reason != "ok":
+                state = "failed"
+                break
+            send = sends.get((rid, attempt))
+            waited = (send.answered_at - send.sent_at).total_seconds() if send and send.answered_at else None
+            if waited is None or waited > 30:
+                reason = "ack_timeout"
+                state = "already_committed" if waited and send.error_kind is None else None
+            elif send.error_kind is None:
+                state = "landed"
+            elif send.error_kind == "non_retriable":
+                state, reason = "failed", "batch_rejected"
+            else:
+                reason = "transient"
+            if state is None and attempt >= 5:
+                state = "retries_exhausted"
+        want.add((rid, state, reason, attempt, rounds))
+    out = [tuple(r) for r in retry_jobs.redrive_until_settled(spark, small).collect()]
+    assert len(out) == len(want) and set(out) == want
 
 
 def test_ingest_with_redrive_skips_landed(spark, small):

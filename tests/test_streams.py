@@ -1,18 +1,22 @@
 """Streams give the same results as the batch jobs."""
 
 from collections import Counter
+from datetime import timedelta
+
+import pytest
 
 from tablefeed.plans import feed_ingest, feed_reports, stream_jobs, other_sources
+from tablefeed.streaming.sources import bounded_intake, file_order
 
 
 def test_stream_ingest_equals_batch(spark, small):
     batch = Counter(feed_ingest.ingest_feed(spark, small).collect())
-    stream = Counter(stream_jobs.ingest_feed_stream(spark, small).collect())
+    stream = Counter(stream_jobs.ingest_feed_stream(spark, small, 200).collect())
     assert batch == stream
 
 
 def test_resume_after_crash_has_no_loss_or_duplicates(spark, small):
-    resumed = Counter(tuple(r) for r in stream_jobs.ingest_resume_after_stop(spark, small).collect())
+    resumed = Counter(tuple(r) for r in stream_jobs.ingest_resume_after_stop(spark, small, 200, stop_at=1).collect())
     want = Counter(tuple(r[3:]) for r in feed_reports.project_rows(spark, small).collect())
     assert resumed == want
 
@@ -61,11 +65,32 @@ def test_stream_dedup_window(spark, small):
 def test_event_time_windows_are_five_minutes_of_accepted_events(spark, small):
     from tablefeed.plans import inputs
 
+    # One micro-batch holds the whole feed, so the watermark drops nothing.
     rows = stream_jobs.stream_event_time_windows(spark, small).collect()
-    accepted = inputs.accepted_rows(spark, small).where("event_time is not null").count()
-    assert rows and sum(r.n_events for r in rows) <= accepted
-    assert all((r.window_end - r.window_start).total_seconds() == 300 for r in rows)
-    assert len({(r.window_start, r.severity) for r in rows}) == len(rows)
+    want = Counter()
+    for r in inputs.accepted_rows(spark, small).where("event_time is not null").collect():
+        start = r.event_time.replace(minute=r.event_time.minute // 5 * 5, second=0, microsecond=0)
+        want[(start, start + timedelta(minutes=5), r.severity)] += 1
+    assert {(r.window_start, r.window_end, r.severity): r.n_events for r in rows} == want
+    assert len(want) == len(rows)
+
+
+def test_late_events_are_dropped_and_the_last_window_is_kept(spark, small):
+    whole = {tuple(r)[:3]: r.n_events for r in stream_jobs.stream_event_time_windows(spark, small).collect()}
+    rows = {tuple(r)[:3]: r.n_events for r in stream_jobs.stream_event_time_windows(spark, small, 100).collect()}
+    assert rows.items() != whole.items()
+    assert all(n <= whole[k] for k, n in rows.items())
+    assert max(k[0] for k in rows) == max(k[0] for k in whole)
+
+
+def test_files_are_ordered_by_number():
+    names = [f"part-{n}-0f-c{c}.snappy.parquet" for n, c in (("99999", "000"), ("99999", "1000"), ("100000", "000"))]
+    assert sorted(reversed(names), key=file_order) == names
+
+
+def test_intake_below_one_file_is_refused(spark):
+    with pytest.raises(ValueError, match="cannot keep"):
+        bounded_intake(spark.readStream, 10, rows_per_file=11)
 
 
 def test_oversized_files_never_select_content(spark, small):
