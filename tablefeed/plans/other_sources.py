@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,20 +108,26 @@ def syslog_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ok.select(F.col("record_id").alias("line_id"), "row.*")
 
 
-def ingest_all_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed, landing folder and syslog in one run, into one set of outputs."""
-    tables = _prepare(spark, folder, "ingest_all_sources")
-    common = ["origin", "record_id", "lane", "lane_offset", "batch_no", "content", "size"]
+def source_messages(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, DataFrame | None]]:
+    """Per source, its messages and what was rejected before the ingest, all in the same columns."""
+    common = [F.col("record_id").cast("string").alias("record_id"), "lane", "lane_offset", "batch_no", "content", "size"]
     feed = with_batch_no(inputs.feed(spark, folder, keep=["lane", "lane_offset"]), "lane_offset")
-    feed = feed.select(F.lit("feed").alias("origin"), F.col("record_id").cast("string").alias("record_id"), *common[2:])
     files = file_messages(spark, folder).withColumnRenamed("seq", "lane_offset")
-    files = files.select(F.lit("file").alias("origin"), *common[1:])
     syslog, unparsed = syslog_inputs(spark, folder)
-    syslog = syslog.select(F.lit("syslog").alias("origin"), F.col("record_id").cast("string").alias("record_id"), *common[2:])
-    unparsed = unparsed.select(
-        F.lit("syslog").alias("origin"), F.col("record_id").cast("string").alias("record_id"), *common[2:], "reason"
-    )
-    msgs = feed.unionByName(files).unionByName(syslog)
+    return {
+        "feed": (feed.select(*common), None),
+        "file": (files.select(*common), None),
+        "syslog": (syslog.select(*common), unparsed.select(*common, "reason")),
+    }
+
+
+def ingest_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed, landing folder and syslog in one run, into one set of outputs."""
+    tables = _prepare(spark, folder, "ingest_all_sources")
+    sources = source_messages(spark, folder)
+    marked = [msgs.withColumn("origin", F.lit(origin)) for origin, (msgs, _) in sources.items()]
+    unparsed = sources["syslog"][1].withColumn("origin", F.lit("syslog"))
+    msgs = reduce(DataFrame.unionByName, marked)
     routed = ingest_epoch(msgs, tables, 0, upstream_rejects=unparsed, batch_key=("origin", "lane", "batch_no"))
     return routed.select("origin", F.col("record_id").alias("id"), "route", "reason")
 
