@@ -203,39 +203,69 @@ def without_words(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[at:]])
 
 
+def united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same words as ranges that are in order and apart from each other."""
+    apart: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if apart and apart[-1][1] >= start:
+            start, end = apart[-1][0], max(apart.pop()[1], end)
+        apart.append((start, end))
+    return apart
+
+
 def remove_benchmark(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, most_coverage: float = MOST_COVERAGE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    most_coverage: float = MOST_COVERAGE,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Cut benchmark passages out of ``text``; drop documents they cover beyond ``most_coverage``.
 
     All columns stay as they are, except ``text`` and, where present, ``n_chars``
-    of the documents that lose a passage. Null and empty texts are kept.
+    of the documents that lose a passage. Null and empty texts are kept. Every
+    part of the benchmark reads the whole text; the last one's step cuts out
+    what any of them found.
     """
+    spans_type = "array<array<int>>"
 
-    def cutter(items: list[tuple[int | None, str]]):
+    def searcher(items: list[tuple[int | None, str]], cuts: bool):
         shared, key = docs.sparkSession.sparkContext.broadcast(items), uuid.uuid4().hex
 
-        def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             automaton = held(("automaton", key), lambda: SuffixAutomaton(shared.value, window))
-            for texts in batches:
-                kept, coverage = [], []
-                for text in texts:
-                    text = text.as_py()
+            for texts, earlier in batches:
+                found, kept, coverage = [], [], []
+                for text, before in zip(texts, earlier, strict=True):
+                    text, before = text.as_py(), before.as_py()
                     words = words_of(text)
                     spans, _ = automaton.find(words)
-                    coverage.append(sum(end - start for start, end in spans) / max(len(words), 1))
-                    kept.append(without_words(text, spans) if spans else text)
-                columns = [pa.array(kept, pa.string()), pa.array(coverage, pa.float64())]
-                yield pa.StructArray.from_arrays(columns, ["text", "coverage"])
-
-        return F.arrow_udf(cut, "struct<text:string,coverage:double>")
-
-    result, text, coverage = unused(docs, "cut", "cut_text", "coverage")
-    kept = docs.withColumns({text: F.col("text"), coverage: F.lit(0.0)})
-    for part in benchmark_parts(benchmark):
-        kept = kept.withColumn(result, cutter(part)(text)).withColumns(
-            {text: F.col(f"{result}.text"), coverage: F.col(coverage) + F.col(f"{result}.coverage")}
-        )
+                    if before:
+                        spans = united([*map(tuple, before), *spans])
+                    if cuts:
+                        coverage.append(sum(end - start for start, end in spans) / max(len(words), 1))
+                        kept.append(without_words(text, spans) if spans else text)
+                    else:
+                        found.append(spans)
+                if cuts:
+                    columns = [pa.array(kept, pa.string()), pa.array(coverage, pa.float64())]
+                    yield pa.StructArray.from_arrays(columns, ["text", "coverage"])
+                else:
+                    yield pa.array(found, pa.list_(pa.list_(pa.int32())))
+
+        # A copy of a deterministic function would move below the filter on coverage and read every text twice.
+        return F.arrow_udf(search, "struct<text:string,coverage:double>" if cuts else spans_type).asNondeterministic()
+
+    result, spans, text, coverage = unused(docs, "cut", "spans", "cut_text", "coverage")
+    kept = docs.withColumn(spans, F.expr(f"cast(array() as {spans_type})"))
+    parts = benchmark_parts(benchmark, part_bytes)
+    part = next(parts)
+    for following in parts:
+        kept = kept.withColumn(spans, searcher(part, cuts=False)("text", spans))
+        part = following
+    kept = kept.withColumn(result, searcher(part, cuts=True)("text", spans)).withColumns(
+        {text: F.col(f"{result}.text"), coverage: F.col(f"{result}.coverage")}
+    )
     kept = kept.where(F.col(coverage) <= most_coverage)
     changes = {"text": F.col(text)}
     if "n_chars" in docs.columns:

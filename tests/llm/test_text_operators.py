@@ -63,6 +63,26 @@ def test_benchmark_passages_are_cut_and_mostly_copied_documents_dropped(spark, d
     assert found.select(f"{name}.n_words").collect() == []
 
 
+def test_a_benchmark_in_parts_is_cut_like_one_in_a_single_part(spark, documents):
+    shared = [f"w{i}" for i in range(60)]
+    items = [(i, " ".join(shared[7 * i : 7 * i + 14])) for i in range(6)]  # neighbours overlap by seven words
+    items += [(10 + i, " ".join(f"p{i}x{j}" for j in range(12))) for i in range(4)]
+    own = [f"own{i}" for i in range(52)]
+    docs = documents(
+        [
+            (1, " ".join([*own, *shared[:49], *own]), "en", "a"),
+            (2, " ".join([*own, *(text for _, text in items[6:])]), "en", "a"),  # 48 of 100 words
+            (3, " ".join([*own[:40], *(text for _, text in items[6:])]), "en", "a"),
+            (4, None, None, "a"),
+        ]
+    )
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    kept = {r.doc_id: r for r in remove_benchmark(docs, benchmark, part_bytes=250).collect()}
+    assert kept == {r.doc_id: r for r in remove_benchmark(docs, benchmark).collect()}
+    assert sorted(kept) == [1, 2, 4]
+    assert kept[1].text.split() == own * 2 and kept[2].text.split() == own
+
+
 def test_license_phrases_are_counted_at_every_place(spark, documents):
     texts = [
         "CC-BY cc by, mit license; Apache License 2.0",
