@@ -51,8 +51,13 @@ def rules() -> list[Rule]:
 
 
 @cache
-def _keywords() -> frozenset[bytes]:
-    return frozenset(rule.keyword for rule in rules())
+def _keywords() -> dict[bytes, set[bytes]]:
+    """The rules' keywords by a part that they share, so that most texts are searched for few of them."""
+    found: dict[bytes, set[bytes]] = {}
+    for rule in rules():
+        shared = next(part for part in (b"licen", b"cc by", b"") if part in rule.keyword)
+        found.setdefault(shared, set()).add(rule.keyword)
+    return found
 
 
 @dataclass(frozen=True)
@@ -80,7 +85,8 @@ def scan(text: str | None, phrases: tuple[tuple[str, str], ...] = tuple(PHRASES.
         if phrase in joined
         for m in pattern.finditer(joined)
     ]
-    present = set(words).intersection(_keywords())
+    # A keyword may stand within a longer word, such as bsd in freebsd.
+    present = {k for shared, keywords in _keywords().items() if shared in joined for k in keywords if k in joined}
     finds = [
         (order, m.start(), m.end(), rule)
         for order, rule in enumerate(rules())

@@ -115,6 +115,12 @@ def test_license_phrases_are_counted_at_every_place(spark, documents):
         ("GNU Lesser General Public License version 2.1", ["lgpl-2.1"]),
         ("3-clause BSD license, or AGPLv3", ["bsd-3-clause", "agpl-3.0"]),
         ("no licence here", []),
+        ("0BSD", ["0bsd"]),  # from here on, the keyword is only part of a word
+        ("FreeBSD license", ["bsd-2-clause"]),
+        ("LGPLv2.1", ["lgpl-2.1"]),
+        ("GPL3", ["gpl-3.0"]),
+        ("MPL2.0", ["mpl-2.0"]),
+        ("Beerware license", ["beerware"]),
     ],
 )
 def test_overlapping_license_finds_leave_the_most_specific(text, labels):
