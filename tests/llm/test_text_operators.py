@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tablefeed.llm.decontamination import SuffixAutomaton, benchmark_hits, remove_benchmark
-from tablefeed.llm.licenses import PHRASES, license_scan, scan
+from tablefeed.llm.licenses import PHRASES, license_scan, rules, scan
 from tablefeed.llm.preferences import format_preferences, gather_turns
 from tablefeed.llm.token_counts import length_report
 from tablefeed.llm.token_files import open_token_file, read_token_files, write_token_files
@@ -127,6 +127,59 @@ def test_overlapping_license_finds_leave_the_most_specific(text, labels):
     assert [rule.label for _, _, rule in scan(text).kept] == labels
 
 
+FOUNDATION = "as published by the Free Software Foundation"
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        (f"GNU General Public License {FOUNDATION}, either version 3 of the License, or (at your option) any later version.", "gpl-3.0-or-later"),
+        (f"GNU General Public License {FOUNDATION}; either version 2 of the License, or (at your option) any later version.", "gpl-2.0-or-later"),
+        (f"GNU Lesser General Public License {FOUNDATION}; either version 2.1 of the License, or (at your option) any later version.", "lgpl-2.1-or-later"),
+        (f"GNU Affero General Public License {FOUNDATION}, either version 3 of the License, or (at your option) any later version.", "agpl-3.0-or-later"),
+        (f"GNU General Public License {FOUNDATION}; version 2 of the License.", "gpl-2.0"),
+        (f"version 2 of the GNU General Public License {FOUNDATION}.", "gpl-2.0"),
+    ],
+)
+def test_standard_notices_name_their_version(text, label):
+    assert [rule.label for _, _, rule in scan(text).kept] == [label]
+
+
+def texts_of(pattern):
+    """Every text that a rule's pattern describes, with two words for a wildcard."""
+
+    def choices(at):
+        found = []
+        while True:
+            texts = [""]
+            while at < len(pattern) and pattern[at] not in "|)":
+                if pattern[at] == "(":
+                    part, at = choices(at + 1)
+                elif pattern[at] == "[":
+                    part, at = list(pattern[at + 1 : pattern.index("]", at)]), pattern.index("]", at)
+                elif pattern[at] == ".":
+                    part, at = ["some words"], pattern.index("}", at)
+                else:
+                    part = [pattern[at]]
+                at += 1
+                if pattern[at : at + 1] == "?":
+                    part, at = ["", *part], at + 1
+                texts = [a + b for a in texts for b in part]
+            found += texts
+            if pattern[at : at + 1] != "|":
+                return found, at
+            at += 1
+
+    return choices(0)[0]
+
+
+def test_every_license_rule_fires_on_texts_of_its_own():
+    for rule in rules():
+        texts = texts_of(rule.pattern.pattern.decode().removeprefix("(?<= )(?:").removesuffix(")(?= )"))
+        assert all(rule.keyword.decode() in text for text in texts), rule
+        assert any(found is rule for text in texts for _, _, found in scan(text).kept), rule
+
+
 ODD_TEXTS = ["", None, "a..b .. it's THE end.", "ALİ. ΣΑΣ. é, É. ½.", "1.5, 3. a_b.", "x" * 90 + ". Y", "<|endoftext|>. b", "K. \x1fy"]
 
 
