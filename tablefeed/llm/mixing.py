@@ -24,8 +24,9 @@ SHARE = 1.5
 MOST_COPIES = 2
 NEWTON_STEPS = 40
 TOLERANCE = 1e-9
-# Documents are rounded in the order of a 42-bit rank, found 14 bits at a time.
-RANK_BITS, STEP_BITS = 42, 14
+# Documents are rounded in the order of a 56-bit rank, found 14 bits at a time.
+# The last 14 bits tell documents with the same chance apart.
+RANK_BITS, STEP_BITS = 56, 14
 ROUNDING_PASSES = 3
 
 
@@ -127,10 +128,11 @@ def _rate(most: float) -> Column:
     return F.coalesce(F.least(F.col("prior") * F.exp("tilt"), F.lit(float(most))), F.lit(0.0))
 
 
-def _rank(rate: Column, chance: Column) -> Column:
+def _rank(rate: Column, chance: Column, place: Column) -> Column:
     """Documents in the order in which they get one copy more than their rate's whole part."""
-    order = (chance - (rate - F.floor(rate)) + 1) / 2
-    return F.least((order * (1 << RANK_BITS)).cast("bigint"), F.lit((1 << RANK_BITS) - 1))
+    order, bits = (chance - (rate - F.floor(rate)) + 1) / 2, RANK_BITS - STEP_BITS
+    first = F.least((order * (1 << bits)).cast("bigint"), F.lit((1 << bits) - 1))
+    return F.shiftleft(first, STEP_BITS) + F.pmod(F.xxhash64(place), F.lit(1 << STEP_BITS))
 
 
 def rounding_plan(sizes: DataFrame, tilts: DataFrame, folder: str, most: float = MOST_COPIES) -> DataFrame:
@@ -149,7 +151,7 @@ def rounding_plan(sizes: DataFrame, tilts: DataFrame, folder: str, most: float =
             "source",
             "size",
             F.floor("rate").alias("whole"),
-            _rank(F.col("rate"), F.col("chance")).alias("rank"),
+            _rank(F.col("rate"), F.col("chance"), F.col("place")).alias("rank"),
             (F.floor("rate") < most).alias("fits"),
         ),
         folder,
@@ -222,6 +224,7 @@ def mix(
     weights: tuple[float, ...] = WEIGHTS,
     share: float = SHARE,
     most: int = MOST_COPIES,
+    place: Column | None = None,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` to every document.
 
@@ -230,27 +233,36 @@ def mix(
     reruns agree. ``prior`` is the rate a document would have without targets,
     1 by default. Empty documents are taken once when their source has a target;
     no document gets more than ``most`` copies. An empty table stays empty.
+    Repeated rows share a chance. ``place``, a number that differs between them
+    and is the same whenever ``docs`` is read, lets a target take only some of
+    them; without it, they are rounded alike.
     """
     folder = run_folder(docs.sparkSession, "mix")
+    place = place if place is not None else F.lit(0)
     prior = F.coalesce(prior if prior is not None else F.lit(1.0), F.lit(0.0)).cast("double")
     sizes = staged(
-        docs.select("source", size.alias("size"), chance.alias("chance"), prior.alias("prior")), folder, "sizes"
+        docs.select(
+            "source", size.alias("size"), chance.alias("chance"), prior.alias("prior"),
+            place.alias("place"),
+        ),
+        folder,
+        "sizes",
     )
     tilts = balance(sizes, staged(source_targets(sizes, weights, share, most), folder, "targets"), folder, most)
     plan = rounding_plan(sizes, staged(tilts, folder, "tilts"), folder, most)
 
     own = unused(docs, "size", "source_size", "target", "copies")
-    temporary = unused(docs, *own, "mix_source", "chance", "prior", "tilt", "spans")[len(own) :]
-    key, luck, base, tilt, spans = temporary
+    temporary = unused(docs, *own, "mix_source", "chance", "prior", "tilt", "spans", "place")[len(own) :]
+    key, luck, base, tilt, spans, own_place = temporary
     plan = plan.select(
         F.col("source").alias(key), F.col("source_size").alias(own[1]), F.col("target").alias(own[2]),
         F.col("tilt").alias(tilt), F.col("spans").alias(spans),
     )
-    joined = docs.withColumns({own[0]: size, luck: chance, base: prior}).join(
+    joined = docs.withColumns({own[0]: size, luck: chance, base: prior, own_place: place}).join(
         plan, docs["source"].eqNullSafe(F.col(key)), "left"
     )
     rate = F.coalesce(F.least(F.col(base) * F.exp(tilt), F.lit(float(most))), F.lit(0.0))
-    rank = _rank(rate, F.col(luck))
+    rank = _rank(rate, F.col(luck), F.col(own_place))
     up = F.exists(spans, lambda x: (rank >= x["from_rank"]) & (rank < x["to_rank"]) & (F.col(own[0]) <= x["largest"]))
     copies = F.when(F.col(own[0]) > 0, F.floor(rate) + (up & (F.floor(rate) < most)).cast("int"))
     copies = copies.otherwise(F.when(F.col(tilt).isNotNull(), 1).otherwise(0)).cast("int")
@@ -265,9 +277,10 @@ def steady_chance(*columns: str) -> Column:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all ``documents`` to their sources' targets; one row per document."""
     docs = read_table(spark, folder, "documents").select(
-        "doc_id", "source", text_size().alias("words"), steady_chance("doc_id", "text").alias("luck")
+        "doc_id", "source", text_size().alias("words"), steady_chance("doc_id", "text").alias("luck"),
+        F.monotonically_increasing_id().alias("row"),
     )
     docs = staged(docs, run_folder(spark, "mix-documents"), "sizes")
-    mixed = mix(docs, F.col("words"), F.col("luck"))
+    mixed = mix(docs, F.col("words"), F.col("luck"), place=F.col("row"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablefeed.llm import language, quality
 from tablefeed.llm.bag_minhash import bag, overlap, signatures
-from tablefeed.llm.mixing import mix, source_targets, steady_chance, text_size
+from tablefeed.llm.mixing import mix, mix_documents, source_targets, steady_chance, text_size
 from tablefeed.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tablefeed.llm.top_k import top_k
 
@@ -52,6 +52,13 @@ def test_mix_meets_targets_and_repeats_itself(spark, documents):
     assert mix(docs.limit(0), text_size(), steady_chance("doc_id", "text")).count() == 0
 
 
+def test_a_source_of_repeated_rows_meets_its_target(spark, documents, tmp_path):
+    docs = documents([(1, "w " * 10, None, "a")] * 1000 + [(2, "w " * 5, None, "a")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = mix_documents(spark, str(tmp_path)).collect()
+    assert sum(r.taken for r in got) == pytest.approx(got[0].target, abs=30)
+
+
 def test_priors_are_tilted_until_the_target_is_met(spark, documents):
     docs = documents([(i, "w " * 10, None, "a" if i % 2 else "b") for i in range(2000)])
     prior = F.when(F.col("doc_id") % 4 < 2, 0.5).otherwise(1.5)
