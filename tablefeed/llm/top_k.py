@@ -63,30 +63,32 @@ class SortedLists:
         lower = np.where(high, self.vectors, first) @ up + np.where(low, self.vectors, final) @ down
         return lower, upper
 
-    def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the rows that may be among its ``k`` best and their exact scores."""
+    def candidates(self, queries: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query, the rows whose upper bound reaches the lower bound of its ``k``-th best."""
         rows = len(self.vectors)
-        found: dict[int, np.ndarray] = {}
+        found = [np.arange(rows)] * len(queries)
         reading = np.arange(len(queries))
         for share in DEPTHS if rows > 4 * k else ():
             if not len(reading):
                 break
             lower, upper = self.bounds(queries[reading], max(1, int(rows * share)))
-            kth = np.partition(lower, rows - k, axis=0)[rows - k]
-            left = upper >= kth
+            left = upper >= np.partition(lower, rows - k, axis=0)[rows - k]
             done = left.sum(axis=0) <= max(4 * k, rows // 64)
+            if share == DEPTHS[-1]:
+                done[:] = True
             for column in np.flatnonzero(done):
-                found[int(reading[column])] = np.flatnonzero(left[:, column])
+                found[reading[column]] = np.flatnonzero(left[:, column])
             reading = reading[~done]
-        # The other queries have read their lists to the end, which gives exact scores.
-        complete = dict(zip(reading.tolist(), queries[reading] @ self.vectors.T, strict=True))
-        for query, vector in enumerate(queries):
-            if query in complete:
-                scores = complete[query]
-                left = np.flatnonzero(scores >= np.partition(scores, rows - k)[rows - k]) if rows > k else np.arange(rows)
-                yield left, scores[left]
-            else:
-                yield found[query], self.vectors[found[query]] @ vector
+        return found
+
+    def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the rows that are among its ``k`` best, ties included, and their exact scores."""
+        for vector, left in zip(queries, self.candidates(queries, k), strict=True):
+            scores = self.vectors[left] @ vector
+            if len(left) > k:
+                best = scores >= np.partition(scores, len(left) - k)[len(left) - k]
+                left, scores = left[best], scores[best]
+            yield left, scores
 
 
 def _best(k: int):

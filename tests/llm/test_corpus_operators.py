@@ -10,7 +10,7 @@ from tablefeed.llm import language, quality
 from tablefeed.llm.bag_minhash import bag, overlap, signatures
 from tablefeed.llm.mixing import mix, mix_documents, source_targets, steady_chance, text_size
 from tablefeed.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from tablefeed.llm.top_k import top_k
+from tablefeed.llm.top_k import SortedLists, top_k
 
 
 def plain_targets(sizes, share=1.5, most=2.0):
@@ -118,6 +118,16 @@ def test_classes_equal_comparing_every_pair(spark, documents):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_only_rows_within_the_bounds_are_scored():
+    rng = np.random.default_rng(5)
+    vectors, queries = np.floor(rng.normal(0, 256, (2000, 64))), np.floor(rng.normal(0, 256, (20, 64)))
+    lists = SortedLists(vectors)
+    for query, left, (rows, scores) in zip(queries, lists.candidates(queries, 6), lists.search(queries, 6), strict=True):
+        products = vectors @ query
+        assert len(left) < len(vectors)
+        assert sorted(scores) == sorted(products)[-6:] and (products[rows] == scores).all()
+
+
 def test_top_k_equals_all_products(spark):
     rng = np.random.default_rng(0)
     vectors = np.round(rng.normal(0, 0.3, (300, 8)), 2)
