@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import gc
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
@@ -27,6 +28,22 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(WORD_BYTES).split() if text else []
 
 
+PIECE_BYTES = 1 << 20
+WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def pieces(text: bytes, size: int = PIECE_BYTES, at: re.Pattern = WHITE_SPACE) -> Iterator[bytes]:
+    """Cut a long text where ``at`` matches, each time at the first match past ``size`` bytes.
+
+    What is made of a very long text then never stands in memory whole.
+    """
+    start = 0
+    while len(text) - start > size and (found := at.search(text, start + size)):
+        yield text[start : found.end()]
+        start = found.end()
+    yield text[start:] if start else text
+
+
 _held: dict = {}
 
 

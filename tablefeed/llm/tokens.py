@@ -23,6 +23,7 @@ CACHED_CHUNKS = 400_000  # in each of two generations, about 80 MB
 LONGEST_CACHED = 48
 GROUP_BYTES = 1 << 20
 RUNS = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+")
+ASCII_RUNS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")  # of a lower-cased chunk
 # Takes ASCII letters, digits and most marks out of a text, to see whether letters are all that is left.
 PLAIN = dict.fromkeys(map(ord, "0123456789!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"))
 
@@ -63,27 +64,35 @@ class ChunkEncoder:
     def _learn(self, chunks: Iterable[bytes]) -> None:
         """Encode new chunks by their runs of letters, single digits and runs of marks, each encoded once."""
         known, older = self.known, self.older
-        parts: dict[bytes, list[str]] = {}
-        pieces: set[str] = set()
+        parts: dict[bytes, list[bytes]] = {}
+        pieces: set[bytes] = set()
         for chunk in chunks:
             if chunk in older:
                 known[chunk] = older[chunk]
-                continue
-            text = chunk.decode("utf-8")
-            if "'" in text or "<" in text:  # contractions, and special tokens written out
-                found = [text]
-            elif text.isascii():
-                found = RUNS.findall(text.lower())
+            elif chunk.islower() and chunk.isalpha():
+                pieces.add(chunk)
+            elif chunk.isascii() and b"'" not in chunk and b"<" not in chunk:
+                parts[chunk] = found = ASCII_RUNS.findall(chunk.lower())
+                pieces.update(found)
             else:
-                found = RUNS.findall(text) if text.translate(PLAIN).lower().isalpha() else [text]
-            parts[chunk] = found
-            pieces.update(found)
-        words = [p for p in pieces if p.isalpha()]
-        ids = dict(zip(words, self._encode_words(words), strict=True)) if words else {}
-        if rest := list(pieces.difference(words)):
-            ids.update(zip(rest, self._encode(rest), strict=True))
+                text = chunk.decode("utf-8")
+                # Contractions and special tokens written out stay whole.
+                plain = "'" not in text and "<" not in text and text.translate(PLAIN).lower().isalpha()
+                parts[chunk] = found = [p.encode() for p in RUNS.findall(text)] if plain else [chunk]
+                pieces.update(found)
+        pieces = {p for p in pieces if p not in known}
+        for piece in pieces.intersection(older):
+            known[piece] = older[piece]
+            pieces.remove(piece)
+        words, rest = [], []
+        for piece in pieces:
+            text = piece.decode("utf-8")
+            (words if text.isalpha() else rest).append(text)
+        for texts, encode in ((words, self._encode_words), (rest, self._encode)):
+            if texts:
+                known.update(zip([t.encode() for t in texts], encode(texts), strict=True))
         for chunk, found in parts.items():
-            known[chunk] = ids[found[0]] if len(found) == 1 else b"".join([ids[p] for p in found])
+            known[chunk] = known[found[0]] if len(found) == 1 else b"".join([known[p] for p in found])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as bytes; none for a null or blank text."""
