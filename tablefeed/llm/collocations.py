@@ -36,7 +36,7 @@ LETTERS = bytes(
 )
 PIECE_END = re.compile(rb"\n")
 WORDS_AT_ONCE = 50_000
-COUNTED_AT_ONCE = 300_000
+COUNTED_AT_ONCE = 600_000
 SHARES = 64
 
 
@@ -85,11 +85,15 @@ def phrase_counts(docs: DataFrame, fewest: int = FEWEST) -> DataFrame:
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
     counted = texts.mapInArrow(_count_runs, "lang string, run string, n bigint")
     # One shuffle brings the edges of a node together. Equal runs were already added up where they lie.
-    by_node = counted.withColumn("node", _first_words("run", LONGEST - 1)).repartition("lang", "node")
-    edges = by_node.groupBy("lang", "node", "run").agg(F.sum("n").alias("n"))
-    node = Window.partitionBy("lang", "node")
+    node = _first_words("run", LONGEST - 1)
+    edges = counted.repartition("lang", node).withColumn("node", node).groupBy("lang", "node", "run").agg(F.sum("n").alias("n"))
+    # One order for both, so that the edges are sorted once.
+    heaviest = Window.partitionBy("lang", "node").orderBy(F.desc("n"))
     edges = edges.withColumns(
-        {"flow": F.sum("n").over(node), "leads": F.row_number().over(node.orderBy(F.desc("n"), "run")) == 1}
+        {
+            "flow": F.sum("n").over(heaviest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "leads": F.row_number().over(heaviest) == 1,
+        }
     )
     is_edge = F.col("run") != F.col("node")
     whole = is_edge & (F.col("n") == F.col("flow"))

@@ -1,8 +1,8 @@
 """Token ids of whole texts through the ``tokenizers`` library, with a word cache.
 
 The vocabulary must split on white space before it merges, as those with word
-ends do. A text then encodes to the ids of its space-separated chunks, one
-after the other, so each distinct chunk needs to be encoded only once.
+ends do. A text then encodes to the ids of its words and marks, one after the
+other, so each distinct one needs to be encoded only once.
 """
 
 from __future__ import annotations
@@ -19,11 +19,16 @@ from tablefeed.llm.common import held
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 WORD_END = "</w>"
-CACHED_CHUNKS = 400_000  # in each of two generations, about 80 MB
+CACHED_PIECES = 400_000  # in each of two generations, about 80 MB
 LONGEST_CACHED = 48
 GROUP_BYTES = 1 << 20
 RUNS = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+")
-ASCII_RUNS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")  # of a lower-cased chunk
+# What is looked up of a text: its runs of ASCII and Latin-1 letters, single digits and runs of marks. A
+# chunk without white space that holds an apostrophe, "<" or any other character is looked up whole.
+LATIN = rb"\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]"
+PIECES = re.compile(
+    rb"(?:[^\s'<\x80-\xff]++|%s)*+['<\x80-\xff]\S*+|(?:[A-Za-z]++|%s)++|[0-9]|[^A-Za-z0-9\s\x80-\xff]++" % (LATIN, LATIN)
+)
 # Takes ASCII letters, digits and most marks out of a text, to see whether letters are all that is left.
 PLAIN = dict.fromkeys(map(ord, "0123456789!\"#$%&()*+,-./:;<=>?@[\\]^`{|}~"))
 
@@ -34,11 +39,11 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-class ChunkEncoder:
+class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, keeping what it has encoded.
 
-    Two generations of chunks are kept. When the newer one is full it becomes
-    the older one, so frequent chunks stay and memory is bounded.
+    Two generations of pieces are kept. When the newer one is full it becomes
+    the older one, so frequent pieces stay and memory is bounded.
     """
 
     def __init__(self, vocabulary: str):
@@ -61,44 +66,36 @@ class ChunkEncoder:
             return self._encode(words)
         return [ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
 
-    def _learn(self, chunks: Iterable[bytes]) -> None:
-        """Encode new chunks by their runs of letters, single digits and runs of marks, each encoded once."""
+    def _learn(self, pieces: set[bytes]) -> None:
+        """Encode new pieces: words of letters with one call, and what holds other characters by its runs."""
         known, older = self.known, self.older
-        parts: dict[bytes, list[bytes]] = {}
-        pieces: set[bytes] = set()
-        for chunk in chunks:
-            if chunk in older:
-                known[chunk] = older[chunk]
-            elif chunk.islower() and chunk.isalpha():
-                pieces.add(chunk)
-            elif chunk.isascii() and b"'" not in chunk and b"<" not in chunk:
-                parts[chunk] = found = ASCII_RUNS.findall(chunk.lower())
-                pieces.update(found)
-            else:
-                text = chunk.decode("utf-8")
-                # Contractions and special tokens written out stay whole.
-                plain = "'" not in text and "<" not in text and text.translate(PLAIN).lower().isalpha()
-                parts[chunk] = found = [p.encode() for p in RUNS.findall(text)] if plain else [chunk]
-                pieces.update(found)
-        pieces = {p for p in pieces if p not in known}
-        for piece in pieces.intersection(older):
-            known[piece] = older[piece]
-            pieces.remove(piece)
-        words, rest = [], []
-        for piece in pieces:
-            text = piece.decode("utf-8")
-            (words if text.isalpha() else rest).append(text)
-        for texts, encode in ((words, self._encode_words), (rest, self._encode)):
-            if texts:
-                known.update(zip([t.encode() for t in texts], encode(texts), strict=True))
-        for chunk, found in parts.items():
-            known[chunk] = known[found[0]] if len(found) == 1 else b"".join([known[p] for p in found])
+        found = pieces.intersection(older)
+        known.update(zip(found, map(older.__getitem__, found), strict=True))
+        new = [piece.decode("utf-8") for piece in pieces.difference(found)]
+        others = [text for text in new if not text.isalpha()]
+        new = [text for text in new if text.isalpha()]
+        lower = [text.lower() if text.isascii() else text for text in new]
+        runs = {run for text in others for run in self._runs(text)}
+        letters = list({*lower, *filter(str.isalpha, runs)})
+        ids = dict(zip(letters, self._encode_words(letters), strict=True)) if letters else {}
+        if rest := list(runs.difference(letters)):
+            ids.update(zip(rest, self._encode(rest), strict=True))
+        known.update(zip(map(str.encode, new), map(ids.__getitem__, lower), strict=True))
+        for text in others:
+            known[text.encode()] = b"".join(map(ids.__getitem__, self._runs(text)))
+
+    @staticmethod
+    def _runs(text: str) -> list[str]:
+        """The runs of letters, single digits and runs of marks of a text that is known to split there."""
+        # Contractions and special tokens written out stay whole.
+        split = "'" not in text and "<" not in text and (text.isascii() or text.translate(PLAIN).lower().isalpha())
+        return RUNS.findall(text) if split else [text]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as bytes; none for a null or blank text."""
         group, size = [], 0
         for text in texts:
-            group.append(text.encode("utf-8", "replace").split() if text else [])
+            group.append(PIECES.findall(text.encode("utf-8", "replace")) if text else [])
             size += len(text or "")
             if size >= GROUP_BYTES:
                 yield from self._encode_group(group)
@@ -106,22 +103,19 @@ class ChunkEncoder:
         yield from self._encode_group(group)
 
     def _encode_group(self, group: list[list[bytes]]) -> Iterator[bytes]:
-        if len(self.known) > CACHED_CHUNKS:
+        if len(self.known) > CACHED_PIECES:
             self.known, self.older = {}, self.known
-        new = set()
-        for chunks in group:
-            new |= set(chunks).difference(self.known)
-        long = [c for c in new if len(c) > LONGEST_CACHED]
-        self._learn(new.difference(long))
-        once = dict(zip(long, self._encode([c.decode("utf-8") for c in long]), strict=True)) if long else {}
-        for chunks in group:
-            if once and not once.keys().isdisjoint(chunks):
-                yield b"".join(once[c] if c in once else self.known[c] for c in chunks)
-            else:
-                yield b"".join(map(self.known.__getitem__, chunks))
-
-
-def encoder(vocabulary: str) -> ChunkEncoder:
+        known = self.known
+        new = set().union(*group).difference(known)
+        long = {piece for piece in new if len(piece) > LONGEST_CACHED}
+        self._learn(new)
+        for pieces in group:
+            yield b"".join(map(known.__getitem__, pieces))
+        for piece in long:
+            del known[piece]
+
+
+def encoder(vocabulary: str) -> PieceEncoder:
     """The worker process's encoder for this vocabulary."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return held(("encoder", hash(vocabulary)), lambda: ChunkEncoder(vocabulary))
+    return held(("encoder", hash(vocabulary)), lambda: PieceEncoder(vocabulary))

@@ -14,7 +14,7 @@ from tablefeed.llm.licenses import PHRASES, license_scan, rules, scan
 from tablefeed.llm.preferences import format_preferences, gather_turns
 from tablefeed.llm.token_counts import length_report
 from tablefeed.llm.token_files import open_token_file, read_token_files, write_token_files
-from tablefeed.llm.tokens import ChunkEncoder, read_vocabulary
+from tablefeed.llm.tokens import PieceEncoder, read_vocabulary
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -180,13 +180,13 @@ def test_every_license_rule_fires_on_texts_of_its_own():
         assert any(found is rule for text in texts for _, _, found in scan(text).kept), rule
 
 
-ODD_TEXTS = ["", None, "a..b .. it's THE end.", "ALİ. ΣΑΣ. é, É. ½.", "1.5, 3. a_b.", "x" * 90 + ". Y", "<|endoftext|>. b", "K. \x1fy"]
+ODD_TEXTS = ["", None, "a..b .. it's THE end.", "ALİ. ΣΑΣ. é, É. ½.", "1.5, 3. a_b.", "x" * 90 + ". Y", "<|endoftext|>. b", "K. \x1fy", "naïve,Été. 3×4÷2 ñ1é\u0301 l'été, «oui»—ÿ"]
 
 
 def test_cached_encoding_equals_encoding_whole_texts():
     vocabulary = read_vocabulary()
     whole = Tokenizer.from_str(vocabulary)
-    for text, ids in zip(ODD_TEXTS, ChunkEncoder(vocabulary).encode(ODD_TEXTS), strict=True):
+    for text, ids in zip(ODD_TEXTS, PieceEncoder(vocabulary).encode(ODD_TEXTS), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
