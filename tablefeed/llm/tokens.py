@@ -19,7 +19,7 @@ from tablefeed.llm.common import held
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 WORD_END = "</w>"
-CACHED_PIECES = 400_000  # in each of two generations, about 80 MB
+CACHED_PIECES = 800_000  # in each of two generations, about 160 MB
 LONGEST_CACHED = 48
 GROUP_BYTES = 1 << 20
 RUNS = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|[_\x1c-\x1f])+")
