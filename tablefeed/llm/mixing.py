@@ -24,9 +24,8 @@ SHARE = 1.5
 MOST_COPIES = 2
 NEWTON_STEPS = 40
 TOLERANCE = 1e-9
-# Documents are rounded in the order of a 56-bit rank, found 14 bits at a time.
-# The last 14 bits tell documents with the same chance apart.
-RANK_BITS, STEP_BITS = 56, 14
+# Documents are rounded in the order of a 56-bit rank, whose last 14 bits tell those with the same chance apart.
+RANK_BITS, TIE_BITS = 56, 14
 ROUNDING_PASSES = 3
 
 
@@ -130,9 +129,9 @@ def _rate(most: float) -> Column:
 
 def _rank(rate: Column, chance: Column, place: Column) -> Column:
     """Documents in the order in which they get one copy more than their rate's whole part."""
-    order, bits = (chance - (rate - F.floor(rate)) + 1) / 2, RANK_BITS - STEP_BITS
+    order, bits = (chance - (rate - F.floor(rate)) + 1) / 2, RANK_BITS - TIE_BITS
     first = F.least((order * (1 << bits)).cast("bigint"), F.lit((1 << bits) - 1))
-    return F.shiftleft(first, STEP_BITS) + F.pmod(F.xxhash64(place), F.lit(1 << STEP_BITS))
+    return F.shiftleft(first, TIE_BITS) + F.pmod(F.xxhash64(place), F.lit(1 << TIE_BITS))
 
 
 def rounding_plan(sizes: DataFrame, tilts: DataFrame, folder: str, most: float = MOST_COPIES) -> DataFrame:
@@ -141,22 +140,20 @@ def rounding_plan(sizes: DataFrame, tilts: DataFrame, folder: str, most: float =
     Adds ``spans``: an array of ``from_rank, to_rank, largest``. A document is
     rounded up when its rank lies in a span and its size is at most ``largest``.
     The first span reaches up to the rank where the source would exceed its
-    target. Each further one fills what is left with smaller documents. The rank
-    is found from sums over ever finer slices, never by sorting a source.
+    target. Each further one fills what is left with smaller documents. The
+    documents are dealt out by source and rank once. Sums per partition tell in
+    which one the rank lies, and only that one is added up document by document.
     """
     joined = sizes.join(tilts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
     rated = joined.withColumn("rate", _rate(most)).where("size > 0 and rate > 0")
-    rows = staged(
-        rated.select(
-            "source",
-            "size",
-            F.floor("rate").alias("whole"),
-            _rank(F.col("rate"), F.col("chance"), F.col("place")).alias("rank"),
-            (F.floor("rate") < most).alias("fits"),
-        ),
-        folder,
-        "ranks",
+    ranked = rated.select(
+        "source",
+        "size",
+        F.floor("rate").alias("whole"),
+        _rank(F.col("rate"), F.col("chance"), F.col("place")).alias("rank"),
+        (F.floor("rate") < most).alias("fits"),
     )
+    rows = staged(ranked.repartitionByRange("source", "rank").withColumn("part", F.spark_partition_id()), folder, "ranks")
     base = rows.groupBy(F.col("source").alias("s")).agg(F.sum(F.col("whole") * F.col("size")).alias("base"))
     spans_type = "array<struct<from_rank:bigint,to_rank:bigint,largest:double>>"
     plan = tilts.join(base, F.col("source").eqNullSafe(F.col("s")), "left").select(
@@ -166,46 +163,39 @@ def rounding_plan(sizes: DataFrame, tilts: DataFrame, folder: str, most: float =
         F.expr(f"cast(array() as {spans_type})").alias("spans"),
     )
     plan = staged(plan, folder, "spans-0")
+    by_part, by_rank = Window.partitionBy("source").orderBy("part"), Window.partitionBy("source").orderBy("rank")
     for turn in range(1, ROUNDING_PASSES + 1):
         open_rows = (
             rows.where("fits")
             .join(plan.select(F.col("source").alias("s"), "rest", "after"), F.col("source").eqNullSafe(F.col("s")))
             .where("rank >= after and size <= rest")
-            .select("source", "rank", "size", "rest")
+            .select("source", "part", "rank", "size", "rest")
         )
-        place = open_rows.select("source", "rest").distinct().select(
-            "source", "rest", F.lit(0).cast("bigint").alias("slice"), F.lit(0).cast("bigint").alias("taken")
+        sums = open_rows.groupBy("source", "part", "rest").agg(F.sum("size").alias("mass"))
+        sums = staged(sums.withColumn("end", F.sum("mass").over(by_part)), folder, f"sums-{turn}")
+        here = sums.where("end > rest and end - mass <= rest").select(
+            F.col("source").alias("h"), F.col("part").alias("p"), (F.col("end") - F.col("mass")).alias("before")
+        )
+        inside = open_rows.join(here, F.col("source").eqNullSafe(F.col("h")) & (F.col("part") == F.col("p")))
+        # Documents of one rank go together.
+        inside = inside.withColumn("upto", F.col("before") + F.sum("size").over(by_rank))
+        fits = F.col("upto") <= F.col("rest")
+        ends = inside.groupBy(F.col("source").alias("e")).agg(
+            F.min(F.when(~fits, F.col("rank"))).alias("cut"), F.coalesce(F.max(F.when(fits, F.col("upto"))), F.max("before")).alias("taken")
         )
-        for bits in range(RANK_BITS - STEP_BITS, -1, -STEP_BITS):
-            here = place.select(F.col("source").alias("s"), F.col("slice").alias("outer"), "taken")
-            finer = F.shiftright("rank", bits)
-            inside = open_rows.join(
-                here, F.col("source").eqNullSafe(F.col("s")) & (F.shiftright("rank", bits + STEP_BITS) == F.col("outer"))
-            )
-            sums = inside.groupBy("source", "rest", "taken", finer.alias("slice")).agg(F.sum("size").alias("mass"))
-            upto = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
-            sums = sums.withColumn("end", F.col("taken") + F.sum("mass").over(upto))
-            place = (
-                sums.where(F.col("end") > F.col("rest"))
-                .groupBy("source", "rest")
-                .agg(F.min_by(F.struct("slice", (F.col("end") - F.col("mass")).alias("taken")), "slice").alias("at"))
-                .select("source", "rest", "at.slice", "at.taken")
-            )
         # Sources whose open documents all fit have no such rank.
-        totals = open_rows.groupBy(F.col("source").alias("s")).agg(F.sum("size").alias("all"))
-        ends = place.select(F.col("source").alias("e"), "slice", "taken")
+        totals = sums.groupBy(F.col("source").alias("s")).agg(F.sum("mass").alias("all"))
+        found = totals.join(ends, F.col("s").eqNullSafe(F.col("e")), "left")
         span = F.struct(
             F.col("after").alias("from_rank"),
-            F.coalesce("slice", F.lit(1 << RANK_BITS)).alias("to_rank"),
+            F.coalesce("cut", F.lit(1 << RANK_BITS)).alias("to_rank"),
             F.col("rest").cast("double").alias("largest"),
         )
         plan = staged(
-            plan.join(totals, F.col("source").eqNullSafe(F.col("s")), "left")
-            .join(ends, F.col("source").eqNullSafe(F.col("e")) & F.col("all").isNotNull(), "left")
-            .select(
+            plan.join(found, F.col("source").eqNullSafe(F.col("s")), "left").select(
                 *tilts.columns,
                 (F.col("rest") - F.coalesce("taken", "all", F.lit(0))).alias("rest"),
-                F.coalesce("slice", F.lit(1 << RANK_BITS)).alias("after"),
+                F.coalesce("cut", F.lit(1 << RANK_BITS)).alias("after"),
                 F.when(F.col("all").isNotNull(), F.concat("spans", F.array(span))).otherwise(F.col("spans")).alias("spans"),
             ),
             folder,
