@@ -87,6 +87,13 @@ def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(shingle_hashes(word_hashes(text)), return_counts=True)
 
 
+def numbered(found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A bag as a set: one hash for the first occurrence of a shingle, another for its second, and so on."""
+    shingles, counts = found
+    places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mixed(np.repeat(shingles, counts) + places.astype(np.uint64) * _BASE)
+
+
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """The weighted Jaccard similarity of two bags; 0 when either is empty."""
     if not len(a[0]) or not len(b[0]):

@@ -4,11 +4,13 @@ Equal texts are one text from the start. Different ones meet in the buckets of
 their BagMinHash bands, and a pair counts only when the overlap of their whole
 bags of five-word shingles reaches the threshold. Linked texts form a class.
 
-No bucket is expanded into all its pairs. Its texts are compared with one
-leader first, which settles buckets of copies. Only buckets that still hold
-texts of different classes go on, each time with sixteen times as many leaders,
-until none is left. Leaders are minima, so even the largest bucket is summed up
-where its rows lie.
+No bucket is expanded into all its pairs. Its texts are first compared with one
+leader: the text that shares buckets with the most others, such as the original
+of many edited copies. That settles most buckets. The texts that still share one
+with another class then meet anew, by their rarest shingles: of two similar bags,
+both sorted rarest first, the first few shingles have one in common. Copies
+differ in their rare shingles, so these buckets are small. Those that still hold
+several classes get sixteen times as many leaders each time, until none is left.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablefeed.llm.bag_minhash import bag, band_keys, overlap
+from tablefeed.llm.bag_minhash import bag, band_keys, numbered, overlap
 from tablefeed.llm.common import held, run_folder, staged, unused
 from tablefeed.sources.tables import read_table
 
@@ -48,6 +50,12 @@ def _similarities(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.A
         yield pa.array([overlap(known(a.as_py()), known(b.as_py())) for a, b in pairs], pa.float64())
 
 
+def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    held(("near duplicates",), dict)
+    for texts in batches:
+        yield pa.array([numbered(bag(t.as_py())).view("i8") for t in texts], pa.list_(pa.int64()))
+
+
 def connected(edges: DataFrame, folder: str) -> DataFrame:
     """``node, label`` for every node of ``edges`` (``a, b``): the smallest node it is connected to.
 
@@ -71,15 +79,47 @@ def connected(edges: DataFrame, folder: str) -> DataFrame:
         labels = moved.select("node", "label")
 
 
+def crowded(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (``key, node, size, early``) whose key several nodes share.
+
+    ``weight`` says how many nodes the node meets over all its keys.
+    """
+    counts = members.groupBy("key").agg(F.count("*").alias("n"), F.max("early").alias("any")).where("n > 1 and any")
+    keys = F.collect_list(F.struct("key", "early")).alias("keys")
+    by_node = members.join(counts, "key").groupBy("node", "size").agg(F.sum("n").alias("weight"), keys)
+    return by_node.select("node", "size", "weight", F.inline("keys"))
+
+
+def rarest_shingles(texts: DataFrame, folder: str, similarity: float) -> DataFrame:
+    """``key, node, size, early``: the shingles by which every text meets all that are similar to it.
+
+    ``texts`` has ``node, text``. Repeated shingles are numbered, which makes a
+    bag a set. If two sets are similar enough and sorted alike, the first
+    ``n - ceil(s * n) + 1`` elements of the larger have one in common with the
+    first ``n - ceil(2 * s / (1 + s) * n) + 1`` of the smaller. These are ``early``.
+    """
+    sets = staged(texts.select("node", F.arrow_udf(_shingles, "array<bigint>")("text").alias("keys")), folder, "shingles")
+    members = sets.select("node", F.size("keys").alias("size"), F.explode("keys").alias("key"))
+    shared = members.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Shingles of one text alone are the rarest. They need no row, only their places.
+    commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), "key"))
+    ranked = members.join(shared, "key").withColumn("place", commonest)
+
+    def among_first(share: float) -> Column:
+        return F.col("place") >= F.ceil(F.col("size") * share - 1e-9)
+
+    ranked = ranked.where(among_first(similarity))
+    return ranked.select("key", "node", "size", among_first(2 * similarity / (1 + similarity)).alias("early"))
+
+
 def similar_texts(sketches: DataFrame, docs: DataFrame, folder: str, similarity: float = SIMILARITY) -> DataFrame | None:
     """``node, label`` of all texts linked to a different one; None when there are none.
 
     ``sketches`` has ``node, keys``, and ``docs`` has the ``text`` of each node.
     """
     distinct = sketches.where("keys is not null").groupBy("node").agg(F.first("keys").alias("keys"))
-    members = distinct.select("node", F.explode("keys").alias("key"))
-    crowded = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    members = staged(members.join(crowded.select("key"), "key").select("key", "node"), folder, "members-0")
+    buckets = distinct.select("node", F.lit(1).alias("size"), F.lit(True).alias("early"), F.explode("keys").alias("key"))
+    members = staged(crowded(buckets), folder, "members-0")
     texts = docs.where("text is not null").select(text_node().alias("node"), "text")
     texts = texts.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     texts = staged(texts, folder, "texts")
@@ -90,11 +130,12 @@ def similar_texts(sketches: DataFrame, docs: DataFrame, folder: str, similarity:
         if labels is None:
             labelled = members.withColumn("label", F.col("node"))
         else:
-            labelled = members.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
+            labelled = members.join(labels, "node", "left").select(*members.columns, F.coalesce("label", "node").alias("label"))
         salt = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(leaders))
-        led = labelled.groupBy("key", salt.alias("salt")).agg(F.min(F.struct("node", "label")).alias("leader"))
-        led = led.select("key", F.col("leader.node").alias("leader"), F.col("leader.label").alias("leads"))
-        pairs = labelled.join(led, "key").where("label <> leads")
+        led = labelled.where("early").groupBy("key", salt.alias("salt")).agg(F.max(F.struct("weight", "node", "label", "size")).alias("leader"))
+        led = led.select("key", F.col("leader.node").alias("leader"), F.col("leader.label").alias("leads"), F.col("leader.size").alias("led_size"))
+        pairs = labelled.join(led, "key").where("label <> leads and (early or led_size <= size)")
+        pairs = pairs.where(F.least("size", "led_size") >= F.greatest("size", "led_size") * similarity - 1e-9)
         pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -111,13 +152,17 @@ def similar_texts(sketches: DataFrame, docs: DataFrame, folder: str, similarity:
             labels = connected(edges, f"{folder}/classes-{turn}")
         # Leaders have met everyone in their bucket. The rest go on where classes still differ.
         rest = members.join(led.select("key", F.col("leader").alias("node")), ["key", "node"], "left_anti")
-        if labels is not None:
-            rest = rest.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
+        label = F.col("node") if labels is None else F.coalesce("label", "node")
+        rest = (rest if labels is None else rest.join(labels, "node", "left")).select(*members.columns, label.alias("label"))
+        mixed = rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("early").alias("any"))
+        rest = rest.join(mixed.where("low <> high and any").select("key"), "key").select(*members.columns)
+        turn += 1
+        if turn == 1:
+            open_texts = texts.join(rest.select("node").distinct(), "node", "left_semi")
+            rest = crowded(rarest_shingles(open_texts, folder, similarity))
         else:
-            rest = rest.withColumn("label", F.col("node"))
-        mixed = rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        turn, leaders = turn + 1, leaders * MORE_LEADERS
-        members = staged(rest.join(mixed.select("key"), "key").select("key", "node"), folder, f"members-{turn}")
+            leaders *= MORE_LEADERS
+        members = staged(rest, folder, f"members-{turn}")
     return labels
 
 

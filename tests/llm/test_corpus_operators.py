@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tablefeed.llm import language, quality
 from tablefeed.llm.bag_minhash import bag, overlap, signatures
 from tablefeed.llm.mixing import mix, mix_documents, source_targets, steady_chance, text_size
-from tablefeed.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from tablefeed.llm.near_duplicates import (
+    _keys,
+    drop_near_duplicates,
+    duplicate_classes,
+    rarest_shingles,
+    similar_texts,
+    text_node,
+)
 from tablefeed.llm.top_k import SortedLists, top_k
 
 
@@ -185,3 +192,31 @@ def test_quality_ranks_held_out_texts(spark, documents):
     kept = quality.keep_good_documents(docs.withColumnRenamed("lang", "score").union(documents([(999, " ", "x", None)])), full)
     assert {r.doc_id for r in kept.collect()} >= set(range(0, 200)) - {0}
     assert "score" in kept.columns and kept.where("doc_id = 999").count() == 0
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_similar_texts_share_one_of_their_rarest_shingles(spark, documents, tmp_path, seed):
+    rng = random.Random(seed)
+    base = [rng.choice("abcdefgh") for _ in range(60)]
+    texts = {" ".join(rng.choice("xyz") if rng.random() < edits else w for w in base) for edits in (0.0, 0.01, 0.03, 0.06) for _ in range(25)}
+    texts |= {"a " * n for n in (5, 40, 44, 60)} | {"one", "two words"}
+    rows = spark.createDataFrame([(t.encode(), t) for t in texts], "node binary, text string")
+    met = {}
+    for r in rarest_shingles(rows, str(tmp_path / "work"), 0.8).collect():
+        met.setdefault(r.key, []).append((r.size, bytes(r.node).decode(), r.early))
+    pairs = {tuple(sorted((a[1], b[1]))) for found in met.values() for a in found for b in found if a[2] and a[0] <= b[0]}
+    similar = {(a, b) for a in texts for b in texts if a < b and overlap(bag(a), bag(b)) >= 0.8}
+    assert similar <= pairs
+
+
+def test_edited_copies_of_an_original_take_few_comparisons_each(spark, documents, tmp_path):
+    rng = random.Random(4)
+    compared = []
+    for copies in (100, 400):
+        base = [f"w{rng.randrange(500)}" for _ in range(150)]
+        texts = [base] + [[*base[: (n := rng.randrange(150))], f"e{rng.randrange(10**12)}", *base[n + 1 :]] for _ in range(copies)]
+        docs = documents([(i, " ".join(t), None, None) for i, t in enumerate(texts)])
+        sketches = docs.select(text_node().alias("node"), F.arrow_udf(_keys, "array<bigint>")("text").alias("keys"))
+        similar_texts(sketches, docs, str(tmp_path / str(copies)))
+        compared.append(sum(spark.read.parquet(str(p)).count() for p in (tmp_path / str(copies)).glob("compared-*")))
+    assert compared[1] < 5 * compared[0] < 100 * 30
