@@ -211,12 +211,10 @@ def test_similar_texts_share_one_of_their_rarest_shingles(spark, documents, tmp_
 
 def test_edited_copies_of_an_original_take_few_comparisons_each(spark, documents, tmp_path):
     rng = random.Random(4)
-    compared = []
     for copies in (100, 400):
         base = [f"w{rng.randrange(500)}" for _ in range(150)]
         texts = [base] + [[*base[: (n := rng.randrange(150))], f"e{rng.randrange(10**12)}", *base[n + 1 :]] for _ in range(copies)]
         docs = documents([(i, " ".join(t), None, None) for i, t in enumerate(texts)])
         sketches = docs.select(text_node().alias("node"), F.arrow_udf(_keys, "array<bigint>")("text").alias("keys"))
         similar_texts(sketches, docs, str(tmp_path / str(copies)))
-        compared.append(sum(spark.read.parquet(str(p)).count() for p in (tmp_path / str(copies)).glob("compared-*")))
-    assert compared[1] < 5 * compared[0] < 100 * 30
+        assert sum(spark.read.parquet(str(p)).count() for p in (tmp_path / str(copies)).glob("compared-*")) < 5 * copies
