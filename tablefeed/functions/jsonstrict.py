@@ -26,9 +26,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _path(key: str) -> str:
-    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return f"$[0]['{escaped}']"
+def json_path(key: str) -> str:
+    """The path of a top-level key in the parsed value."""
+    quote = '"' if "'" in key else "'"
+    return f"$[0][{quote}{key}{quote}]"
 
 
 class StrictJson:
@@ -67,7 +68,7 @@ class StrictJson:
 
     def field(self, key: str) -> Column:
         """The value under a top-level key as a variant; SQL null when absent."""
-        return F.variant_get(self.parsed, _path(key), "variant")
+        return F.variant_get(self.parsed, json_path(key), "variant")
 
     def field_is_null(self, key: str) -> Column:
         """True when the key is absent or holds JSON null."""
@@ -82,7 +83,7 @@ class StrictJson:
         of a double, such as ``1e400``, have no exact form in Spark and give
         ``Infinity``.
         """
-        text = F.variant_get(self.parsed, _path(key), "string")
+        text = F.variant_get(self.parsed, json_path(key), "string")
         rounded = text.rlike(ROUNDED_NUMBER) & (self.field_type(key) == "DOUBLE")
         name = key.replace("`", "``")
         exact = F.from_json(self.body, f"`{name}` string").getField(key)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Escapes of a JSON string: quote, backslash and the short control forms.
 SHORT_ESCAPES = [("\\", "\\\\"), ('"', '\\"'), ("\b", "\\b"), ("\f", "\\f"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")]
@@ -49,6 +50,30 @@ def json_instant(ts: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit('"'), text, F.lit('"')), F.lit("null"))
 
 
+def json_value(value: Column, kind: T.DataType) -> Column:
+    """A column's value as JSON text that its own type reads back unchanged.
+
+    Numbers and booleans are written as such, but NaN and infinities, which JSON
+    numbers cannot hold, as strings. Times are taken as UTC. A type without a
+    form of its own gives what Spark writes for it.
+    """
+    if isinstance(kind, T.StringType):
+        return json_string(value)
+    if isinstance(kind, T.TimestampNTZType):
+        return json_instant(value)
+    if isinstance(kind, T.TimestampType):
+        return json_instant(F.convert_timezone(F.current_timezone(), F.lit("UTC"), value.cast("timestamp_ntz")))
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        text, size = value.cast("string"), F.abs(value)
+        special = F.isnan(value) | (size == float("inf"))
+        return F.coalesce(F.when(special, json_string(text)).otherwise(text), F.lit("null"))
+    if isinstance(kind, (T.NumericType, T.BooleanType)):
+        return F.coalesce(value.cast("string"), F.lit("null"))
+    if isinstance(kind, T.DateType):
+        return json_string(value.cast("string"))
+    return F.coalesce(F.to_json(value, {"ignoreNullFields": "false"}), F.lit("null"))
+
+
 def json_object(pairs: list[tuple[str, Column]]) -> Column:
     """``{"k1":v1,"k2":v2}`` from JSON-valued columns, keys in the given order."""
     parts: list[Column] = [F.lit("{")]

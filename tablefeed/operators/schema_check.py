@@ -23,25 +23,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablefeed.config import Reason
-from tablefeed.functions.jsonstrict import StrictJson
+from tablefeed.functions.jsonstrict import StrictJson, json_path
 from tablefeed.sources.tables import TargetSchema
 
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Numbers that JSON cannot hold. Columns of doubles take them as text.
+NOT_NUMBERS = ("NaN", "Infinity", "-Infinity")
 
 PARSED = "_parsed"
 
 
-def _fitted_value(doc: StrictJson, name: str, dt: T.DataType) -> Column:
+def _fitted_value(doc: StrictJson, name: str, dt: T.DataType, strict_text: bool = False) -> Column:
     """The target value of the JSON value under ``name``, or null when the
     value is absent, JSON null, or does not fit ``dt``.
 
     String columns take any JSON value (a string's text, or the JSON text
-    of anything else); timestamp columns take an ISO instant string.
+    of anything else), but only strings with ``strict_text``; timestamp columns
+    take an ISO instant string, and string arrays an array of strings and nulls.
     """
     kind = doc.field_type(name)
-    path = f"$[0]['{name}']"
+    path = json_path(name)
     if isinstance(dt, T.StringType):
+        if strict_text:
+            return F.when(kind == "STRING", F.variant_get(doc.parsed, path, "string"))
         return doc.field_as_text(name)
+    if isinstance(dt, T.ArrayType) and isinstance(dt.elementType, T.StringType):
+        return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(doc.parsed, path, "array<string>"))
     if isinstance(dt, T.TimestampType):
         return doc.field_as_instant(name)
     if isinstance(dt, T.TimestampNTZType):
@@ -52,7 +59,11 @@ def _fitted_value(doc: StrictJson, name: str, dt: T.DataType) -> Column:
         return F.when(kind.isin(*_INTEGRAL), F.try_variant_get(doc.parsed, path, dt.simpleString()))
     if isinstance(dt, (T.FloatType, T.DoubleType, T.DecimalType)):
         numeric = kind.isin(*_INTEGRAL) | kind.startswith("DECIMAL") | (kind == "DOUBLE")
-        return F.when(numeric, F.try_variant_get(doc.parsed, path, dt.simpleString()))
+        value = F.when(numeric, F.try_variant_get(doc.parsed, path, dt.simpleString()))
+        if isinstance(dt, T.DecimalType):
+            return value
+        text = F.when(kind == "STRING", F.variant_get(doc.parsed, path, "string"))
+        return F.when(text.isin(*NOT_NUMBERS), text.try_cast(dt)).otherwise(value)
     if isinstance(dt, T.DateType):
         text = doc.field_as_text(name)
         ok = (kind == "STRING") & text.rlike(r"^\d{4}-\d{2}-\d{2}$")
@@ -68,9 +79,11 @@ class SchemaRules:
         target: TargetSchema,
         allow_unknown: bool = False,
         required: list[str] | tuple[str, ...] | None = None,
+        strict_text: bool = False,
     ):
         self.target = target
         self.allow_unknown = allow_unknown
+        self.strict_text = strict_text
         names = set(target.columns)
         missing = [c for c in (required or []) if c not in names]
         if missing:
@@ -91,7 +104,7 @@ class SchemaRules:
         doc = StrictJson(body, parsed)
         cols = []
         for f in self.target.schema.fields:
-            cols.append(_fitted_value(doc, f.name, f.dataType).alias(self._value(f.name)))
+            cols.append(_fitted_value(doc, f.name, f.dataType, self.strict_text).alias(self._value(f.name)))
             cols.append((~doc.field_is_null(f.name)).alias(self._present(f.name)))
         return cols
 
@@ -105,7 +118,7 @@ class SchemaRules:
             rules = rules.when(unknown, F.lit(Reason.UNKNOWN_FIELD))
         mismatch = F.lit(False)
         for f in self.target.schema.fields:
-            if not isinstance(f.dataType, T.StringType):
+            if self.strict_text or not isinstance(f.dataType, T.StringType):
                 mismatch = mismatch | (F.col(self._present(f.name)) & F.col(self._value(f.name)).isNull())
         rules = rules.when(mismatch, F.lit(Reason.TYPE_MISMATCH))
         if self.required:

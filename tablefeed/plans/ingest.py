@@ -86,6 +86,12 @@ def _location(tables: IngestTables, name: str) -> str:
     return f"{tables.staging.rsplit('/', 1)[0]}/{name}"
 
 
+def ensure_outputs(spark: SparkSession, tables: IngestTables, **outputs: DataFrame) -> None:
+    """Create the named output tables that do not exist yet, each with the columns of what is written to it."""
+    for name, df in outputs.items():
+        _ensure(spark, getattr(tables, name), df, _location(tables, name))
+
+
 def _has_partition(spark: SparkSession, table: str, epoch: int, pipeline: str) -> bool:
     """Whether the catalog lists the pipeline's ``epoch`` in ``table`` (no Spark job)."""
     try:
@@ -169,7 +175,7 @@ def ingest_epoch(
 
     message_cols = [c for c in staged.columns if c not in (ROW, "route", "reason")]
     failures = staged.where(F.col("route") == Route.FAILURE).select(*message_cols, "reason")
-    _ensure(spark, tables.dead_letters, failures, _location(tables, "dead_letters"))
+    ensure_outputs(spark, tables, dead_letters=failures)
 
     # The target and the dead letters are independent outputs: write both at
     # once. A failed target write either stops the job or, when a retry can
@@ -207,7 +213,7 @@ def ingest_epoch(
         retries = retry.withColumn("attempt", F.greatest(F.col("attempt"), F.lit(1))).select(*message_cols, "reason")
     else:
         retries = retry.select(*message_cols, "reason", F.lit(1).alias("attempt"))
-    _ensure(spark, tables.retries, retries, _location(tables, "retries"))
+    ensure_outputs(spark, tables, retries=retries)
     if write_failed or _has_partition(spark, tables.retries, epoch, pipeline):
         # Written, or emptied when an earlier run of this epoch left retries.
         overwrite_partition(retries, tables.retries, epoch, pipeline)
@@ -215,22 +221,23 @@ def ingest_epoch(
         on_step("retries", epoch)
 
     ledger = commit_ledger(final, batch_key=batch_key, position=position)
-    _ensure(spark, tables.ledger, ledger, _location(tables, "ledger"))
+    ensure_outputs(spark, tables, ledger=ledger)
     overwrite_partition(ledger, tables.ledger, epoch, pipeline)
     if on_step:
         on_step("ledger", epoch)
     return final.drop("content")
 
 
-def final_routes(spark: SparkSession, tables: IngestTables) -> DataFrame:
-    """Every message of all epochs ingested so far, with the route it took in the end.
+def final_routes(spark: SparkSession, tables: IngestTables, epoch: int | None = None) -> DataFrame:
+    """Every message of all epochs ingested so far, or of one, with the route it took in the end.
 
     Messages are staged before the target is written. Where that write failed,
     the accepted messages of the epoch went to retry instead. Holds for
     per-record routing; has the columns of the staged messages, ``pipeline_id``
     and ``epoch``.
     """
-    staged = spark.read.parquet(tables.staging)
+    one = "" if epoch is None else f"/{PIPELINE}={tables.pipeline_id}/{EPOCH}={int(epoch)}"
+    staged = spark.read.option("basePath", tables.staging).parquet(tables.staging + one)
     failed = spark.table(tables.retries).where(F.col("reason") == Reason.TRANSIENT)
     failed = failed.select(*RUN_KEYS).distinct().withColumn("_failed", F.lit(True))
     retried = (F.col("route") == Route.SUCCESS) & F.coalesce("_failed", F.lit(False))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tablefeed.functions.text import byte_size
 
 MESSAGE_COLUMNS = ["record_id", "content", "size"]
+# What Spark's binaryFile source gives.
+FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_messages(
