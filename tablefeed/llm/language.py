@@ -27,7 +27,7 @@ EPOCHS = 6
 BATCH = 32
 RATE = 0.05
 SAMPLE_PER_LANGUAGE = 1500
-MOST_LANGUAGES = 256
+SAMPLE_ROWS = 384_000
 TARGET_PRECISION = 0.99
 BLOCK = 1 << 20
 
@@ -115,22 +115,25 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["lang", "found", "counts"])
 
 
-def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed: int = 7) -> LanguageModel:
+def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> LanguageModel:
     """Train on the rows of ``docs`` (``lang, text``) whose language is known.
 
-    At most about ``per_language`` rows of each language are used, chosen by a
-    hash of the text, so frequent languages don't drown rare ones. The model
-    learns the ``MOST_LANGUAGES`` most frequent ones. Whole texts
-    are read; a text reaches the driver as at most ``2 ** BUCKET_BITS`` counts. One
-    example in five is held back to set the temperature and the threshold.
+    At most about ``per_language`` different texts of each language are used,
+    chosen by a hash of the text, so frequent languages don't drown rare ones.
+    With very many languages each gets fewer, about ``sample_rows`` in all, but
+    one at least. Whole texts are read; a text reaches the driver as at most
+    ``2 ** BUCKET_BITS`` counts. One example in five is held back to set the
+    temperature and the threshold.
     """
     rows = docs.where("lang is not null and text is not null").select("lang", "text")
-    totals = rows.groupBy(F.col("lang").alias("known")).agg(F.count("*").alias("rows"))
-    totals = F.broadcast(totals.orderBy(F.desc("rows"), "known").limit(MOST_LANGUAGES))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = rows.join(totals, F.col("lang") == F.col("known")).where(draw * F.col("rows") < per_language)
+    rows = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30))
+    totals = rows.groupBy(F.col("lang").alias("known")).agg(F.count("*").alias("rows"), F.min("draw").alias("first"))
+    totals = staged(totals, run_folder(docs.sparkSession, "language"), "totals")
+    share = min(per_language, sample_rows / max(totals.count(), 1))
+    taken = (F.col("draw") * F.col("rows") < share) | (F.col("draw") == F.col("first"))
+    chosen = rows.join(totals, F.col("lang") == F.col("known")).where(taken).select("lang", "text").distinct()
     schema = "lang string, found array<int>, counts array<int>"
-    examples = staged(chosen.select("lang", "text").mapInArrow(_examples, schema), run_folder(docs.sparkSession, "language"), "examples").toArrow()
+    examples = staged(chosen.mapInArrow(_examples, schema), run_folder(docs.sparkSession, "language"), "examples").toArrow()
     if not len(examples):
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 1)), np.zeros(0), 1.0, 1.0)
 

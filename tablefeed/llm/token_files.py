@@ -40,7 +40,7 @@ HEADER = struct.Struct("<II")
 LEVEL = 1
 MOST_READERS = 20_000
 
-MANIFEST = "file string, first_doc_id bigint, documents bigint, tokens bigint, bytes bigint"
+MANIFEST = "file string, first_doc_id bigint, last_doc_id bigint, documents bigint, tokens bigint, bytes bigint"
 
 
 class TokenFileWriter:
@@ -119,7 +119,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     Files follow each other in ascending order of ``doc_id``, null ids first.
     Each document ends with ``end_id``; null and empty texts hold only that.
     Repeated rows are kept. The manifest has one row per file: its path, first
-    document id, documents, tokens and bytes.
+    and last document id, documents, tokens and bytes.
 
     Each attempt of a task writes a file with a name of its own, and the
     manifest, written once, lists only files of attempts that succeeded.
@@ -143,9 +143,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
         if out is not None:
             out.close()
             sizes = np.array(out.entries, np.int64).sum(axis=0)
-            row = [f"{folder}/{file}"], [out.ids[0]], [len(out.ids)], [sizes[1] // 4], [sizes[0]]
-            types = (pa.string(), *[pa.int64()] * 4)
-            names = ["file", "first_doc_id", "documents", "tokens", "bytes"]
+            row = [f"{folder}/{file}"], [out.ids[0]], [out.ids[-1]], [len(out.ids)], [sizes[1] // 4], [sizes[0]]
+            types = (pa.string(), *[pa.int64()] * 5)
+            names = ["file", "first_doc_id", "last_doc_id", "documents", "tokens", "bytes"]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types, strict=True)], names)
 
     # The second key only splits a document id that many rows share.
@@ -165,9 +165,10 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before it and ``ids_crc32`` is the
     CRC-32 of its ids as stored. Every frame's checksum is verified.
     """
-    before = Window.orderBy(F.col("first_doc_id").asc_nulls_first(), "last").rowsBetween(Window.unboundedPreceding, -1)
-    files = manifest.withColumn("last", F.monotonically_increasing_id())
-    files = files.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
+    # Copies of one id may fill several files. The last of these may go on to the next id, so it follows the others.
+    order = [F.col("first_doc_id").asc_nulls_first(), F.col("last_doc_id").asc_nulls_first(), "file"]
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    files = manifest.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -104,7 +104,8 @@ def _best(k: int):
                 continue
             wanted, vectors = np.stack(same["whole"].to_numpy()), np.stack(rows["whole"].to_numpy())
             if np.abs(wanted).max() * np.abs(vectors).max() * size >= EXACT_DOUBLE:
-                raise ValueError("components are too large for exact integer scores")
+                parts += [_plain_best(row, query_id, query, rows, k) for row, query_id, query in zip(same["row"], same["vec_id"], wanted, strict=True)]
+                continue
             ids, places = rows["vec_id"].to_numpy(), rows["row"].to_numpy()
             # The query's own row may take one of the places.
             answers = SortedLists(vectors).search(wanted, min(k + 1, len(rows)))
@@ -118,6 +119,22 @@ def _best(k: int):
     return best
 
 
+def _plain_best(row: int, query_id: int, query: np.ndarray, rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The best rows of a block for a query whose products may pass what doubles hold exactly.
+
+    Scores are ranked as they are; one beyond 64 bits is returned as the nearest 64-bit integer.
+    """
+    query = [int(x) for x in query]
+    found = [
+        (-sum(a * int(b) for a, b in zip(query, vector, strict=True)), vec_id)
+        for vec_id, place, vector in zip(rows["vec_id"], rows["row"], rows["whole"], strict=True)
+        if place != row
+    ]
+    best = sorted(found)[:k]
+    scores = [min(max(-score, -(2**63)), 2**63 - 1) for score, _ in best]
+    return pd.DataFrame({"query_row": row, "query_id": query_id, "vec_id": [i for _, i in best], "score": np.array(scores, np.int64)})
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = K, block_rows: int = BLOCK_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """Each query's ``k`` highest integer inner products with all other rows.
 

@@ -218,3 +218,20 @@ def test_edited_copies_of_an_original_take_few_comparisons_each(spark, documents
         sketches = docs.select(text_node().alias("node"), F.arrow_udf(_keys, "array<bigint>")("text").alias("keys"))
         similar_texts(sketches, docs, str(tmp_path / str(copies)))
         assert sum(spark.read.parquet(str(p)).count() for p in (tmp_path / str(copies)).glob("compared-*")) < 5 * copies
+
+
+def test_every_language_is_learned(spark):
+    rows = [(f"l{n}", f"{chr(97 + n % 26) * 3}{chr(97 + n // 26) * 2} word") for n in range(300) for _ in range(3)]
+    model = language.fit(spark.createDataFrame(rows, "lang string, text string"), sample_rows=100)
+    assert len(model.languages) == 300
+
+
+def test_large_components_are_scored_exactly(spark):
+    vectors = [(0, [1e12, 1.0]), (1, [1e12, 0.5]), (2, [1e12, -0.5]), (3, [-1e3, 0.0]), (4, [1e1, 1.0])]
+    table = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>")
+    got = [(r.rank, r.vec_id, r.score) for r in top_k(table, F.col("vec_id") == 4, k=5).orderBy("rank").collect()]
+    whole = {i: [int(x * 256) for x in v] for i, v in vectors}
+    scores = sorted((-sum(a * b for a, b in zip(whole[4], v, strict=True)), i) for i, v in whole.items() if i != 4)
+    assert got == [(n, i, -score) for n, (score, i) in enumerate(scores, 1)]
+    beyond = top_k(table, F.col("vec_id") == 0, k=2).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in beyond] == [(1, 2**63 - 1), (2, 2**63 - 1)]

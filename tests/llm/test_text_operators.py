@@ -205,6 +205,15 @@ def test_token_files_return_every_document_in_order(spark, documents, tmp_path):
     assert read_token_files(write_token_files(documents([]), str(tmp_path / "none"))).count() == 0
 
 
+def test_copies_of_one_id_over_several_files_stay_in_order(spark, documents, tmp_path):
+    rows = [(49, "before")] + [(50, f"copy {i}") for i in range(400)] + [(99, "after")]
+    docs = documents([(i, t, None, None) for i, t in rows])
+    manifest = write_token_files(docs.repartition(6), str(tmp_path / "files"))
+    assert manifest.count() > 2
+    got = sorted(read_token_files(manifest).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [i for i, _ in rows]
+
+
 def test_a_damaged_frame_is_noticed(spark, documents, tmp_path):
     (row,) = write_token_files(documents([(1, "some words", None, None)]), str(tmp_path / "files")).collect()
     with open(row.file, "r+b") as file:
