@@ -208,7 +208,10 @@ def test_token_files_return_every_document_in_order(spark, documents, tmp_path):
 def test_copies_of_one_id_over_several_files_stay_in_order(spark, documents, tmp_path):
     rows = [(49, "before")] + [(50, f"copy {i}") for i in range(400)] + [(99, "after")]
     docs = documents([(i, t, None, None) for i, t in rows])
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
     manifest = write_token_files(docs.repartition(6), str(tmp_path / "files"))
+    spark.conf.unset(coalesce)
     assert manifest.count() > 2
     got = sorted(read_token_files(manifest).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == [i for i, _ in rows]
