@@ -1,44 +1,30 @@
 """Size guard, UTF-8 decoding and the JSON shape check."""
 
+from itertools import product
+
 import pytest
 
 from tablefeed.functions.text import decode_utf8, json_shaped
 from tablefeed.operators.screen import screen_messages, size_guard
 
-# Cases of the shape check, made up for the test: text and whether it looks like JSON.
-SHAPE_CASES = [
-    ('{"port":8443}', True),
-    ('["up", "down"]', True),
-    ('\t\n {"zone": null}\r\n\t', True),
-    ('{"rack": {"slots": [{"id": 9}]}}', True),
-    (None, False),
-    ("", False),
-    ("\r\n \t\t", False),
-    ("<alarm level='3'/>", False),
-    ("host;load\nweb-7;0.93", False),
-    ("fan speed nominal", False),
-    ('["open"}', False),
-    ("{}", True),
-    ("[]", True),
-    ("{oops}", True),
-    ('{"a":{"b":1}', True),
-    ('{"a":1}\n{"a":2}', True),
-    ("\x00{}\x1f", True),
-    ("{", False),
-    ('{"a":1', False),
-    ("42", False),
-    ('"s"', False),
-    ("﻿{}", False),
-    (" {}", False),
-    ("{} ", False),
-    ("{}\u007f", False),
-]
-
-
-def test_shape_cases(spark):
-    df = spark.createDataFrame(SHAPE_CASES, "body string, expected boolean")
-    got = df.select("expected", json_shaped("body").alias("got")).collect()
-    assert [r.got for r in got] == [r.expected for r in got]
+# Texts are put together from every choice of these: what stands around the outermost characters, these, and what is between.
+AROUND = ["", " ", "\t\r\n", "\x00\x1f", "\x7f", "\u00a0", "\u2028", "\ufeff", "x"]
+OPENING = ["{", "[", "", "<", '"']
+CLOSING = ["}", "]", "", ">", '"']
+BETWEEN = ["", "no json", "}{", "\n"]
+
+
+def looks_like_json(text):
+    """Whether the first and the last character above U+0020 at either end are a pair of brackets."""
+    places = [i for i, c in enumerate(text) if c > " "]
+    return len(places) > 1 and text[places[0]] + text[places[-1]] in ("{}", "[]")
+
+
+def test_shape_is_told_from_the_ends(spark):
+    texts = {"".join(parts) for parts in product(AROUND, OPENING, BETWEEN, CLOSING, AROUND)}
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "body string")
+    got = {r.body: r.shaped for r in df.select("body", json_shaped("body").alias("shaped")).collect()}
+    assert got == {t: looks_like_json(t) for t in texts} | {None: False}
 
 
 def test_invalid_utf8_is_replaced_not_rejected(spark):
