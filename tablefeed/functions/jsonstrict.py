@@ -8,6 +8,10 @@ shifts or breaks the array. The variant parser itself rejects bad syntax,
 single quotes, unquoted keys, trailing commas, raw control characters in
 strings, duplicate keys at any depth, and anything around the value other
 than space, tab, LF and CR.
+
+The parser holds long numbers and numbers with an exponent as doubles. A
+body with such numbers gets a third element: the body again, with every number
+as a marked string that keeps its digits.
 """
 
 from __future__ import annotations
@@ -18,18 +22,25 @@ from pyspark.sql import functions as F
 from tablefeed.functions.timestamps import iso_instant
 
 JSON_WHITESPACE = " \t\n\r"
-# How Spark writes a double.
-ROUNDED_NUMBER = r"\A-?(\d+\.\d+(E-?\d+)?|Infinity)\z"
+# A number that the parsed value holds as a double: more than 38 digits, or an exponent.
+ROUNDED_NUMBER = r"[:,\[\s]-?[0-9](?:[0-9.]{38}|[0-9.]*[eE])"
+# From the end of the last number on: strings and other text, then the next number.
+NEXT_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def json_path(key: str) -> str:
+def json_path(key: str, element: int = 0) -> str:
     """The path of a top-level key in the parsed value."""
     quote = '"' if "'" in key else "'"
-    return f"$[0][{quote}{key}{quote}]"
+    return f"$[{element}][{quote}{key}{quote}]"
+
+
+def _number_mark(body: Column) -> Column:
+    """What a number's string starts with; no body holds its own hash."""
+    return F.concat(F.lit("#"), F.xxhash64(body).cast("string"), F.lit("#"))
 
 
 class StrictJson:
@@ -41,14 +52,16 @@ class StrictJson:
 
     @staticmethod
     def parse(body: Column | str) -> Column:
-        """The variant of ``[body, fingerprint]``; null when that is not JSON.
+        """The variant of ``[body, fingerprint, ...]``; null when that is not JSON.
 
         Materialize it once as a column and pass it back as ``parsed`` so the
         text is parsed a single time per row.
         """
         body = _col(body)
         fingerprint = F.xxhash64(body).cast("string")
-        return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), fingerprint, F.lit("]")))
+        marked = F.regexp_replace(body, F.lit(NEXT_NUMBER), F.concat(F.lit('$1"'), _number_mark(body), F.lit('$2"')))
+        again = F.when(body.rlike(ROUNDED_NUMBER), F.concat(F.lit(","), marked)).otherwise("")
+        return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), fingerprint, again, F.lit("]")))
 
     @property
     def valid(self) -> Column:
@@ -78,16 +91,15 @@ class StrictJson:
     def field_as_text(self, key: str) -> Column:
         """A string's unescaped text, or the JSON text of any other value.
 
-        Numbers of more than 38 digits pass through a double in the parsed
-        value; their text is read again from the body. Numbers beyond the range
-        of a double, such as ``1e400``, have no exact form in Spark and give
-        ``Infinity``.
+        Numbers keep the digits they have in the body, at any depth.
         """
-        text = F.variant_get(self.parsed, json_path(key), "string")
-        rounded = text.rlike(ROUNDED_NUMBER) & (self.field_type(key) == "DOUBLE")
-        name = key.replace("`", "``")
-        exact = F.from_json(self.body, f"`{name}` string").getField(key)
-        return F.when(rounded, exact).otherwise(text)
+        marked = F.variant_get(self.parsed, json_path(key, 2), "string")
+        number = F.concat(F.lit('"?'), _number_mark(self.body), F.lit('([0-9.eE+-]+)"?'))
+        exact = F.when(marked.isNotNull(), F.regexp_replace(marked, number, F.lit("$1")))
+        return F.coalesce(exact, self._text(key))
+
+    def _text(self, key: str) -> Column:
+        return F.variant_get(self.parsed, json_path(key), "string")
 
     def field_type(self, key: str) -> Column:
         """Spark's name for the JSON type under a key (STRING, BIGINT, OBJECT<...>)."""
@@ -100,4 +112,4 @@ class StrictJson:
         pattern (a number has no ``T`` or ``:``, an object or array starts
         with a bracket, and true, false and null are words).
         """
-        return iso_instant(self.field_as_text(key))
+        return iso_instant(self._text(key))
