@@ -1,17 +1,19 @@
 """Exact and approximate quantiles per group.
 
-The exact form never gathers a group in one place: values are
-range-partitioned by ``(group, value)``, so a hot group spreads over many
-tasks. Each value's rank comes from a small table of per-partition
-counts, and the value at each wanted rank is picked with a join.
+The exact form never gathers a group in one place. Equal values are counted
+first, so that a value held by many rows is one row from then on. The values
+are range-partitioned by ``(group, value)``, and sums per partition tell which
+partition holds a wanted rank. Only there are values counted through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablefeed.operators.batches import dense_positions
+from tablefeed.workspace import checkpoint_root
+
+COPIES = "n_copies"
 
 
 def exact_quantiles(
@@ -25,29 +27,37 @@ def exact_quantiles(
     lower quantile: the smallest value v with at least a fraction q of the
     group's values <= v, i.e. the value at rank ``ceil(q * n)``.
 
-    ``extra`` names further aggregates over the group's values (``max``,
-    conditional counts, ...); they are computed from the same sorted copy,
-    so the input is read once. Groups with no non-null value are absent.
-    ``by`` may be empty for one overall group.
+    ``extra`` names further aggregates over the group's distinct values, each
+    with its number of rows in ``n_copies`` (``max``, sums of ``n_copies``
+    under a condition, ...). The input is read once. Groups with no non-null
+    value are absent. ``by`` may be empty for one overall group.
     """
-    vals = df.select(*by, value).where(F.col(value).isNotNull())
-    ranked = dense_positions(vals, [value], lane=by or None, out="_rank")
-    aggs = [F.count(F.lit(1)).alias("n"), *[c.alias(name) for name, c in (extra or {}).items()]]
-    sizes = ranked.groupBy(*by).agg(*aggs)
-    wanted = F.array(
-        *[
-            F.struct(F.lit(name).alias("q"), (F.greatest(F.ceil(F.lit(q) * F.col("n")), F.lit(1)) - 1).alias("rank"))
-            for name, q in quantiles.items()
-        ]
+    checkpoint_root(df.sparkSession)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias(COPIES))
+    # Partition ids must not change between the passes below.
+    counts = counts.repartitionByRange(*by, value).withColumn("_part", F.spark_partition_id()).checkpoint()
+    total = F.coalesce(F.sum(COPIES), F.lit(0))
+    sizes = counts.groupBy(*by).agg(total.alias("n"), *[c.alias(name) for name, c in (extra or {}).items()])
+
+    # One row per partition and group: bounded by partitions x groups, not by rows.
+    group = Window.partitionBy(*by)
+    parts = counts.groupBy("_part", *by).agg(total.alias("_rows"))
+    parts = parts.withColumns({"_n": F.sum("_rows").over(group), "_end": F.sum("_rows").over(group.orderBy("_part"))})
+    ranks = {name: F.greatest(F.ceil(F.lit(q) * F.col("_n")), F.lit(1)) for name, q in quantiles.items()}
+    holds = F.exists(F.array(*ranks.values()), lambda rank: rank.between(F.col("_end") - F.col("_rows") + 1, F.col("_end")))
+    holding = parts.where(holds).select(
+        F.col("_part").alias("_p"), *[F.col(c).alias(f"_g_{c}") for c in by], "_n", (F.col("_end") - F.col("_rows")).alias("_before")
     )
-    targets = sizes.select(*[F.col(c).alias(f"_t_{c}") for c in by], F.explode(wanted).alias("_t"))
-    cond = [ranked["_rank"] == targets["_t.rank"]] + [ranked[c].eqNullSafe(targets[f"_t_{c}"]) for c in by]
-    picked = ranked.join(targets, cond).select(*by, F.col("_t.q").alias("q"), F.col(value).alias("_v"))
-    per_group = picked.groupBy(*by).agg(*[F.max(F.when(F.col("q") == name, F.col("_v"))).alias(name) for name in quantiles])
+
+    on = [counts["_part"] == holding["_p"]] + [counts[c].eqNullSafe(holding[f"_g_{c}"]) for c in by]
+    last = F.col("_before") + F.sum(COPIES).over(Window.partitionBy("_part", *by).orderBy(value))
+    held = counts.join(holding, on).withColumn("_last", last)
+    here = {name: rank.between(F.col("_last") - F.col(COPIES) + 1, F.col("_last")) for name, rank in ranks.items()}
+    picked = held.groupBy(*by).agg(*[F.max(F.when(match, F.col(value))).alias(name) for name, match in here.items()])
     if not by:
-        return sizes.crossJoin(per_group)
-    on = [sizes[c].eqNullSafe(per_group[c]) for c in by]
-    return sizes.join(per_group, on).select(*[sizes[c] for c in by], *[c for c in sizes.columns if c not in by], *quantiles)
+        return sizes.crossJoin(picked)
+    same = [sizes[c].eqNullSafe(picked[c]) for c in by]
+    return sizes.join(picked, same).select(*[sizes[c] for c in by], "n", *(extra or {}), *quantiles)
 
 
 def lower_quantile(column: str, q: float) -> Column:

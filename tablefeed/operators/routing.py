@@ -61,7 +61,17 @@ def with_batch_no(msgs: DataFrame, position: str = "lane_offset", batch_size: in
     return msgs.withColumn("batch_no", F.expr(f"`{position}` div {int(batch_size)}"))
 
 
-def route_outcomes(classified: DataFrame, atomic: str = "record", batch_key: tuple[str, ...] = ("lane", "batch_no")) -> DataFrame:
+def tainted_batches(classified: DataFrame, batch_key: tuple[str, ...] = ("lane", "batch_no")) -> DataFrame:
+    """The keys of batches in which a survivor has a schema reason; only reasons and keys are shuffled."""
+    return classified.where(F.col("reason").isin(*Reason.SCHEMA)).select(*batch_key).distinct()
+
+
+def route_outcomes(
+    classified: DataFrame,
+    atomic: str = "record",
+    batch_key: tuple[str, ...] = ("lane", "batch_no"),
+    tainted: DataFrame | None = None,
+) -> DataFrame:
     """Add ``route`` from ``reason``; in atomic mode a bad record fails its batch.
 
     Per record: ``ok`` is success, anything else failure. Atomic: when any
@@ -69,22 +79,19 @@ def route_outcomes(classified: DataFrame, atomic: str = "record", batch_key: tup
     a failure; the culprits keep their reason and the others get
     ``batch_rejected``. Screening rejects always keep their own reason.
 
-    The tainted batches come from a map-side partial aggregate (one small
-    row per batch and task), joined back on the batch key, so a batch that
+    The tainted batches are joined back on the batch key, so a batch that
     holds a great many repeated deliveries is split across tasks by the
     adaptive skew-join handling instead of landing in one window partition.
+    Pass them as ``tainted`` where they were written before: Spark then knows
+    their size, and a small set is broadcast instead of shuffling the messages.
     """
     if atomic == "record":
         out = classified
     elif atomic == "batch":
         key = list(batch_key)
-        schema_bad = F.col("reason").isin(*Reason.SCHEMA)
-        tainted = (
-            classified.groupBy(*key)
-            .agg(F.max(schema_bad.cast("int")).alias("_bad"))
-            .where(F.col("_bad") == 1)
-            .select(*[F.col(c).alias(f"_b_{c}") for c in key], F.lit(True).alias("_tainted"))
-        )
+        if tainted is None:
+            tainted = tainted_batches(classified, batch_key)
+        tainted = tainted.select(*[F.col(c).alias(f"_b_{c}") for c in key], F.lit(True).alias("_tainted"))
         on = [classified[c].eqNullSafe(tainted[f"_b_{c}"]) for c in key]
         joined = classified.join(tainted, on, "left")
         reason = F.when((F.col("reason") == Reason.OK) & F.col("_tainted"), F.lit(Reason.BATCH_REJECTED)).otherwise(

@@ -15,12 +15,13 @@ from tablefeed.functions.jsonstrict import StrictJson
 from tablefeed.functions.timestamps import seconds_between, utc_floor
 from tablefeed.operators import screen as scr
 from tablefeed.operators.ledger import ingest_report as report_routes
-from tablefeed.operators.quantiles import approx_quantile, exact_quantiles
+from tablefeed.operators.quantiles import COPIES, approx_quantile, exact_quantiles
 from tablefeed.operators.routing import spread
 from tablefeed.operators.schema_check import check_schema
 from tablefeed.plans import inputs
 from tablefeed.sources.messages import read_messages
 from tablefeed.sources.tables import read_table
+from tablefeed.workspace import checkpoint_root
 
 HOUR = 3600
 DAY = 86400
@@ -236,7 +237,8 @@ def event_lag_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival hour: how far accepted events lag, late and ahead counts."""
     rows = _lagged(spark, folder).withColumn("hour", utc_floor("arrived_at", HOUR))
     lag = F.col("lag")
-    extra = {"max_lag": F.max(lag), "n_late": _n(lag > 600), "n_ahead": _n(lag < 0)}
+    late, ahead = (F.sum(F.when(far, F.col(COPIES)).otherwise(0)) for far in (lag > 600, lag < 0))
+    extra = {"max_lag": F.max(lag), "n_late": late, "n_ahead": ahead}
     q = exact_quantiles(rows, ["hour"], "lag", {"p50_lag": 0.5}, extra)
     return q.select("hour", F.col("n").alias("n_events"), "p50_lag", "max_lag", "n_late", "n_ahead")
 
@@ -263,10 +265,12 @@ def payload_key_frequency(spark: SparkSession, folder: str) -> DataFrame:
     rows = inputs.accepted_rows(spark, folder)
     doc = StrictJson("payload")
     objects = rows.where(F.coalesce(doc.valid & doc.is_object, F.lit(False)))
-    keyed = objects.select(F.explode(F.array_distinct(doc.top_level_keys)).alias("key_name"))
-    total = objects.agg(_count().alias("_total"))
-    counts = keyed.groupBy("key_name").agg(_count().alias("n_rows"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    # A null among the keys stands for the object itself, so that one pass gives the total, too.
+    keys = F.concat(F.array_distinct(doc.top_level_keys), F.array(F.lit(None).cast("string")))
+    checkpoint_root(spark)
+    counts = objects.select(F.explode(keys).alias("key_name")).groupBy("key_name").agg(_count().alias("n_rows")).checkpoint()
+    total = counts.where("key_name is null").select(F.col("n_rows").alias("_total"))
+    return counts.where("key_name is not null").crossJoin(F.broadcast(total)).select(
         "key_name", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share")
     )
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tablefeed.config import MAX_BYTES, Reason, Route
 from tablefeed.operators.ledger import commit_ledger
-from tablefeed.operators.routing import classify, route_outcomes
+from tablefeed.operators.routing import classify, route_outcomes, tainted_batches
 from tablefeed.sinks.tables import (
     EPOCH,
     PIPELINE,
@@ -169,8 +169,12 @@ def ingest_epoch(
     routed.select(*staged_cols, F.when(accepted, F.col(ROW)).alias(ROW)).write.mode("overwrite").parquet(stage_path)
     staged = spark.read.parquet(stage_path)
     if atomic == "batch":
-        # The batch fate reads only the staged reasons, never parses again.
-        staged = route_outcomes(staged.drop("route"), atomic="batch", batch_key=batch_key)
+        # The batch fate reads only the staged reasons, never parses again. It is
+        # decided once, for all outputs.
+        tainted_path = f"{tables.staging}-tainted/{PIPELINE}={pipeline}/{EPOCH}={int(epoch)}"
+        tainted_batches(staged, batch_key).write.mode("overwrite").parquet(tainted_path)
+        tainted = spark.read.parquet(tainted_path)
+        staged = route_outcomes(staged.drop("route"), atomic="batch", batch_key=batch_key, tainted=tainted)
         staged = staged.withColumn(ROW, F.when(F.col("route") == Route.SUCCESS, F.col(ROW)))
 
     message_cols = [c for c in staged.columns if c not in (ROW, "route", "reason")]
