@@ -9,6 +9,7 @@ a longer one of equal standing are dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -79,12 +80,12 @@ def scan(text: str | None, phrases: tuple[tuple[str, str], ...] = tuple(PHRASES.
     """Scan one text; null and empty texts have no words and no finds."""
     words = words_of(text)
     joined = b" %b " % b" ".join(words)
-    places = [
-        (joined.count(b" ", 0, m.start()) - 1, label)
-        for phrase, pattern, label in _places(phrases)
-        if phrase in joined
-        for m in pattern.finditer(joined)
-    ]
+    places = []
+    for phrase, pattern, label in _places(phrases):
+        word = counted = 0
+        for m in pattern.finditer(joined) if phrase in joined else ():
+            word, counted = word + joined.count(b" ", counted, m.start()), m.start()
+            places.append((word - 1, label))
     # A keyword may stand within a longer word, such as bsd in freebsd.
     present = {k for shared, keywords in _keywords().items() if shared in joined for k in keywords if k in joined}
     finds = [
@@ -93,11 +94,15 @@ def scan(text: str | None, phrases: tuple[tuple[str, str], ...] = tuple(PHRASES.
         if rule.keyword in present
         for m in rule.pattern.finditer(joined)
     ]
-    kept: list[tuple[int, int, Rule]] = []
+    # Kept finds lie apart from each other, so a find can only overlap its two neighbours among them.
+    starts: list[int] = []
+    kept: dict[int, tuple[int, int, Rule]] = {}
     for _, start, end, rule in sorted(finds, key=lambda f: (f[0], f[1] - f[2])):
-        if all(end <= a or b <= start for a, b, _ in kept):
-            kept.append((start, end, rule))
-    return Scan(len(words), sorted(places), sorted(kept, key=lambda k: k[:2]))
+        place = bisect_left(starts, start)
+        if (place == len(starts) or end <= starts[place]) and (not place or kept[starts[place - 1]][1] <= start):
+            starts.insert(place, start)
+            kept[start] = (start, end, rule)
+    return Scan(len(words), sorted(places), [kept[start] for start in starts])
 
 
 SCAN = (
