@@ -155,6 +155,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, seed
     marks = marks.agg(F.min("good").alias("good"), F.max("good").alias("other")).where("good = other")
     chosen = marks.select("marked", "good").orderBy(F.xxhash64("marked"), "marked").limit(sample_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("marked"))
+    # An id may repeat in docs; one of its texts is enough.
+    rows = rows.groupBy("marked").agg(F.min("good").alias("good"), F.min_by("text", F.xxhash64("text")).alias("text"))
     rows = staged(rows.select("text", "good").repartition(FIT_TASKS, F.xxhash64("text")), run_folder(spark, "quality"), "sample")
 
     parts = rows.select("text").coalesce(FIT_TASKS).mapInArrow(_context_sums, "sums binary")
@@ -199,7 +201,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, seed
 
 
 def quality_score(spark: SparkSession, text: str, model: QualityModel) -> Column:
-    """The probability that a text is good; null and empty texts score like a text of average words."""
+    """The probability that a text is good; null and empty texts score like one of unknown words only."""
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
