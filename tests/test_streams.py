@@ -1,11 +1,14 @@
 """Streams give the same results as the batch jobs."""
 
+import os
 from collections import Counter
 from datetime import timedelta
+from glob import glob
 
 import pytest
 
-from tablefeed.plans import feed_ingest, feed_reports, stream_jobs, other_sources
+from tablefeed.plans import feed_ingest, feed_reports, other_sources, stream_jobs
+from tablefeed.streaming import sources
 from tablefeed.streaming.sources import bounded_intake, file_order
 
 
@@ -83,6 +86,28 @@ def test_late_events_are_dropped_and_the_last_window_is_kept(spark, small):
     assert max(k[0] for k in rows) == max(k[0] for k in whole)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_jobs.ingest_files_stream,
+    ],
+)
+def test_one_micro_batch_takes_many_landing_files(spark, small, job, monkeypatch):
+    folders = []
+    land = sources.land_as_files
+
+    def land_small_files(df, folder, rows_per_file, order_by=None):
+        folders.append(folder)
+        return land(df, folder, 20, order_by)
+
+    monkeypatch.setattr(sources, "land_as_files", land_small_files)
+    job(spark, small)
+    (folder,) = folders
+    assert len(glob(f"{folder}/part-*.parquet")) > 1
+    # The checkpoint lists the files of each micro-batch.
+    assert len(glob(f"{os.path.dirname(folder)}/*checkpoint/sources/0/[0-9]*")) == 1
+
+
 def test_files_are_ordered_by_number():
     names = [f"part-{n}-0f-c{c}.snappy.parquet" for n, c in (("99999", "000"), ("99999", "1000"), ("100000", "000"))]
     assert sorted(reversed(names), key=file_order) == names
