@@ -16,11 +16,10 @@ from tablefeed.sinks.tables import PIPELINE, create_table, create_target_table
 from tablefeed.sources.messages import read_messages
 from tablefeed.sources.tables import read_table
 from tablefeed.streaming.ingest_stream import ingest_stream
-from tablefeed.streaming.sources import land_as_files, parquet_stream
+from tablefeed.streaming.sources import INTAKE_ROWS, replay_table
 from tablefeed.workspace import Workspace
 
 STREAM_FROM = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
-INTAKE_ROWS = 100_000
 EPOCHS = 2
 
 
@@ -43,8 +42,7 @@ def ingest_plain_target(
     feed = read_table(spark, folder, "feed_messages")
     early = F.col("arrived_at") < F.lit(stream_from)
     ingest_epoch(messages(feed.where(early)), tables, 0)
-    landing = land_as_files(feed.where(~early), ws.path("landing"), intake_rows, order_by=["arrived_at", "lane", "lane_offset"])
-    stream = parquet_stream(spark, landing, feed, intake_rows, intake_rows)
+    stream = replay_table(feed.where(~early), ws.path("landing"), ["arrived_at", "lane", "lane_offset"], intake_rows)
     ingest_stream(messages(stream), tables, ws.path("checkpoint")).awaitTermination()
     return spark.table(tables.target)
 

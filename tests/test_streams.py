@@ -7,7 +7,7 @@ from glob import glob
 
 import pytest
 
-from tablefeed.plans import feed_ingest, feed_reports, other_sources, stream_jobs
+from tablefeed.plans import feed_ingest, feed_reports, other_sources, stream_jobs, target_jobs
 from tablefeed.streaming import sources
 from tablefeed.streaming.sources import bounded_intake, file_order
 
@@ -95,6 +95,7 @@ def test_late_events_are_dropped_and_the_last_window_is_kept(spark, small):
         stream_jobs.ingest_resume_after_stop,
         stream_jobs.stream_throughput_per_minute,
         stream_jobs.ingest_feed_stream,
+        target_jobs.ingest_plain_target,
     ],
 )
 def test_one_micro_batch_takes_many_landing_files(spark, small, job, monkeypatch):
