@@ -96,6 +96,7 @@ def test_late_events_are_dropped_and_the_last_window_is_kept(spark, small):
         stream_jobs.stream_throughput_per_minute,
         stream_jobs.ingest_feed_stream,
         target_jobs.ingest_plain_target,
+        stream_jobs.stream_dedup_messages,
     ],
 )
 def test_one_micro_batch_takes_many_landing_files(spark, small, job, monkeypatch):
