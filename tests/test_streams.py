@@ -115,6 +115,13 @@ def test_one_micro_batch_takes_many_landing_files(spark, small, job, monkeypatch
     assert len(glob(f"{os.path.dirname(folder)}/*checkpoint/sources/0/[0-9]*")) == 1
 
 
+def test_a_small_intake_is_read_by_several_tasks(spark, small, tmp_path):
+    feed = spark.read.parquet(f"{small}/feed_messages.parquet")
+    sources.replay_table(feed, str(tmp_path / "landing"), ["arrived_at", "lane", "lane_offset"], intake_rows=200)
+    sizes = [spark.read.parquet(f).count() for f in glob(str(tmp_path / "landing/part-*.parquet"))]
+    assert max(sizes) <= 50 and sum(sizes) == feed.count()
+
+
 def test_files_are_ordered_by_number():
     names = [f"part-{n}-0f-c{c}.snappy.parquet" for n, c in (("99999", "000"), ("99999", "1000"), ("100000", "000"))]
     assert sorted(reversed(names), key=file_order) == names
