@@ -23,7 +23,7 @@ SHINGLE_WORDS = 5
 PIECE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_WORD_STEPS = np.array([0x8CB92BA72F3D8DD7, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x589965CC75374CC3], np.uint64)
+WORD_STEPS = np.array([0x8CB92BA72F3D8DD7, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x589965CC75374CC3], np.uint64)
 
 
 def _times(number: int, factor: np.uint64) -> np.uint64:
@@ -45,8 +45,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, b, np.uint64)])) for b in (_BASE, inverse))
 
 
-def _piece_hashes(data: bytes) -> np.ndarray:
-    """A 64-bit hash of every word in ``data``, which holds only word bytes and spaces."""
+def placed_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word in ``data``, which holds only word bytes and spaces, and where it starts."""
     letters = np.frombuffer(data, np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], letters != 32, [False]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
@@ -55,7 +55,7 @@ def _piece_hashes(data: bytes) -> np.ndarray:
         size *= 2
     up, down = _powers(size)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(letters * up[: len(letters)])])
-    return mixed((sums[ends] - sums[starts]) * down[starts])
+    return mixed((sums[ends] - sums[starts]) * down[starts]), starts
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -67,9 +67,9 @@ def word_hashes(text: str | None) -> np.ndarray:
         cut = cut if cut > 0 else rest.find(b" ", PIECE_BYTES)
         if cut < 0:
             break
-        found.append(_piece_hashes(rest[:cut]))
+        found.append(placed_hashes(rest[:cut])[0])
         rest = rest[cut + 1 :]
-    return np.concatenate([*found, _piece_hashes(rest)])
+    return np.concatenate([*found, placed_hashes(rest)[0]])
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
@@ -78,7 +78,7 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
     count = len(words) - size + 1 if size else 0
     total = np.zeros(count, np.uint64)
     for place in range(size):
-        total += words[place : place + count] * _WORD_STEPS[place]
+        total += words[place : place + count] * WORD_STEPS[place]
     return mixed(total)
 
 
@@ -126,7 +126,7 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], slots: int) -> np.ndar
     time, point = np.zeros(len(seed)), 0
     while len(seed):
         point += 1
-        draw = mixed(seed + _times(point, _WORD_STEPS[0]))
+        draw = mixed(seed + _times(point, WORD_STEPS[0]))
         time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53) / rate
         draw = mixed(draw ^ _BASE)
         slot = (draw & np.uint64(0xFFFFFFFF)) % np.uint64(slots)
@@ -146,7 +146,7 @@ def band_keys(texts: Iterable[str | None], bands: int, rows: int) -> list[list[i
         points = signatures(group, bands * rows).view(np.uint64).reshape(len(group), bands, rows)
         keys = np.arange(bands, dtype=np.uint64) * _BASE
         for row in range(rows):
-            keys = mixed(keys + points[:, :, row] * _WORD_STEPS[1])
+            keys = mixed(keys + points[:, :, row] * WORD_STEPS[1])
         found.extend(k if len(b[0]) else None for k, b in zip(keys.view(np.int64).tolist(), group, strict=True))
 
     for text in texts:

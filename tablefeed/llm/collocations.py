@@ -8,6 +8,11 @@ runs are all that is counted from texts. The counts of shorter phrases follow:
 what leaves a node, plus the runs that end there, is how often its words occur,
 and the same holds for phrases of two words and of one.
 
+Most runs of four words are rare, and no rare phrase is part of a frequent one.
+So hashes of two words are counted first, then those of three and of four
+whose parts may be frequent. A run then ends where it becomes rare. Hashes that
+meet by chance only make some runs longer than they need be; counts stay exact.
+
 A node that is only ever left by one edge is no fork. It is kept as part of
 that edge, since both have the same count.
 """
@@ -15,14 +20,18 @@ that edge, since both have the same count.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablefeed.llm.common import pieces, run_folder, staged
+from tablefeed.llm.bag_minhash import WORD_STEPS, mixed, placed_hashes
+from tablefeed.llm.common import PIECE_BYTES, pieces, run_folder, staged
 from tablefeed.sources.tables import read_table
 
 LONGEST = 4
@@ -38,37 +47,159 @@ PIECE_END = re.compile(rb"\n")
 WORDS_AT_ONCE = 50_000
 COUNTED_AT_ONCE = 600_000
 SHARES = 64
+# Hashes are counted in ranges, by their first bits. The next 32 bits tell them apart there.
+RANGE_BITS = 10
+HASHES_AT_ONCE = 2_000_000
+# What may be frequent is marked in this many bits, 16 MB, however large the corpus is.
+MARK_BITS = 27
 
 
-def runs(text: bytes) -> Iterator[list[bytes]]:
-    """For every word of a text, the run of up to ``LONGEST`` words that begins there; in blocks."""
-    for part in pieces(text.translate(LETTERS), at=PIECE_END):
-        for piece in part.split(b"\n"):
-            words = [w for w in piece.split(b" ") if w]
-            for at in range(0, len(words), WORDS_AT_ONCE):
-                block = words[at : at + WORDS_AT_ONCE + LONGEST - 1]
-                yield [b" ".join(run) for run in zip(*[block[k:] for k in range(LONGEST)], strict=False)]
-            yield [b" ".join(words[-k:]) for k in range(1, min(LONGEST, len(words) + 1))]
-
+def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes, int | None]]:
+    """The texts of each language (``lang, text``), joined and cut into stretches of about a megabyte.
 
-def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, Counter] = {}
+    With each comes how many of its words begin a run there; None means all. In a
+    piece too long for one stretch, the words after these are only there to
+    complete runs, and begin their own in the next stretch.
+    """
+    texts: dict[str, list[bytes]] = {}
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        for lang, found in counts.items():
-            columns = [pa.repeat(lang, len(found)), pa.array(found.keys(), pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "run", "n"])
-        counts.clear()
+    def flush() -> Iterator[tuple[str, bytes, int | None]]:
+        for lang, found in texts.items():
+            for part in pieces(b"\n".join(found).translate(LETTERS), at=PIECE_END):
+                if len(part) <= 2 * PIECE_BYTES:
+                    yield lang, part, None
+                    continue
+                for piece in part.split(b"\n"):
+                    words = piece.split()
+                    for at in range(0, len(words), WORDS_AT_ONCE):
+                        yield lang, b" ".join(words[at : at + WORDS_AT_ONCE + LONGEST - 1]), WORDS_AT_ONCE
+        texts.clear()
 
+    size = 0
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            texts.setdefault(lang, []).append(text.as_py() or b"")
+            size += len(texts[lang][-1]) + 1
+            if size > 4 * PIECE_BYTES:
+                yield from flush()
+                size = 0
+    yield from flush()
+
+
+def run_hashes(lang: str, text: bytes, marks: np.ndarray | None, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many words may stand together frequently from each word of a stretch on, less than ``words``.
+
+    Also the places where ``words`` of them still may, since both their first and
+    last ``words - 1`` do, and the hashes of these runs.
+    """
+    hashes, starts = placed_hashes(text.replace(b"\n", b" "))
+    piece = np.cumsum(np.frombuffer(text, np.uint8) == 10)[starts]
+    total = hashes * WORD_STEPS[0] + np.uint64(zlib.crc32(lang.encode()))
+    length = np.ones(len(hashes), np.int8)
+    at = np.arange(len(hashes))
+    for size in range(2, words + 1):
+        # ``at`` has the places where runs of size - 1 may be frequent.
+        at = at[at + size <= len(hashes)]
+        at = at[(length[at + 1] >= size - 1) & (piece[at] == piece[at + size - 1])]
+        total[at] += hashes[at + size - 1] * WORD_STEPS[size - 1]
+        found = mixed(total[at])
+        if size < words:
+            place = found >> np.uint64(64 - MARK_BITS)
+            frequent = (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            at = at[frequent]
+            length[at] = size
+    return length, at, found
+
+
+def _counted_hashes(words: int, marks, fewest: int):
+    """Counts the runs of ``words`` words that may be frequent by their hashes; a row per range of hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def flush() -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate(held) >> np.uint64(32 - RANGE_BITS), return_counts=True)
+            held.clear()
+            cuts = np.searchsorted(keys, np.arange((1 << RANGE_BITS) + 1, dtype=np.uint64) << np.uint64(32))
+            keys, counts = keys.astype("<u4"), np.minimum(counts, fewest).astype("<u4")
+            parts = [(r, a, b) for r, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)) if a < b]
+            columns = [[r for r, _, _ in parts], [keys[a:b].tobytes() for _, a, b in parts], [counts[a:b].tobytes() for _, a, b in parts]]
+            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()), strict=True)]
+            return pa.RecordBatch.from_arrays(arrays, ["range", "hashes", "counts"])
+
+        for lang, text, begun in stretches(batches):
+            _, at, found = run_hashes(lang, text, marks and marks.value, words)
+            held.append(found if begun is None else found[at < begun])
+            if sum(map(len, held)) > HASHES_AT_ONCE:
+                yield flush()
+        if held:
+            yield flush()
+
+    return count
+
+
+def _marked(fewest: int):
+    """Adds up the counts of one range of hashes; marks those that reach ``fewest``."""
+
+    def mark(found: pa.Table) -> pa.Table:
+        hashes, counts = (np.frombuffer(b"".join(found.column(c).to_pylist()), "<u4") for c in ("hashes", "counts"))
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.flatnonzero(np.diff(hashes, prepend=hashes[0] ^ np.uint32(1)))
+        frequent = hashes[first][np.add.reduceat(counts[order], first, dtype=np.int64) >= fewest]
+        marks = np.zeros(1 << (MARK_BITS - RANGE_BITS), bool)
+        marks[frequent >> np.uint32(32 - MARK_BITS + RANGE_BITS)] = True
+        bits = np.packbits(marks, bitorder="little").tobytes() if len(frequent) else None
+        return pa.table({"range": found.column("range")[:1], "marks": pa.array([bits], pa.binary())})
+
+    return mark
+
+
+def frequent_marks(texts: DataFrame, fewest: int):
+    """A broadcast bitmap of hashes: marked are all runs of two to four words that occur ``fewest`` times, and few others."""
+    spark = texts.sparkSession
+    marks, shared = np.zeros(1 << (MARK_BITS - 3), np.uint8), None
+    for words in range(2, LONGEST + 1):
+        counted = texts.mapInArrow(_counted_hashes(words, shared, fewest), "range int, hashes binary, counts binary")
+        found = counted.groupBy("range").applyInArrow(_marked(fewest), "range int, marks binary").where("marks is not null")
+        for row in found.collect():
+            size = len(row.marks)
+            marks[row.range * size : (row.range + 1) * size] |= np.frombuffer(row.marks, np.uint8)
+        if shared:
+            shared.unpersist()
+        shared = spark.sparkContext.broadcast(marks)
+    return shared
+
+
+def _count_runs(marks):
+    """Counts, for every word, the run of up to ``LONGEST`` words that begins there, up to where it becomes rare."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, Counter] = {}
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for lang, found in counts.items():
+                columns = [pa.repeat(lang, len(found)), pa.array(found.keys(), pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "run", "n"])
+            counts.clear()
+
+        for lang, text, begun in stretches(batches):
+            length, _, _ = run_hashes(lang, text, marks.value, LONGEST + 1)
+            length, words = length[:begun], text.split()
             found = counts.setdefault(lang, Counter())
-            for block in runs(text.as_py() or b""):
-                found.update(block)
+            found.update(compress(words, (length == 1).tolist()))
+            for size in range(2, LONGEST + 1):
+                found.update(b" ".join(words[at : at + size]) for at in np.flatnonzero(length == size).tolist())
             if sum(map(len, counts.values())) > COUNTED_AT_ONCE:
                 yield from flush()
-                found = counts.setdefault(lang, Counter())
-    yield from flush()
+        yield from flush()
+
+    return count
+
+
+def counted_runs(texts: DataFrame, fewest: int) -> DataFrame:
+    """``lang, run, n`` of ``texts`` (``lang, text``); equal runs are added up only where they lie."""
+    return texts.mapInArrow(_count_runs(frequent_marks(texts, fewest)), "lang string, run string, n bigint")
 
 
 def _first_words(phrase: str, words: int) -> Column:
@@ -83,7 +214,7 @@ def phrase_counts(docs: DataFrame, fewest: int = FEWEST) -> DataFrame:
     ``""`` counts all words of the language. Null texts have no words.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    counted = texts.mapInArrow(_count_runs, "lang string, run string, n bigint")
+    counted = counted_runs(texts, fewest)
     # One shuffle brings the edges of a node together. Equal runs were already added up where they lie.
     node = _first_words("run", LONGEST - 1)
     edges = counted.repartition("lang", node).withColumn("node", node).groupBy("lang", "node", "run").agg(F.sum("n").alias("n"))

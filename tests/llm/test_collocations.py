@@ -4,7 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from tablefeed.llm.collocations import collocations, document_collocations, phrase_counts
+from tablefeed.llm import collocations as operator
+from tablefeed.llm.collocations import collocations, counted_runs, document_collocations, phrase_counts
 
 
 def plain_collocations(rows, fewest=30, most=2000):
@@ -71,3 +72,27 @@ def test_nodes_with_one_way_on_are_part_of_their_edge(documents):
     found = {r.phrase: (r.n, r.from_words) for r in phrase_counts(documents(rows)).collect()}
     assert found["one two three four"] == found["two three four five"] == (30, 3)
     assert "one two three" not in found and found["three four five"] == (30, 3) and found[""] == (150, 0)
+
+
+def test_rare_runs_are_not_kept(documents):
+    """Words in random order: nearly every run of two occurs once, so little more than the words is left to shuffle."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(1000)]
+    rows = [(i, " ".join(rng.choices(words, k=500)) + ". new york city hall", "en", None) for i in range(40)]
+    runs = counted_runs(documents(rows).repartition(1).selectExpr("lang", "cast(text as binary) text"), 30).collect()
+    assert len(runs) < 1100 and sum(r.n for r in runs) == 40 * 504
+    assert {r.run: r.n for r in runs}["new york city hall"] == 40
+
+
+def test_pieces_longer_than_a_stretch(documents, monkeypatch):
+    monkeypatch.setattr(operator, "PIECE_BYTES", 40)
+    monkeypatch.setattr(operator, "WORDS_AT_ONCE", 7)
+    rows = [(i, "a b c a b d " * 30 + "." + " e f" * 9, "en", None) for i in range(3)]
+    batches = documents(rows).selectExpr("lang", "cast(text as binary)").toArrow().to_batches()
+    begun = [len(text.split()[:words]) for _, text, words in operator.stretches(iter(batches))]
+    assert sum(begun) == 3 * 198 and max(begun) == 7
+    found = Counter()
+    for _, text, words in operator.stretches(iter(batches)):
+        every = text.split()
+        found.update(tuple(every[i : i + 4]) for i in range(len(every[:words])))
+    assert found[b"a", b"b", b"c", b"a"] == 90 and found[b"b", b"d", b"a", b"b"] == 87
