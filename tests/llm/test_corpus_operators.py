@@ -220,6 +220,22 @@ def test_edited_copies_of_an_original_take_few_comparisons_each(spark, documents
         assert sum(spark.read.parquet(str(p)).count() for p in (tmp_path / str(copies)).glob("compared-*")) < 5 * copies
 
 
+def test_copies_with_many_edits_take_few_comparisons_each(spark, documents, tmp_path):
+    """Up to eight edits each: some copies are similar to the original, the others to nothing."""
+    rng = random.Random(7)
+    base, copies = [f"w{rng.randrange(500)}" for _ in range(150)], 300
+    texts = [" ".join(base)]
+    for _ in range(copies):
+        places = set(rng.sample(range(150), rng.randint(1, 8)))
+        texts.append(" ".join(f"e{rng.randrange(10**12)}" if n in places else w for n, w in enumerate(base)))
+    docs = documents([(i, t, None, None) for i, t in enumerate(texts)])
+    sketches = docs.select(text_node().alias("node"), F.arrow_udf(_keys, "array<bigint>")("text").alias("keys"))
+    linked = similar_texts(sketches, docs, str(tmp_path / "work")).count()
+    classes = list(plain_classes(list(enumerate(texts))).values())
+    assert linked == sum(classes.count(c) > 1 for c in classes)
+    assert sum(spark.read.parquet(str(p)).count() for p in (tmp_path / "work").glob("compared-*")) < 5 * copies
+
+
 def test_every_language_is_learned(spark):
     rows = [(f"l{n}", f"{chr(97 + n % 26) * 3}{chr(97 + n // 26) * 2} word") for n in range(300) for _ in range(3)]
     model = language.fit(spark.createDataFrame(rows, "lang string, text string"), sample_rows=100)
